@@ -1,0 +1,129 @@
+"""The model graph over one landing area, as lazy DataFrame plans.
+
+``Landing`` wires loads, staging and marts together once, so every job and
+the nightly build share the same definitions. Properties return plans, not
+data: nothing runs until a job writes or returns a result.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from settlewise.operators import marts, staging
+from settlewise.sources import loaders
+from settlewise.sources.landing import read_table
+
+MART_NAMES = ("dim_accounts", "dim_dates", "fct_payments", "fct_settlements",
+              "fct_settlement_reasons", "fct_data_quality_log")
+MODEL_NAMES = ("stg_accounts", "stg_card_payments", "stg_bank_payments", "stg_settlements",
+               "int_payments_unioned") + MART_NAMES
+
+
+class Landing:
+    """Loads, staged models and marts of the landed tables under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, period_end: dt.date = marts.PERIOD_END):
+        self.spark = spark
+        self.root = root
+        self.period_end = period_end
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
+    # Landed lines.
+    @cached_property
+    def landed_files(self) -> DataFrame:
+        return self.table("landed_files")
+
+    @cached_property
+    def card_lines(self) -> DataFrame:
+        return self.table("card_feed")
+
+    @cached_property
+    def bank_lines(self) -> DataFrame:
+        return self.table("bank_feed")
+
+    @cached_property
+    def account_lines(self) -> DataFrame:
+        return self.table("account_list")
+
+    @cached_property
+    def settlement_lines(self) -> DataFrame:
+        return self.table("settlement_docs")
+
+    # Raw (typed) tables.
+    @cached_property
+    def raw_card(self) -> DataFrame:
+        return loaders.load_card_feed(self.card_lines)
+
+    @cached_property
+    def raw_bank(self) -> DataFrame:
+        return loaders.load_bank_feed(self.bank_lines)
+
+    @cached_property
+    def raw_accounts(self) -> DataFrame:
+        return loaders.load_account_list(self.account_lines)
+
+    @cached_property
+    def raw_settlements(self) -> DataFrame:
+        """Loaded documents with the parsed variant kept for path reads."""
+        return loaders.load_settlement_docs(self.settlement_lines, keep_document=True)
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return loaders.load_rejects(self.card_lines, self.bank_lines, self.account_lines,
+                                    self.settlement_lines)
+
+    # Staging.
+    @cached_property
+    def stg_accounts(self) -> DataFrame:
+        return staging.stg_accounts(self.raw_accounts)
+
+    @cached_property
+    def stg_card_payments(self) -> DataFrame:
+        return staging.stg_card_payments(self.raw_card, self.stg_accounts)
+
+    @cached_property
+    def stg_bank_payments(self) -> DataFrame:
+        return staging.stg_bank_payments(self.raw_bank)
+
+    @cached_property
+    def stg_settlements(self) -> DataFrame:
+        return staging.stg_settlements(self.raw_settlements)
+
+    @cached_property
+    def int_payments_unioned(self) -> DataFrame:
+        return staging.int_payments_unioned(self.stg_card_payments, self.stg_bank_payments)
+
+    # Marts.
+    @cached_property
+    def dim_accounts(self) -> DataFrame:
+        return marts.dim_accounts(self.stg_accounts)
+
+    @cached_property
+    def dim_dates(self) -> DataFrame:
+        return marts.dim_dates(self.int_payments_unioned, self.period_end)
+
+    @cached_property
+    def fct_payments(self) -> DataFrame:
+        return marts.fct_payments(self.int_payments_unioned, self.dim_accounts)
+
+    @cached_property
+    def fct_settlements(self) -> DataFrame:
+        return marts.fct_settlements(self.stg_settlements)
+
+    @cached_property
+    def fct_settlement_reasons(self) -> DataFrame:
+        return marts.fct_settlement_reasons(self.fct_settlements)
+
+    @cached_property
+    def fct_data_quality_log(self) -> DataFrame:
+        return marts.fct_data_quality_log(self.raw_card, self.fct_payments, self.fct_settlements,
+                                          self.period_end)
+
+    def models(self) -> dict[str, DataFrame]:
+        """Every staged model and mart by name, as the data tests address them."""
+        return {name: getattr(self, name) for name in MODEL_NAMES}
