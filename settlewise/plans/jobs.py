@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from settlewise.operators import (approximate, audits, checks, payment_analysis, profiling,
                                   settlement_analysis, staging)
 from settlewise.operators.marts import fct_settlements as build_fct_settlements
+from settlewise.plans import incremental
 from settlewise.plans.build import build_marts as run_build
 from settlewise.plans.pipeline import Landing
 from settlewise.session import run_dir
@@ -341,3 +342,26 @@ def account_version_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return run_build(spark, root, run_dir(spark, "build_marts")).row_counts
+
+
+# Incremental maintenance.
+
+def resume_feed_loading(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    feeds = {"card": src.card_lines, "bank": src.bank_lines, "accounts": src.account_lines,
+             "settlements": src.settlement_lines}
+    load = incremental.ResumableLoad(spark, src.landed_files, feeds, run_dir(spark, "resume_feed_loading"))
+    load.run()
+    return load.summary().select("file_path", "feed", "lines", "loaded", "rejected", "skipped")
+
+
+def merge_card_payments(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return incremental.merge_card_payments(spark, src.landed_files, src.card_lines, src.stg_accounts,
+                                           run_dir(spark, "merge_card_payments"))
+
+
+def merge_settlement_updates(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return incremental.merge_settlement_updates(spark, src.landed_files, src.settlement_lines,
+                                                run_dir(spark, "merge_settlement_updates"))
