@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewise.operators import (approximate, audits, checks, payment_analysis, profiling,
+from settlewise.operators import (approximate, audits, checks, matching, payment_analysis, profiling, scoring,
                                   settlement_analysis, staging)
 from settlewise.operators.marts import fct_settlements as build_fct_settlements
 from settlewise.plans import incremental
@@ -365,3 +365,23 @@ def merge_settlement_updates(spark: SparkSession, root: str) -> DataFrame:
     src = Landing(spark, root)
     return incremental.merge_settlement_updates(spark, src.landed_files, src.settlement_lines,
                                                 run_dir(spark, "merge_settlement_updates"))
+
+
+# Matching, anomalies and scoring.
+
+def duplicate_payment_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return matching.duplicate_payment_clusters(Landing(spark, root).int_payments_unioned)
+
+
+def cross_feed_payment_match(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return matching.cross_feed_payment_match(src.raw_card, src.raw_bank)
+
+
+def payment_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return payment_analysis.payment_amount_anomalies(Landing(spark, root).fct_payments)
+
+
+def settlement_failure_scores(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return scoring.settlement_failure_scores(incremental.latest_settlements(src.settlement_lines, src.landed_files))
