@@ -19,11 +19,6 @@ def pct_1dp(num: Column, den: Column) -> Column:
     return F.when((den != 0) & num.isNotNull(), (signed / F.lit(10)).try_cast("decimal(4,1)"))
 
 
-def sum_or_null(c: Column) -> Column:
-    """Sum of non-NULL values, NULL when there are none (SQL SUM)."""
-    return F.sum(c)
-
-
 def count_where(pred: Column) -> Column:
     """Rows where the predicate is true; NULL counts as not true."""
     return F.count_if(F.coalesce(pred, F.lit(False)))

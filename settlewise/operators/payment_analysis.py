@@ -1,7 +1,7 @@
 """Rollups and exposures over the payment fact and the loaded payment feeds.
 
-Amounts are never currency-converted; rollups keep currencies apart unless
-a contract of the report says otherwise. Missing amounts are counted, not summed.
+Amounts are never currency-converted; rollups keep currencies apart unless a
+report is defined over all currencies. Missing amounts are counted, not summed.
 """
 
 from __future__ import annotations
