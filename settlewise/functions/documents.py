@@ -25,18 +25,27 @@ def is_blank(payload: Column) -> Column:
 
 
 def parse_document(payload: Column) -> Column:
-    """The line as a variant when it holds exactly one valid JSON value, else NULL.
+    """The line parsed inside a one-element JSON array, as a variant; NULL when not valid JSON.
 
-    The text is parsed inside a one-element array: a second value or trailing
-    text then makes the array invalid or longer than one element, which a
-    bare parse would silently ignore. Objects with a repeated key are invalid.
+    Wrapping makes trailing text or a second value invalid or visible as a
+    second element, which a bare parse would silently ignore; objects with a
+    repeated key are invalid. Paths are then read below ``$[0]`` (see ``get``).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    second = F.variant_get(wrapped, "$[1]", "variant")
-    return F.when(second.isNull(), first)
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
 
 
-def get(doc: Column, path: str, data_type: str) -> Column:
-    """Read a path as a type; absent paths, JSON null and uncastable values give NULL."""
-    return F.try_variant_get(doc, path, data_type)
+def is_single_value(payload: Column, document: Column) -> Column:
+    """True when the wrapped parse holds exactly one JSON value taken from the whole line."""
+    return (document.isNotNull() & F.variant_get(document, "$[1]", "variant").isNull()
+            & ~payload.rlike(r"^\s*\]"))
+
+
+def root(document: Column) -> Column:
+    """The document itself, as a variant."""
+    return F.variant_get(document, "$[0]", "variant")
+
+
+def get(document: Column, path: str, data_type: str) -> Column:
+    """Read a ``$.``-path of the document as a type; absent paths, JSON null and
+    uncastable values give NULL, as does any path of a document that is not an object."""
+    return F.try_variant_get(document, "$[0]" + path[1:], data_type)

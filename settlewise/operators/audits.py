@@ -92,10 +92,10 @@ def lines_per_file(card_lines: DataFrame | None, bank_lines: DataFrame | None,
             .withColumn("feed", F.lit(feed.feed)))
     if doc_lines is not None:
         blank = documents.is_blank(F.col("payload"))
-        doc = documents.parse_document(F.col("payload"))
+        valid = documents.is_single_value(F.col("payload"), documents.parse_document(F.col("payload")))
         parts.append(doc_lines.groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("lines"), count_where(~blank & doc.isNotNull()).alias("loaded"),
-            count_where(~blank & doc.isNull()).alias("rejected"), count_where(blank).alias("skipped"))
+            F.count(F.lit(1)).alias("lines"), count_where(~blank & valid).alias("loaded"),
+            count_where(~blank & ~valid).alias("rejected"), count_where(blank).alias("skipped"))
             .withColumn("feed", F.lit("settlements")))
     out = parts[0]
     for part in parts[1:]:
@@ -141,7 +141,7 @@ def settlement_doc_paths(raw_settlements: DataFrame, max_depth: int = 32) -> Dat
     """
     spark = raw_settlements.sparkSession
     doc = F.col("document") if "document" in raw_settlements.columns else documents.parse_document(F.col("payload"))
-    frontier = raw_settlements.select(F.lit("").alias("prefix"), doc.alias("node"))
+    frontier = raw_settlements.select(F.lit("").alias("prefix"), documents.root(doc).alias("node"))
     levels = []
     for _ in range(max_depth):
         kids = (frontier.lateralJoin(spark.tvf.variant_explode(F.col("node").outer()))

@@ -72,36 +72,66 @@ ACCOUNTS = CsvFeed(
 CSV_FEEDS = {f.feed: f for f in (CARD, BANK, ACCOUNTS)}
 
 
+def evaluate_once(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """Columns ``keep`` as they are, plus ``columns`` computed exactly once per row.
+
+    The optimizer pushes filters below projections by substituting the
+    projected expressions, so a filter on a parse result would parse again.
+    Emitting the computed values through a one-element ``inline`` keeps each
+    parse in one place: filters above it read the computed values. The kept
+    columns pass beside the generator, so unused ones are still pruned from
+    the scan.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
+def bad_flag(field: str) -> str:
+    return f"_bad_{field}"
+
+
 def type_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
-    """All lines, typed, with ``_problems``: one struct per field that failed to parse."""
-    texts = {name: null_tokens(F.col(name)) for name in feed.fields}
-    typed = dict(texts)
-    problems = []
-    for field in feed.checked:
-        raw = texts[field.name]
-        value = field.rule(raw)
-        typed[field.name] = value
-        problems.append(F.when(raw.isNotNull() & value.isNull(), F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.col(field.name).alias("value"),
-            F.lit(field.reason).alias("reason"))))
-    return lines.select(
-        *[typed[name].alias(name) for name in feed.fields],
-        F.col("file_path"), F.col("line_no").cast("int").alias("line_no"),
-        F.filter(F.array(*problems), lambda p: p.isNotNull()).alias("_problems"),
-    )
+    """All lines, typed, with a ``_bad_<field>`` flag per checked field and its raw text in ``_raw_<field>``."""
+    checked = {f.name: f for f in feed.checked}
+    parsed = evaluate_once(
+        lines, list(feed.fields) + ["file_path", "line_no"],
+        [f.rule(null_tokens(F.col(name))).alias(f"_typed_{name}") for name, f in checked.items()])
+    out = []
+    for name in feed.fields:
+        out.append((F.col(f"_typed_{name}") if name in checked else null_tokens(F.col(name))).alias(name))
+    out += [F.col("file_path"), F.col("line_no").cast("int").alias("line_no")]
+    out += [F.col(name).alias(f"_raw_{name}") for name in checked]
+    out += [(null_tokens(F.col(name)).isNotNull() & F.col(f"_typed_{name}").isNull()).alias(bad_flag(name))
+            for name in checked]
+    return parsed.select(*out)
+
+
+def _any_bad(df: DataFrame) -> Column:
+    flags = [F.col(c) for c in df.columns if c.startswith("_bad_")]
+    out = flags[0]
+    for flag in flags[1:]:
+        out = out | flag
+    return out
+
+
+def _internal(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c.startswith("_bad_") or c.startswith("_raw_")]
 
 
 def accepted(typed: DataFrame) -> DataFrame:
-    """Lines with no problem, without the problem column."""
-    return typed.filter(F.size("_problems") == 0).drop("_problems")
+    """Lines with no failing field, without the internal columns."""
+    return typed.filter(~_any_bad(typed)).drop(*_internal(typed))
 
 
 def rejected(typed: DataFrame, feed: str) -> DataFrame:
     """One row per failing field of each rejected line."""
-    return (typed.filter(F.size("_problems") > 0)
-            .select(F.lit(feed).alias("feed"), "file_path", "line_no",
-                    F.explode("_problems").alias("p"))
+    checked = {f.name: f for f in CSV_FEEDS[feed].checked}
+    problems = F.filter(F.array(*[
+        F.when(F.col(bad_flag(name)), F.struct(F.lit(name).alias("column_name"),
+                                                F.col(f"_raw_{name}").alias("value"),
+                                                F.lit(field.reason).alias("reason")))
+        for name, field in checked.items()]), lambda p: p.isNotNull())
+    return (typed.filter(_any_bad(typed))
+            .select(F.lit(feed).alias("feed"), "file_path", "line_no", F.explode(problems).alias("p"))
             .select("feed", "file_path", "line_no", "p.column_name", "p.value", "p.reason"))
 
 
@@ -121,10 +151,12 @@ def load_account_list(account_lines: DataFrame) -> DataFrame:
 
 
 def type_settlement_lines(doc_lines: DataFrame) -> DataFrame:
-    """Non-blank settlement lines with the parsed ``document`` (NULL when invalid)."""
-    return (doc_lines.filter(~documents.is_blank(F.col("payload")))
-            .select("payload", "file_path", F.col("line_no").cast("int").alias("line_no"),
-                    documents.parse_document(F.col("payload")).alias("document")))
+    """Non-blank settlement lines with the parsed ``document`` and whether it is one valid JSON value."""
+    wrapped = documents.parse_document(F.col("payload"))
+    typed = evaluate_once(doc_lines.filter(~documents.is_blank(F.col("payload"))),
+                          ["payload", "file_path", "line_no"], [wrapped.alias("document")])
+    return typed.select("payload", "file_path", F.col("line_no").cast("int").alias("line_no"), "document",
+                        documents.is_single_value(F.col("payload"), F.col("document")).alias("_valid"))
 
 
 def load_settlement_docs(doc_lines: DataFrame, keep_document: bool = False) -> DataFrame:
@@ -134,12 +166,12 @@ def load_settlement_docs(doc_lines: DataFrame, keep_document: bool = False) -> D
     (or repeat a key) are rejected. Non-object values still load. With
     ``keep_document`` the parsed variant rides along for later path reads.
     """
-    typed = type_settlement_lines(doc_lines).filter(F.col("document").isNotNull())
+    typed = type_settlement_lines(doc_lines).filter(F.col("_valid")).drop("_valid")
     return typed if keep_document else typed.drop("document")
 
 
 def settlement_rejects(doc_lines: DataFrame) -> DataFrame:
-    typed = type_settlement_lines(doc_lines).filter(F.col("document").isNull())
+    typed = type_settlement_lines(doc_lines).filter(~F.col("_valid"))
     reason = (F.when(F.try_parse_json(F.col("payload")).isNotNull(),
                      F.lit("payload holds text after its JSON value"))
               .otherwise(F.lit("payload is not valid JSON or repeats a key in an object")))
