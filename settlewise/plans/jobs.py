@@ -113,18 +113,22 @@ def fct_data_quality_log(spark: SparkSession, root: str) -> DataFrame:
     return Landing(spark, root).fct_data_quality_log
 
 
-# Data tests.
+# Data tests: they read every model, so the costly ones are staged once.
+
+def _staged_landing(spark: SparkSession, root: str, job: str) -> Landing:
+    return Landing(spark, root, stage_dir=run_dir(spark, job))
+
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_not_null(Landing(spark, root).models())
+    return checks.check_not_null(_staged_landing(spark, root, "check_not_null").models())
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_unique(Landing(spark, root).models())
+    return checks.check_unique(_staged_landing(spark, root, "check_unique").models())
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_accepted_values(Landing(spark, root).models())
+    return checks.check_accepted_values(_staged_landing(spark, root, "check_accepted_values").models())
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +143,7 @@ def check_row_conservation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_report(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_report_rows(Landing(spark, root).models())
+    return checks.check_report_rows(_staged_landing(spark, root, "check_report").models())
 
 
 # Profiling of the raw tables.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlewise.operators import marts, staging
 from settlewise.sources import loaders
-from settlewise.sources.landing import read_table
+from settlewise.sources.landing import read_table, spread
 
 MART_NAMES = ("dim_accounts", "dim_dates", "fct_payments", "fct_settlements",
               "fct_settlement_reasons", "fct_data_quality_log")
@@ -23,12 +23,28 @@ MODEL_NAMES = ("stg_accounts", "stg_card_payments", "stg_bank_payments", "stg_se
 
 
 class Landing:
-    """Loads, staged models and marts of the landed tables under ``root``."""
+    """Loads, staged models and marts of the landed tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, period_end: dt.date = marts.PERIOD_END):
+    With ``stage_dir``, the tables that cost a parse, a shuffle or a join
+    (the typed raw feeds, staged settlements, de-duplicated card payments,
+    the union and both facts) are written there once and read back, so a job
+    that evaluates many models, such as the data tests, computes each of
+    them only once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period_end: dt.date = marts.PERIOD_END,
+                 stage_dir: str | None = None):
         self.spark = spark
         self.root = root
         self.period_end = period_end
+        self.stage_dir = stage_dir.rstrip("/") if stage_dir else None
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        if self.stage_dir is None:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -40,32 +56,32 @@ class Landing:
 
     @cached_property
     def card_lines(self) -> DataFrame:
-        return self.table("card_feed")
+        return spread(self.table("card_feed"))
 
     @cached_property
     def bank_lines(self) -> DataFrame:
-        return self.table("bank_feed")
+        return spread(self.table("bank_feed"))
 
     @cached_property
     def account_lines(self) -> DataFrame:
-        return self.table("account_list")
+        return spread(self.table("account_list"))
 
     @cached_property
     def settlement_lines(self) -> DataFrame:
-        return self.table("settlement_docs")
+        return spread(self.table("settlement_docs"))
 
     # Raw (typed) tables.
     @cached_property
     def raw_card(self) -> DataFrame:
-        return loaders.load_card_feed(self.card_lines)
+        return self._staged(loaders.load_card_feed(self.card_lines), "raw_card")
 
     @cached_property
     def raw_bank(self) -> DataFrame:
-        return loaders.load_bank_feed(self.bank_lines)
+        return self._staged(loaders.load_bank_feed(self.bank_lines), "raw_bank")
 
     @cached_property
     def raw_accounts(self) -> DataFrame:
-        return loaders.load_account_list(self.account_lines)
+        return self._staged(loaders.load_account_list(self.account_lines), "raw_accounts")
 
     @cached_property
     def raw_settlements(self) -> DataFrame:
@@ -84,7 +100,7 @@ class Landing:
 
     @cached_property
     def stg_card_payments(self) -> DataFrame:
-        return staging.stg_card_payments(self.raw_card, self.stg_accounts)
+        return self._staged(staging.stg_card_payments(self.raw_card, self.stg_accounts), "stg_card_payments")
 
     @cached_property
     def stg_bank_payments(self) -> DataFrame:
@@ -92,11 +108,12 @@ class Landing:
 
     @cached_property
     def stg_settlements(self) -> DataFrame:
-        return staging.stg_settlements(self.raw_settlements)
+        return self._staged(staging.stg_settlements(self.raw_settlements), "stg_settlements")
 
     @cached_property
     def int_payments_unioned(self) -> DataFrame:
-        return staging.int_payments_unioned(self.stg_card_payments, self.stg_bank_payments)
+        return self._staged(staging.int_payments_unioned(self.stg_card_payments, self.stg_bank_payments),
+                            "int_payments_unioned")
 
     # Marts.
     @cached_property
@@ -109,11 +126,11 @@ class Landing:
 
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return marts.fct_payments(self.int_payments_unioned, self.dim_accounts)
+        return self._staged(marts.fct_payments(self.int_payments_unioned, self.dim_accounts), "fct_payments")
 
     @cached_property
     def fct_settlements(self) -> DataFrame:
-        return marts.fct_settlements(self.stg_settlements)
+        return self._staged(marts.fct_settlements(self.stg_settlements), "fct_settlements")
 
     @cached_property
     def fct_settlement_reasons(self) -> DataFrame:
