@@ -33,19 +33,22 @@ def rows(records):
     return Counter(tuple(normalise(v) for v in r) for r in records)
 
 
-@pytest.fixture(scope="module")
-def duck(medium_root):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    """A folder of landed tables, and DuckDB views over them. ``odd`` holds nulls and repeated keys."""
+    root = os.path.join(data_dir, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(medium_root, table)}.parquet')")
-    yield con
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(root, table)}.parquet')")
+    yield root, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_query_matches_reference_sql(spark, duck, medium_root, name):
+def test_query_matches_reference_sql(spark, tables, name):
+    root, duck = tables
     expected = duck.execute(reference_sql()[name]).fetchall()
-    got = getattr(jobs, name)(spark, medium_root).collect()
+    got = getattr(jobs, name)(spark, root).collect()
     assert len(got) == len(expected)
     assert rows(got) == rows(expected)
