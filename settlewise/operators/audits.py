@@ -60,8 +60,8 @@ def duplicate_txn_report(raw_card: DataFrame) -> DataFrame:
 
 def defects_by_file(card_lines: DataFrame, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Per card file: lines, rejects and each raw defect among its loaded lines."""
-    typed = loaders.type_csv_lines(card_lines, loaders.CARD).withColumn(
-        "_loaded", F.size("_problems") == 0)
+    typed = loaders.type_csv_lines(card_lines, loaders.CARD)
+    typed = typed.withColumn("_loaded", ~loaders.is_rejected(typed))
     loaded = F.col("_loaded")
     repeated = (typed.filter(loaded & F.col("txn_id").isNotNull()).groupBy("txn_id").count()
                 .filter(F.col("count") > 1).select("txn_id", F.lit(True).alias("_repeated")))
@@ -86,9 +86,10 @@ def lines_per_file(card_lines: DataFrame | None, bank_lines: DataFrame | None,
         if lines is None:
             continue
         typed = loaders.type_csv_lines(lines, feed)
+        bad = loaders.is_rejected(typed)
         parts.append(typed.groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("lines"), count_where(F.size("_problems") == 0).alias("loaded"),
-            count_where(F.size("_problems") > 0).alias("rejected"), F.lit(0).cast("bigint").alias("skipped"))
+            F.count(F.lit(1)).alias("lines"), count_where(~bad).alias("loaded"),
+            count_where(bad).alias("rejected"), F.lit(0).cast("bigint").alias("skipped"))
             .withColumn("feed", F.lit(feed.feed)))
     if doc_lines is not None:
         blank = documents.is_blank(F.col("payload"))

@@ -69,6 +69,15 @@ WITH card_t AS (
 ), dim_accounts AS (
   SELECT account_id, account_name, region, risk_band, opened_date FROM stg_accounts
   UNION ALL SELECT 'UNKNOWN', 'Unmatched account', 'Unknown', 'Unknown', NULL
+), docs AS (
+  SELECT file_path, line_no, payload FROM settlement_docs
+  WHERE NOT regexp_full_match(payload, '\s*') AND json_valid(payload)
+    AND (json_type(payload) <> 'OBJECT' OR (
+          len(json_keys(payload)) = len(list_distinct(json_keys(payload)))
+      AND coalesce(len(json_keys(payload, '$.batch')) = len(list_distinct(json_keys(payload, '$.batch'))), true)
+      AND coalesce(len(json_keys(payload, '$.account')) = len(list_distinct(json_keys(payload, '$.account'))), true)
+      AND coalesce(len(json_keys(payload, '$.amounts')) = len(list_distinct(json_keys(payload, '$.amounts'))), true)
+      AND coalesce(len(json_keys(payload, '$.meta')) = len(list_distinct(json_keys(payload, '$.meta'))), true)))
 ), fct_payments AS (
   SELECT u.txn_id, u.posted_date, u.account_id, u.is_unknown_account, u.merchant_name, u.amount_gbp,
          u.amount_gbp IS NOT NULL AS has_amount, u.currency, u.channel, u.status, u.source_system, d.region, d.risk_band

@@ -105,7 +105,8 @@ def type_csv_lines(lines: DataFrame, feed: CsvFeed) -> DataFrame:
     return parsed.select(*out)
 
 
-def _any_bad(df: DataFrame) -> Column:
+def is_rejected(df: DataFrame) -> Column:
+    """True for a typed line that at least one checked field makes its load reject."""
     flags = [F.col(c) for c in df.columns if c.startswith("_bad_")]
     out = flags[0]
     for flag in flags[1:]:
@@ -119,7 +120,7 @@ def _internal(df: DataFrame) -> list[str]:
 
 def accepted(typed: DataFrame) -> DataFrame:
     """Lines with no failing field, without the internal columns."""
-    return typed.filter(~_any_bad(typed)).drop(*_internal(typed))
+    return typed.filter(~is_rejected(typed)).drop(*_internal(typed))
 
 
 def rejected(typed: DataFrame, feed: str) -> DataFrame:
@@ -130,7 +131,7 @@ def rejected(typed: DataFrame, feed: str) -> DataFrame:
                                                 F.col(f"_raw_{name}").alias("value"),
                                                 F.lit(field.reason).alias("reason")))
         for name, field in checked.items()]), lambda p: p.isNotNull())
-    return (typed.filter(_any_bad(typed))
+    return (typed.filter(is_rejected(typed))
             .select(F.lit(feed).alias("feed"), "file_path", "line_no", F.explode(problems).alias("p"))
             .select("feed", "file_path", "line_no", "p.column_name", "p.value", "p.reason"))
 
