@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise.functions.parse import pence_to_pounds
+from settlewise.session import cut_lineage
 from settlewise.functions.text import trim_spaces
 from settlewise.operators.staging import UNKNOWN_ACCOUNT, first_copy_per_txn
 
@@ -27,9 +28,14 @@ def duplicate_payment_clusters(unioned: DataFrame, max_gap_days: int = 1) -> Dat
     calendar, not by how many payments share a key) replaces a graph search.
     """
     key = ["account_id", "amount_gbp"]
-    nodes = (unioned.select(*NODE_COLUMNS)
-             .filter(F.col("account_id") != F.lit(UNKNOWN_ACCOUNT))
-             .dropna(subset=NODE_COLUMNS).distinct())
+    # One shuffle by (account, amount): every later step groups, joins or
+    # windows by a superset of that key, so the partitioning is reused.
+    # The node set feeds several branches below; checkpointing it to the
+    # shared checkpoint folder computes it once and keeps its partitioning.
+    nodes = cut_lineage(unioned.select(*NODE_COLUMNS)
+                        .filter(F.col("account_id") != F.lit(UNKNOWN_ACCOUNT))
+                        .dropna(subset=NODE_COLUMNS)
+                        .repartition(*key).distinct())
     days = nodes.select(*key, "posted_date").distinct()
     by_date = Window.partitionBy(*key).orderBy("posted_date")
     gap = F.datediff(F.col("posted_date"), F.lag("posted_date").over(by_date))
@@ -42,8 +48,7 @@ def duplicate_payment_clusters(unioned: DataFrame, max_gap_days: int = 1) -> Dat
                                          F.count(F.lit(1)).alias("cluster_size"))
              .filter(F.col("cluster_size") >= 2))
     return (labelled.join(sizes, comp)
-            .select(*NODE_COLUMNS, "cluster_id", "cluster_size")
-            .orderBy("cluster_id", "source_system", "txn_id", "posted_date"))
+            .select(*NODE_COLUMNS, "cluster_id", "cluster_size"))
 
 
 def _ranked(df: DataFrame, name: str, order: list[str]) -> DataFrame:
@@ -74,24 +79,34 @@ def cross_feed_payment_match(raw_card: DataFrame, raw_bank: DataFrame) -> DataFr
         trim_spaces(F.col("customer_account")).alias("account_id"),
         pence_to_pounds(F.col("amount_minor_units")).alias("amount_gbp"),
         F.col("value_date").alias("posted_date"), "file_path", "line_no")
-    candidates = bank.dropna(subset=[*key, "posted_date"])
+    # Both sides are hash-partitioned once by (account, amount); the pairing
+    # joins and windows below all key on supersets of it and reuse it.
+    card = cut_lineage(card.repartition(*key))
+    bank = cut_lineage(bank)
+    candidates = bank.dropna(subset=[*key, "posted_date"]).repartition(*key)
     bank_order = ["bank_txn_id", "file_path", "line_no"]
 
     b1 = _ranked(candidates, "_r", bank_order)
     c1 = _ranked(card, "_r", ["card_txn_id"])
     same_day = (b1.join(c1, [*key, "posted_date", "_r"])
-                .select("file_path", "line_no", "card_txn_id", F.col("posted_date").alias("card_date")))
+                .select(*key, "posted_date", "file_path", "line_no", "card_txn_id",
+                        F.col("posted_date").alias("card_date")))
 
-    free_cards = card.join(same_day.select("card_txn_id"), "card_txn_id", "left_anti")
-    left_banks = candidates.join(same_day.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+    free_cards = card.join(same_day.select(*key, "posted_date", "card_txn_id"),
+                           [*key, "posted_date", "card_txn_id"], "left_anti")
+    left_banks = candidates.join(same_day.select(*key, "posted_date", "file_path", "line_no"),
+                                 [*key, "posted_date", "file_path", "line_no"], "left_anti")
     b2 = _ranked(left_banks, "_r", bank_order)
     c2 = _ranked(free_cards.withColumn("card_date", F.col("posted_date"))
                  .withColumn("posted_date", F.date_add("posted_date", 1)), "_r", ["card_txn_id"])
     next_day = (b2.join(c2, [*key, "posted_date", "_r"])
-                .select("file_path", "line_no", "card_txn_id", "card_date"))
+                .select(*key, "posted_date", "file_path", "line_no", "card_txn_id", "card_date"))
 
     pairs = same_day.unionByName(next_day)
-    out = bank.join(pairs, ["file_path", "line_no"], "left")
+    paired = candidates.join(pairs, [*key, "posted_date", "file_path", "line_no"], "left")
+    no_key = bank.filter(F.col("account_id").isNull() | F.col("amount_gbp").isNull() | F.col("posted_date").isNull()) \
+        .select(*bank.columns, F.lit(None).cast("string").alias("card_txn_id"), F.lit(None).cast("date").alias("card_date"))
+    out = paired.select(*bank.columns, "card_txn_id", "card_date").unionByName(no_key)
     return out.select(
         "bank_txn_id", "account_id", "amount_gbp", F.col("posted_date").alias("bank_date"),
         "card_txn_id", "card_date", F.datediff(F.col("posted_date"), F.col("card_date")).alias("lag_days"),
