@@ -41,14 +41,20 @@ def payments_account_rollup(fct_payments: DataFrame) -> DataFrame:
 def payments_weekday_rollup(fct_payments: DataFrame, dim_dates: DataFrame) -> DataFrame:
     """Payments and amounts per weekday and feed, through the calendar dimension.
 
-    The calendar has one row per day between the first and last payment, a
-    size bounded by the date span rather than by the data, so it is broadcast.
+    The calendar has one row per day between the first and last payment. It
+    is usually tiny, but one far-off date stretches it, so the join strategy
+    is left to adaptive execution, which broadcasts it after measuring it.
+    The fact is reduced to one row per (day, feed) before the join.
     """
     days = dim_dates.select(F.col("date_day").alias("posted_date"), "day_of_week", "day_name")
-    joined = fct_payments.filter(F.col("posted_date").isNotNull()).join(F.broadcast(days), "posted_date")
+    per_day = (fct_payments.filter(F.col("posted_date").isNotNull())
+               .groupBy("posted_date", "source_system")
+               .agg(F.count(F.lit(1)).alias("payments"), count_where(F.col("has_amount")).alias("with_amount"),
+                    F.sum("amount_gbp").alias("amount_gbp")))
+    joined = per_day.join(days, "posted_date")
     return (joined.groupBy("day_of_week", "day_name", "source_system")
-            .agg(F.count(F.lit(1)).alias("payments"), count_where(F.col("has_amount")).alias("with_amount"),
-                 _money().alias("amount_gbp"))
+            .agg(F.sum("payments").cast("bigint").alias("payments"),
+                 F.sum("with_amount").cast("bigint").alias("with_amount"), _money().alias("amount_gbp"))
             .orderBy("day_of_week", "source_system"))
 
 

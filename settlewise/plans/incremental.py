@@ -89,7 +89,7 @@ class ResumableLoad:
         marks = self.spark.createDataFrame(step, "feed string, file_path string")
         marks.write.mode("append").parquet(self.done_path)
 
-    def run(self, files_per_step: int = 16, max_steps: int | None = None) -> int:
+    def run(self, files_per_step: int = 64, max_steps: int | None = None) -> int:
         """Load pending files; stop after ``max_steps`` steps when given. Returns steps run."""
         steps = _steps(self.pending(), files_per_step)
         if max_steps is not None:
@@ -178,7 +178,7 @@ class KeyedTable:
 
 
 def apply_in_landing_order(table: KeyedTable, landed_files: DataFrame, lines: DataFrame, feed: str,
-                           prepare: Callable[[DataFrame], DataFrame], files_per_step: int = 16) -> DataFrame:
+                           prepare: Callable[[DataFrame], DataFrame], files_per_step: int = 64) -> DataFrame:
     """Apply a feed's files to a keyed table in landing order, a step of files at a time."""
     order = [p for _, p in files_in_landing_order(landed_files, {feed: lines})]
     for step in _steps(order, files_per_step):
@@ -188,7 +188,7 @@ def apply_in_landing_order(table: KeyedTable, landed_files: DataFrame, lines: Da
 
 
 def merge_card_payments(spark: SparkSession, landed_files: DataFrame, card_lines: DataFrame,
-                        stg_accounts_df: DataFrame, path: str, files_per_step: int = 16) -> DataFrame:
+                        stg_accounts_df: DataFrame, path: str, files_per_step: int = 64) -> DataFrame:
     """Staged card payments maintained by upserting each landed card file by txn_id."""
     table = KeyedTable(spark, path, "txn_id", staging.CARD_KEEP_ORDER, keep_lowest=True)
     prepare = lambda lines: loaders.load_card_feed(lines).select("txn_id", *staging.CARD_KEEP_ORDER)
@@ -216,7 +216,7 @@ def latest_settlements(doc_lines: DataFrame, landed_files: DataFrame) -> DataFra
 
 
 def merge_settlement_updates(spark: SparkSession, landed_files: DataFrame, doc_lines: DataFrame, path: str,
-                             files_per_step: int = 16) -> DataFrame:
+                             files_per_step: int = 64) -> DataFrame:
     """Current settlements maintained by applying settlement files in arrival order; latest wins."""
     table = KeyedTable(spark, path, "settlement_id", SETTLEMENT_ARRIVAL_ORDER, keep_lowest=False)
     prepare = lambda lines: settlements_with_arrival(lines, landed_files)
