@@ -23,8 +23,8 @@ from settlewise.plans.pipeline import Landing
 from settlewise.session import run_dir
 from settlewise.sources import history, landing, loaders, tables
 
-AS_OF_DEFAULT = dt.datetime(2026, 2, 10, 14, 5, 0)     # read_accounts_as_of default, UTC
-RESTORE_TS_DEFAULT = dt.datetime(2026, 1, 6, 0, 0, 0)  # restore_accounts_as_of default, UTC
+AS_OF_DEFAULT = dt.datetime(2026, 2, 10, 14, 5, 0, tzinfo=dt.timezone.utc)     # read_accounts_as_of default
+RESTORE_TS_DEFAULT = dt.datetime(2026, 1, 6, 0, 0, 0, tzinfo=dt.timezone.utc)  # restore_accounts_as_of default
 
 
 # Sources and loads.
