@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlewise.operators.marts import bucket_labels
@@ -71,22 +71,16 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _by_model(tests):
-    grouped: dict[str, list] = {}
-    for test in tests:
-        grouped.setdefault(test[0], []).append(test)
-    return grouped
-
-
-def check_not_null(models: Mapping[str, DataFrame], tests=NOT_NULL) -> DataFrame:
-    """NULL count per tested column: one fused aggregate per model, unpivoted."""
-    parts = []
-    for model, cols in _by_model(tests).items():
-        counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for _, c in cols])
-        parts.append(counts.select(F.inline(F.array(*[
-            F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                     F.col(c).cast("bigint").alias("failures")) for _, c in cols]))))
-    return _union(parts)
+def check_not_null(models: Mapping[str, DataFrame]) -> DataFrame:
+    """NULL count for each of the 22 not_null tests (0 when none), from one pass per model."""
+    spark = next(iter(models.values())).sparkSession
+    found = (observe_tests(models, ("not_null",))
+             .select("model", "column_name", F.col("n").alias("failures")))
+    tests = spark.createDataFrame([(i, m, c) for i, (m, c) in enumerate(NOT_NULL)],
+                                  "test_no int, model string, column_name string")
+    return (tests.join(F.broadcast(found), ["model", "column_name"], "left")
+            .select("test_no", "model", "column_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
+            .orderBy("test_no").drop("test_no"))
 
 
 def not_null_failures(df: DataFrame, column: str) -> DataFrame:
@@ -94,32 +88,15 @@ def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
 
-def as_text(c):
-    return c.cast("string")
-
-
-def check_unique(models: Mapping[str, DataFrame], tests=UNIQUE) -> DataFrame:
-    """Every non-NULL value that occurs on more than one row of its model."""
-    parts = []
-    for model, column in tests:
-        df = models[model]
-        parts.append(df.filter(F.col(column).isNotNull()).groupBy(column).count()
-                     .filter(F.col("count") > 1)
-                     .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                             as_text(F.col(column)).alias("value"), F.col("count").alias("n")))
-    return _union(parts)
+def check_unique(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Every non-NULL value that occurs on more than one row of its model, with its row count."""
+    return (observe_tests(models, ("unique",)).filter(F.col("n") > 1)
+            .select("model", "column_name", "value", "n"))
 
 
-def check_accepted_values(models: Mapping[str, DataFrame], tests=ACCEPTED_VALUES) -> DataFrame:
+def check_accepted_values(models: Mapping[str, DataFrame]) -> DataFrame:
     """Each non-NULL value outside its allowed list, with its row count."""
-    parts = []
-    for model, column, allowed in tests:
-        df = models[model]
-        parts.append(df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*allowed))
-                     .groupBy(column).count()
-                     .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                             as_text(F.col(column)).alias("value"), F.col("count").alias("n")))
-    return _union(parts)
+    return observe_tests(models, ("accepted_values",)).select("model", "column_name", "value", "n")
 
 
 def check_relationships(child: DataFrame, parent: DataFrame, column: str = "account_id",
@@ -166,30 +143,102 @@ def declarations(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(data, "test_no int, model string, column_name string, test string, severity string")
 
 
+# Models whose row counts the conservation tests compare.
+COUNTED_MODELS = ("fct_payments", "int_payments_unioned", "stg_card_payments", "stg_bank_payments")
+
+
+ALL_KINDS = ("not_null", "unique", "accepted_values", "row_count")
+
+
+def observe_tests(models: Mapping[str, DataFrame], kinds=ALL_KINDS) -> DataFrame:
+    """Every declared test's observations, counted in one grouped aggregate.
+
+    Each model is scanned once and emits, per row, one entry for each test it
+    touches: a NULL in a not_null column, the value of a unique column, a
+    value outside an accepted list, and one entry for the row count. The
+    union of all models is counted by (model, column, test, value) in a
+    single shuffle; NULL and row-count entries collapse to one row per task
+    before it, so only unique-tested keys travel in volume.
+    """
+    parts = []
+    tested = {t[0] for kind, tests in (("not_null", NOT_NULL), ("unique", UNIQUE), ("accepted_values", ACCEPTED_VALUES))
+              if kind in kinds for t in tests}
+    if "row_count" in kinds:
+        tested |= set(COUNTED_MODELS)
+    for model in sorted(tested):
+        entries = []
+
+        def entry(test, column, value, when):
+            entries.append(F.when(when, F.struct(F.lit(test).alias("test"), F.lit(column).alias("column_name"),
+                                                 value.cast("string").alias("value"))))
+        for m, c in NOT_NULL:
+            if m == model and "not_null" in kinds:
+                entry("not_null", c, F.lit(None), F.col(c).isNull())
+        for m, c in UNIQUE:
+            if m == model and "unique" in kinds:
+                entry("unique", c, F.col(c), F.col(c).isNotNull())
+        for m, c, allowed in ACCEPTED_VALUES:
+            if m == model and "accepted_values" in kinds:
+                entry("accepted_values", c, F.col(c), F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+        if model in COUNTED_MODELS and "row_count" in kinds:
+            entry("row_count", None, F.lit(None), F.lit(True))
+        exploded = models[model].select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+        parts.append(exploded.select(F.lit(model).alias("model"), "e.test", "e.column_name", "e.value"))
+    return _union(parts).groupBy("model", "column_name", "test", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def summarise_tests(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Failures per declared test, as one linear plan over the observations.
+
+    Per (model, column, test): not_null failures are NULL rows, unique
+    failures are values seen more than once, accepted_values failures are
+    distinct values outside the list. The four row counts ride along on
+    every row through a window over this summary (a few dozen rows), and the
+    two conservation rows are emitted from the first summary row, so the
+    observations are computed once and never branched.
+    """
+    counts = observe_tests(models)
+    per_test = counts.groupBy("model", "column_name", "test").agg(
+        F.sum("n").alias("n_total"), F.count(F.lit(1)).alias("values"),
+        F.count_if(F.col("n") > 1).alias("dup_values"))
+    whole = Window.partitionBy()
+    per_test = per_test.select(
+        "*", *[F.coalesce(F.max(F.when((F.col("model") == m) & (F.col("test") == "row_count"), F.col("n_total")))
+                          .over(whole), F.lit(0)).cast("bigint").alias(f"_rows_{m}") for m in COUNTED_MODELS],
+        (F.row_number().over(whole.orderBy("model", "test", "column_name")) == 1).alias("_first"))
+    total = {m: F.col(f"_rows_{m}") for m in COUNTED_MODELS}
+    first = F.col("_first")
+    failures = (F.when(F.col("test") == "not_null", F.col("n_total"))
+                .when(F.col("test") == "unique", F.col("dup_values"))
+                .otherwise(F.col("values"))).cast("bigint")
+
+    def row(model, column, test, value):
+        return F.struct(model.alias("model"), column.alias("column_name"), test.alias("test"),
+                        value.cast("bigint").alias("failures"))
+    test_row = F.when(F.col("test") != "row_count", F.array(row(F.col("model"), F.col("column_name"),
+                                                                F.col("test"), failures)))
+    conservation = F.when(first, F.array(
+        row(F.lit("fct_payments"), F.lit(None).cast("string"), F.lit("row_conservation"),
+            (total["fct_payments"] != total["int_payments_unioned"]).cast("int")),
+        row(F.lit("int_payments_unioned"), F.lit(None).cast("string"), F.lit("row_conservation"),
+            (total["int_payments_unioned"] != total["stg_card_payments"] + total["stg_bank_payments"]).cast("int"))))
+    empty = F.array().cast("array<struct<model:string,column_name:string,test:string,failures:bigint>>")
+    rows = F.concat(F.coalesce(test_row, empty), F.coalesce(conservation, empty))
+    return per_test.select(F.inline(rows))
+
+
 def check_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """All 42 tests with their failure counts and pass, warn or error."""
     spark = models["fct_payments"].sparkSession
-    nn = check_not_null(models).withColumn("test", F.lit("not_null"))
-    uq = (check_unique(models).groupBy("model", "column_name").agg(F.count(F.lit(1)).alias("failures"))
-          .withColumn("test", F.lit("unique")))
-    av = (check_accepted_values(models).groupBy("model", "column_name")
-          .agg(F.count(F.lit(1)).alias("failures")).withColumn("test", F.lit("accepted_values")))
-    rc = conservation_counts(models["fct_payments"], models["int_payments_unioned"],
-                             models["stg_card_payments"], models["stg_bank_payments"])
-    model_of = F.when(F.col("check_name") == "fact_matches_source", F.lit("fct_payments")) \
-        .otherwise(F.lit("int_payments_unioned"))
-    rc = rc.select(model_of.alias("model"), F.lit(None).cast("string").alias("column_name"),
-                   (F.col("output_rows") != F.col("input_rows")).cast("bigint").alias("failures"),
-                   F.lit("row_conservation").alias("test"))
-    found = nn.unionByName(uq).unionByName(av).unionByName(rc)
+    found = summarise_tests(models)
     decl = declarations(spark)
     on = ((decl["model"] == found["model"]) & (decl["test"] == found["test"])
           & decl["column_name"].eqNullSafe(found["column_name"]))
-    joined = decl.join(found, on, "left")
-    failures = F.coalesce(found["failures"], F.lit(0)).cast("bigint")
-    result = F.when(failures == 0, F.lit("pass")).otherwise(decl["severity"])
+    joined = decl.join(F.broadcast(found), on, "left")
+    failed = F.coalesce(found["failures"], F.lit(0)).cast("bigint")
+    result = F.when(failed == 0, F.lit("pass")).otherwise(decl["severity"])
     return joined.select(decl["test_no"], decl["model"], decl["column_name"], decl["test"],
-                         failures.alias("failures"), result.alias("result"))
+                         failed.alias("failures"), result.alias("result"))
 
 
 def check_report_rows(models: Mapping[str, DataFrame]) -> DataFrame:

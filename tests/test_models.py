@@ -161,3 +161,25 @@ def test_check_report_on_real_data(spark, small_root):
     amount = [r for r in report if r.model == "stg_bank_payments" and r.column_name == "amount_gbp"][0]
     assert amount.result in ("pass", "warn")
     assert all(r.result == ("pass" if r.failures == 0 else r.result) for r in report)
+
+
+def test_report_agrees_with_detailed_checks(spark, small_root):
+    from settlewise.plans.pipeline import Landing
+    models = Landing(spark, small_root).models()
+    report = {(r.model, r.column_name, r.test): r.failures for r in checks.check_report_rows(models).collect()}
+    nulls = checks.check_not_null(models).collect()
+    assert len(nulls) == 22
+    for r in nulls:
+        assert report[(r.model, r.column_name, "not_null")] == r.failures
+        assert r.failures == models[r.model].filter(F.col(r.column_name).isNull()).count()
+    dups = checks.check_unique(models).collect()
+    for model, column in checks.UNIQUE:
+        found = [d for d in dups if d.model == model and d.column_name == column]
+        assert report[(model, column, "unique")] == len(found)
+        exact = models[model].filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1").count()
+        assert len(found) == exact
+    bad = checks.check_accepted_values(models).collect()
+    for model, column, _ in checks.ACCEPTED_VALUES:
+        assert report[(model, column, "accepted_values")] == len([b for b in bad if b.model == model
+                                                                   and b.column_name == column])
+    assert any(v > 0 for v in report.values())
