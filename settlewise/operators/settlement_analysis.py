@@ -178,3 +178,19 @@ def risk_band_mismatch(fct_settlements: DataFrame, stg_accounts: DataFrame) -> D
             .groupBy(F.col("risk_band").alias("settlement_band"), "list_band")
             .agg(F.count(F.lit(1)).alias("rows"), _gbp("gross_gbp").alias("gbp"))
             .orderBy(F.col("rows").desc(), "settlement_band", "list_band"))
+
+
+def fee_rate_by_processor(stg_settlements: DataFrame) -> DataFrame:
+    """Fees as a share of gross per processor and batch month, failed and reconciled alike.
+
+    Only settlements with both amounts count toward the rate; fee_pct is
+    100 x fees / gross rounded half away from zero to one decimal.
+    """
+    priced = stg_settlements.filter(F.col("gross_gbp").isNotNull() & F.col("fees_gbp").isNotNull())
+    per = priced.groupBy("processor", F.trunc("batch_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("settlements"),
+        F.sum("gross_gbp").cast("decimal(22,2)").alias("gross_gbp"),
+        F.sum("fees_gbp").cast("decimal(22,2)").alias("fees_gbp"))
+    return (per.select("processor", "month_start", "settlements", "gross_gbp", "fees_gbp",
+                       pct_1dp(F.col("fees_gbp"), F.col("gross_gbp")).alias("fee_pct"))
+            .orderBy(F.col("processor").asc_nulls_last(), F.col("month_start").asc_nulls_last()))

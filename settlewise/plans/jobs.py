@@ -389,3 +389,7 @@ def payment_amount_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def settlement_failure_scores(spark: SparkSession, root: str) -> DataFrame:
     src = Landing(spark, root)
     return scoring.settlement_failure_scores(incremental.latest_settlements(src.settlement_lines, src.landed_files))
+
+
+def fee_rate_by_processor(spark: SparkSession, root: str) -> DataFrame:
+    return settlement_analysis.fee_rate_by_processor(Landing(spark, root).stg_settlements)
