@@ -11,7 +11,7 @@ from settlewise.functions import documents
 from settlewise.functions.measures import count_where
 from settlewise.functions.text import differs_from_trim, differs_from_upper
 from settlewise.operators.marts import PERIOD_END
-from settlewise.operators.staging import CARD_KEEP_ORDER, bank_status, first_copy_per_txn
+from settlewise.operators.staging import bank_status, first_copy_per_txn
 from settlewise.sources import loaders
 
 

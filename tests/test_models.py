@@ -138,7 +138,6 @@ def test_quality_log_on_empty_and_repeated_input(spark):
 
 
 def test_fact_fan_out_fails_conservation(spark):
-    from settlewise.plans.pipeline import Landing
     rows = [("T1", D(2026, 1, 1), "A1", "m", Decimal("1"), "GBP", "pos", "settled")]
     accs = accounts(spark, ["A1", "A1"])
     stg_card = staging.stg_card_payments(card(spark, rows), accs)
@@ -150,7 +149,6 @@ def test_fact_fan_out_fails_conservation(spark):
     fct = marts.fct_payments(uni, marts.dim_accounts(accs))
     bad = checks.check_row_conservation(fct, uni, stg_card, bank).collect()
     assert [(r.check_name, r.output_rows, r.input_rows) for r in bad] == [("fact_matches_source", 4, 2)]
-    assert Landing is not None
 
 
 def test_check_report_on_real_data(spark, small_root):
