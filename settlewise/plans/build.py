@@ -1,9 +1,10 @@
 """The nightly build: load the feeds, rebuild the star schema, run every data test.
 
-Each raw table and mart is written once (replacing earlier contents) and read
-back by its dependants, so every stage reads compact Parquet instead of
-recomputing its inputs, and a rerun after a stop simply overwrites the same
-tables. The build is failed when an error-severity test fails.
+Each raw table and mart is published once as a new version (which replaces
+the earlier contents for every reader) and read back by its dependants, so
+every stage reads compact Parquet instead of recomputing its inputs. A rerun
+after a stop publishes complete new versions; half-written ones are never
+read. The build is failed when an error-severity test fails.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from settlewise.operators import checks, marts, staging
 from settlewise.plans.pipeline import Landing, MART_NAMES
 from settlewise.sources import loaders
-from settlewise.sources.tables import read_table, write_table
+from settlewise.sources.tables import publish as publish_table
 
 
 @dataclass
@@ -33,8 +34,7 @@ def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
     target = target.rstrip("/")
 
     def publish(df: DataFrame, name: str) -> DataFrame:
-        write_table(df, f"{target}/{name}")
-        return read_table(spark, f"{target}/{name}")
+        return publish_table(df, f"{target}/{name}")
 
     publish(src.rejects, "raw/rejects")
     raw_card = publish(src.raw_card, "raw/card_payments")
@@ -63,8 +63,8 @@ def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
                   stg_settlements=stg_settlements, int_payments_unioned=unioned)
     report = publish(checks.check_report_rows(models), "checks/check_report")
     passed = report.filter(F.col("result") == "error").isEmpty()
-    write_table(spark.range(1).select(F.lit("passed" if passed else "failed").alias("status")),
-                f"{target}/checks/build_status")
+    publish_table(spark.range(1).select(F.lit("passed" if passed else "failed").alias("status")),
+                  f"{target}/checks/build_status")
 
     counts = [built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count") for name in MART_NAMES]

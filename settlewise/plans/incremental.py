@@ -2,9 +2,10 @@
 
 Files are taken in landing order (landed_ts, then path). Listing files is
 metadata work on the driver, as any file source does; the rows themselves
-only ever move through Spark jobs. Every step writes its output before it
-records progress, and a rerun of an unrecorded step overwrites exactly what
-that step wrote, so stops and restarts never lose or double a line.
+only ever move through Spark jobs. Every step writes its output to a fresh
+attempt folder before it records progress together with that attempt, and
+readers only read recorded attempts, so stops and restarts never lose or
+double a line and nothing already stored is rewritten.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from settlewise.operators import staging
 from settlewise.sources import loaders
-from settlewise.sources.tables import read_table
+from settlewise.sources.tables import new_name, publish, read_published, read_table, write_new
 
 FEED_TABLES = {"card": "card_feed", "bank": "bank_feed", "accounts": "account_list",
                "settlements": "settlement_docs"}
@@ -48,10 +49,10 @@ def _file_key(path: Column) -> Column:
     return F.sha2(path, 256)
 
 
-def _write_files(df: DataFrame, path: str) -> None:
-    """Replace only the per-file partitions present in ``df``."""
-    (df.withColumn("file_key", _file_key(F.col("file_path"))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_key").parquet(path))
+def _write_files(df: DataFrame, path: str, attempt: str) -> None:
+    """Write one attempt's rows, one partition per file, into a folder of that attempt alone."""
+    write_new(df.withColumn("file_key", _file_key(F.col("file_path"))), f"{path}/attempt={attempt}",
+              partition_by=["file_key"])
 
 
 class ResumableLoad:
@@ -69,8 +70,9 @@ class ResumableLoad:
         return f"{self.target}/_done"
 
     def done(self) -> DataFrame:
+        """Files recorded as loaded, with the attempt whose rows count."""
         if not _exists(self.spark, self.done_path):
-            return self.spark.createDataFrame([], "feed string, file_path string")
+            return self.spark.createDataFrame([], "feed string, file_path string, attempt string")
         return self.spark.read.parquet(self.done_path)
 
     def pending(self) -> list[tuple[str, str]]:
@@ -78,15 +80,22 @@ class ResumableLoad:
         return [f for f in files_in_landing_order(self.landed_files, self.feed_lines) if f not in finished]
 
     def _load_step(self, step: list[tuple[str, str]]) -> None:
+        """Write the step's rows under a fresh attempt, then record its files as done with it.
+
+        A stop before the record leaves an attempt nobody reads; the rerun
+        writes a new attempt, so no stored file is ever replaced.
+        """
+        attempt = new_name()
         for feed in FEED_TABLES:
             paths = [p for f, p in step if f == feed]
             if not paths:
                 continue
             lines = self.feed_lines[feed].filter(F.col("file_path").isin(paths))
             raw, rejects = self._outputs(lines, feed)
-            _write_files(raw, f"{self.target}/raw/{feed}")
-            _write_files(rejects, f"{self.target}/rejects/{feed}")
-        marks = self.spark.createDataFrame(step, "feed string, file_path string")
+            _write_files(raw, f"{self.target}/raw/{feed}", attempt)
+            _write_files(rejects, f"{self.target}/rejects/{feed}", attempt)
+        marks = self.spark.createDataFrame([(f, p, attempt) for f, p in step],
+                                           "feed string, file_path string, attempt string")
         marks.write.mode("append").parquet(self.done_path)
 
     def run(self, files_per_step: int = 64, max_steps: int | None = None) -> int:
@@ -112,10 +121,11 @@ class ResumableLoad:
         path = f"{self.target}/{kind}/{feed}"
         if not _exists(self.spark, path):
             return template
-        schema = template.withColumn("file_key", F.lit("")).schema
+        schema = template.withColumn("attempt", F.lit("")).withColumn("file_key", F.lit("")).schema
         df = self.spark.read.schema(schema).parquet(path)
-        finished = self.done().filter(F.col("feed") == feed).select(_file_key(F.col("file_path")).alias("file_key"))
-        return df.join(finished, "file_key", "left_semi").select(*template.columns)
+        finished = self.done().filter(F.col("feed") == feed).select(
+            _file_key(F.col("file_path")).alias("file_key"), "attempt")
+        return df.join(finished, ["file_key", "attempt"], "left_semi").select(*template.columns)
 
     def summary(self) -> DataFrame:
         """Per loaded file: lines, loaded, rejected and skipped, from what was written."""
@@ -156,25 +166,21 @@ def upsert_by_key(state: DataFrame | None, batch: DataFrame, key: str, order: li
 
 
 class KeyedTable:
-    """A keyed table maintained by upserts; each applied step is written as a new generation."""
+    """A keyed table maintained by upserts; each applied step is published as a new version."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], keep_lowest: bool):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key, self.order, self.keep_lowest = key, order, keep_lowest
-        self.generation = 0
 
     def current(self) -> DataFrame | None:
-        if self.generation == 0:
+        if not _exists(self.spark, f"{self.path}/_published"):
             return None
-        return read_table(self.spark, f"{self.path}/generation={self.generation}")
+        return read_published(self.spark, self.path)
 
     def apply(self, batch: DataFrame) -> DataFrame:
         merged = upsert_by_key(self.current(), batch, self.key, self.order, self.keep_lowest)
-        nxt = self.generation + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/generation={nxt}")
-        self.generation = nxt
-        return self.current()
+        return publish(merged, self.path)
 
 
 def apply_in_landing_order(table: KeyedTable, landed_files: DataFrame, lines: DataFrame, feed: str,

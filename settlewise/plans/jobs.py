@@ -42,8 +42,8 @@ def _load_and_write(spark: SparkSession, root: str, job: str, table: str) -> Dat
     lines = {"card": dict(card_lines=src.card_lines), "bank": dict(bank_lines=src.bank_lines),
              "accounts": dict(account_lines=src.account_lines),
              "settlements": dict(doc_lines=src.settlement_lines)}[table]
-    tables.write_table(raw, f"{out}/raw")
-    tables.write_table(loaders.load_rejects(**lines), f"{out}/rejects")
+    tables.write_new(raw, f"{out}/raw")
+    tables.write_new(loaders.load_rejects(**lines), f"{out}/rejects")
     return tables.read_table(spark, f"{out}/raw")
 
 

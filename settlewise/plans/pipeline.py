@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlewise.operators import marts, staging
 from settlewise.sources import loaders
 from settlewise.sources.landing import read_table, spread
+from settlewise.sources.tables import write_new
 
 MART_NAMES = ("dim_accounts", "dim_dates", "fct_payments", "fct_settlements",
               "fct_settlement_reasons", "fct_data_quality_log")
@@ -43,7 +44,7 @@ class Landing:
         if self.stage_dir is None:
             return df
         path = f"{self.stage_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        write_new(df, path)
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:

@@ -3,8 +3,8 @@
 A versioned table is a folder with ``rows/version_id=N/`` (the whole table at
 version N) and ``log/`` (one row per version: id, timestamp, operation,
 committed). Readers trust only committed log rows, so a version whose rows
-were written but never committed stays invisible, and rewriting a version
-folder before committing it makes a retried commit idempotent.
+were written but never committed stays invisible. A new version always
+takes an id no folder uses yet, so nothing stored is ever rewritten.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlewise.sources.tables import write_new
+
 ACCOUNT_COLUMNS = ["account_id", "account_name", "region", "opened_date", "risk_band"]
 LOG_SCHEMA = "version_id bigint, version_ts timestamp, operation string, committed boolean"
 
@@ -85,11 +87,10 @@ class VersionedTable:
                columns=ACCOUNT_COLUMNS) -> "VersionedTable":
         """Write an existing history (rows per version plus its log) as a new versioned table."""
         table = cls(spark, path, columns)
-        (versions.select(F.col("version_id").cast("bigint").alias("version_id"), *table.columns)
-         .write.mode("overwrite").partitionBy("version_id").parquet(table.rows_path))
-        (log.select(F.col("version_id").cast("bigint"), F.col("version_ts").cast("timestamp"),
-                    "operation", F.col("committed").cast("boolean"))
-         .write.mode("overwrite").parquet(table.log_path))
+        write_new(versions.select(F.col("version_id").cast("bigint").alias("version_id"), *table.columns),
+                  table.rows_path, partition_by=["version_id"])
+        write_new(log.select(F.col("version_id").cast("bigint"), F.col("version_ts").cast("timestamp"),
+                             "operation", F.col("committed").cast("boolean")), table.log_path)
         return table
 
     def log(self) -> DataFrame:
@@ -105,10 +106,20 @@ class VersionedTable:
     def current(self) -> DataFrame:
         return read_current(self.versions(), self.log(), self.columns)
 
+    def _used_version_ids(self) -> list[int]:
+        """Version ids that already have a rows folder, committed or not (a directory listing)."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.rows_path)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(path)]
+        return [int(n.split("=", 1)[1]) for n in names if n.startswith("version_id=")]
+
     def _next_version(self, ts=None) -> tuple[int, dt.datetime]:
-        """Next id and a timestamp later than every logged version (one-row aggregate)."""
+        """An unused id and a timestamp later than every logged version."""
         top = self.log().agg(F.max("version_id").alias("v"), F.max("version_ts").alias("t")).first()
-        version_id = (top["v"] or 0) + 1
+        version_id = max([top["v"] or 0] + self._used_version_ids()) + 1
         if ts is None:
             last = top["t"]
             ts = (last + dt.timedelta(seconds=1)) if last is not None else dt.datetime(1970, 1, 1)
@@ -117,11 +128,12 @@ class VersionedTable:
     def commit(self, rows: DataFrame, operation: str, ts=None) -> tuple[int, dt.datetime]:
         """Write ``rows`` as a new version, then log it committed.
 
-        The rows go to the version's own folder first (replacing any leftover
-        from an interrupted attempt); only the log row makes them visible.
+        The rows go to a folder of their own first; only the log row makes
+        them visible. An interrupted attempt leaves an uncommitted folder
+        that readers ignore and the next attempt skips over.
         """
         version_id, ts = self._next_version(ts)
-        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.rows_path}/version_id={version_id}")
+        write_new(rows.select(*self.columns), f"{self.rows_path}/version_id={version_id}")
         entry = self.spark.createDataFrame([(version_id, ts, operation, True)], LOG_SCHEMA)
         entry.write.mode("append").parquet(self.log_path)
         return version_id, ts

@@ -69,7 +69,7 @@ def test_resumable_load_survives_stops(spark, small_root, scratch):
     # Simulate a crash after rows were written but before the file was recorded as done.
     feed, path = stopped.pending()[0]
     raw, _ = stopped._outputs(feeds[feed].filter(F.col("file_path") == path), feed)
-    incremental._write_files(raw, f"{scratch}/stopped/raw/{feed}")
+    incremental._write_files(raw, f"{scratch}/stopped/raw/{feed}", "interrupted")
     while stopped.run(files_per_step=3, max_steps=1):
         pass
     stopped.run()
