@@ -148,13 +148,18 @@ def fct_data_quality_log(raw_card: DataFrame, fct_payments_df: DataFrame,
                          fct_settlements_df: DataFrame, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Seven-row defect register with live counts, whatever the input.
 
-    Each input is scanned once by one fused aggregate; the duplicate-id count
-    first reduces card lines per txn_id with a partially aggregated count.
+    Each input is scanned once by one fused aggregate. The card lines are
+    first reduced per txn_id (partially aggregated, so a hot id never lands
+    whole in one task), which yields the repeated-id count and the case and
+    padding counts from the same pass.
     """
-    dup_ids = (raw_card.filter(F.col("txn_id").isNotNull()).groupBy("txn_id").count()
-               .agg(count_where(F.col("count") > 1).alias("c1")))
-    card = raw_card.agg(count_where(differs_from_upper(F.col("currency"))).alias("c2"),
-                        count_where(differs_from_trim(F.col("account_id"))).alias("c3"))
+    per_id = raw_card.groupBy("txn_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(differs_from_upper(F.col("currency"))).alias("mixed"),
+        count_where(differs_from_trim(F.col("account_id"))).alias("padded"))
+    card = per_id.agg(count_where(F.col("txn_id").isNotNull() & (F.col("n") > 1)).alias("c1"),
+                      F.coalesce(F.sum("mixed"), F.lit(0)).alias("c2"),
+                      F.coalesce(F.sum("padded"), F.lit(0)).alias("c3"))
     pays = fct_payments_df.agg(
         count_where(F.col("is_unknown_account")).alias("c4"),
         count_where(~F.col("has_amount")).alias("c5"),
@@ -162,7 +167,7 @@ def fct_data_quality_log(raw_card: DataFrame, fct_payments_df: DataFrame,
     sett = fct_settlements_df.agg(
         count_where(F.col("is_contradictory")).alias("c6"),
         F.sum(F.when(F.col("is_contradictory"), F.col("gross_gbp"))).cast("decimal(22,2)").alias("g6"))
-    counts = dup_ids.crossJoin(card).crossJoin(pays).crossJoin(sett)
+    counts = card.crossJoin(pays).crossJoin(sett)
     rows = [F.struct(
         F.lit(n).cast("int").alias("sort_order"), F.lit(issue).alias("issue"),
         F.lit(detail).alias("detail"), F.col(f"c{n}").cast("bigint").alias("row_count"),
