@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.operators import checks, marts, staging
-from settlewise.plans.pipeline import Landing, MART_NAMES
+from settlewise.plans.graph import Landing, MART_NAMES
 from settlewise.sources import loaders
 from settlewise.sources.tables import publish as publish_table
 

@@ -19,7 +19,7 @@ from settlewise.operators import (approximate, audits, checks, matching, payment
 from settlewise.operators.marts import fct_settlements as build_fct_settlements
 from settlewise.plans import incremental
 from settlewise.plans.build import build_marts as run_build
-from settlewise.plans.pipeline import Landing
+from settlewise.plans.graph import Landing
 from settlewise.session import run_dir
 from settlewise.sources import history, landing, loaders, tables
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from settlewise.operators import approximate, matching, settlement_analysis
 from settlewise.plans import jobs
-from settlewise.plans.pipeline import Landing
+from settlewise.plans.graph import Landing
 
 D = dt.date
 

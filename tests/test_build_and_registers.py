@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from settlewise.operators import payment_analysis, profiling
 from settlewise.plans import jobs
 from settlewise.plans.build import build_marts
-from settlewise.plans.pipeline import MART_NAMES, Landing
+from settlewise.plans.graph import MART_NAMES, Landing
 from settlewise.sources.tables import read_published
 
 END = dt.date(2026, 3, 31)

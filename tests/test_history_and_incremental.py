@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from settlewise.plans import incremental
-from settlewise.plans.pipeline import Landing
+from settlewise.plans.graph import Landing
 from settlewise.sources import history
 
 T = dt.datetime

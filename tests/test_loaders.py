@@ -101,7 +101,7 @@ def test_manifest_routes_first_match(spark):
 
 
 def test_loads_partition_every_feed(spark, small_root):
-    from settlewise.plans.pipeline import Landing
+    from settlewise.plans.graph import Landing
     src = Landing(spark, small_root)
     rejects = src.rejects
     for lines, loaded, feed in ((src.card_lines, src.raw_card, "card"), (src.bank_lines, src.raw_bank, "bank"),

@@ -152,7 +152,7 @@ def test_fact_fan_out_fails_conservation(spark):
 
 
 def test_check_report_on_real_data(spark, small_root):
-    from settlewise.plans.pipeline import Landing
+    from settlewise.plans.graph import Landing
     report = checks.check_report_rows(Landing(spark, small_root).models()).collect()
     assert len(report) == 42
     assert {r.test for r in report} == {"not_null", "unique", "accepted_values", "row_conservation"}
@@ -162,7 +162,7 @@ def test_check_report_on_real_data(spark, small_root):
 
 
 def test_report_agrees_with_detailed_checks(spark, small_root):
-    from settlewise.plans.pipeline import Landing
+    from settlewise.plans.graph import Landing
     models = Landing(spark, small_root).models()
     report = {(r.model, r.column_name, r.test): r.failures for r in checks.check_report_rows(models).collect()}
     nulls = checks.check_not_null(models).collect()

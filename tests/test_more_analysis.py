@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from settlewise.plans import incremental, jobs
-from settlewise.plans.pipeline import Landing
+from settlewise.plans.graph import Landing
 
 
 def test_document_paths_against_python(spark, small_root):
