@@ -67,3 +67,24 @@ def landed_file_manifest(landed_files: DataFrame) -> DataFrame:
         F.col("size_bytes").cast("bigint").alias("size_bytes"),
         F.col("landed_ts").cast("timestamp").alias("landed_ts"),
     )
+
+
+def list_landed_files(spark: SparkSession, root: str, routes=FEED_ROUTES) -> DataFrame:
+    """Manifest of a real landing folder: relative path, feed, size and modification time.
+
+    Listed through the binary-file source with only metadata columns
+    selected, so no file content is read; the listing is distributed like any
+    other file scan. Paths are relative to ``root`` and routed as in
+    ``landed_file_manifest``.
+    """
+    base = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    prefix = root.rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + _escape(prefix.split(":", 1)[-1].lstrip("/")), "")
+    return base.select(relative.alias("file_path"), route_feed(relative, routes).alias("feed"),
+                       F.col("length").cast("bigint").alias("size_bytes"),
+                       F.col("modificationTime").alias("landed_ts"))
+
+
+def _escape(text: str) -> str:
+    """Regex-escape a literal path."""
+    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)

@@ -112,3 +112,17 @@ def test_loads_partition_every_feed(spark, small_root):
     blank = src.settlement_lines.filter(F.col("payload").rlike(r"^\s*$")).count()
     docs_rejected = rejects.filter(F.col("feed") == "settlements").count()
     assert src.raw_settlements.count() + docs_rejected + blank == src.settlement_lines.count()
+
+
+def test_list_landed_files_routes_a_real_folder(spark, tmp_path):
+    from settlewise.sources.landing import list_landed_files
+    (tmp_path / "card").mkdir()
+    (tmp_path / "card" / "payments_source_a_1.csv").write_text("h\n1\n")
+    (tmp_path / "card" / "payments_source_a_1.csv.partial").write_text("h\n")
+    (tmp_path / "settlements_2.jsonl").write_text("{}\n")
+    (tmp_path / "notes.txt").write_text("x")
+    rows = {r.file_path: (r.feed, r.size_bytes) for r in list_landed_files(spark, str(tmp_path)).collect()}
+    assert rows == {"card/payments_source_a_1.csv": ("card", 4),
+                    "card/payments_source_a_1.csv.partial": ("card", 2),
+                    "settlements_2.jsonl": ("settlements", 3),
+                    "notes.txt": (None, 1)}
