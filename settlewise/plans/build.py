@@ -9,7 +9,9 @@ read. The build is failed when an error-severity test fails.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,40 +30,57 @@ class BuildResult:
     report: DataFrame
 
 
+def _in_parallel(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent publishing jobs as concurrent Spark jobs from driver threads."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
-    """Rebuild everything from the landed tables under ``root`` into ``target``."""
+    """Rebuild everything from the landed tables under ``root`` into ``target``.
+
+    Tables are published in dependency waves; the tables of one wave are
+    independent and are written as concurrent Spark jobs.
+    """
     src = Landing(spark, root)
     target = target.rstrip("/")
 
-    def publish(df: DataFrame, name: str) -> DataFrame:
-        return publish_table(df, f"{target}/{name}")
-
-    publish(src.rejects, "raw/rejects")
-    raw_card = publish(src.raw_card, "raw/card_payments")
-    raw_bank = publish(src.raw_bank, "raw/bank_payments")
-    raw_accounts = publish(src.raw_accounts, "raw/accounts")
-    raw_settlements = publish(loaders.load_settlement_docs(src.settlement_lines), "raw/settlements")
-
-    stg_accounts = staging.stg_accounts(raw_accounts)
-    stg_card = staging.stg_card_payments(raw_card, stg_accounts)
-    stg_bank = staging.stg_bank_payments(raw_bank)
-    stg_settlements = staging.stg_settlements(raw_settlements)
-    unioned = publish(staging.int_payments_unioned(stg_card, stg_bank), "staging/int_payments_unioned")
-
-    built = {}
-    built["dim_accounts"] = publish(marts.dim_accounts(stg_accounts), "marts/dim_accounts")
-    built["dim_dates"] = publish(marts.dim_dates(unioned, src.period_end), "marts/dim_dates")
-    built["fct_payments"] = publish(marts.fct_payments(unioned, built["dim_accounts"]), "marts/fct_payments")
-    built["fct_settlements"] = publish(marts.fct_settlements(stg_settlements), "marts/fct_settlements")
-    built["fct_settlement_reasons"] = publish(marts.fct_settlement_reasons(built["fct_settlements"]),
-                                              "marts/fct_settlement_reasons")
+    def publish(df: DataFrame, name: str) -> Callable[[], DataFrame]:
+        return lambda: publish_table(df, f"{target}/{name}")
+
+    raw = _in_parallel({
+        "rejects": publish(src.rejects, "raw/rejects"),
+        "card": publish(src.raw_card, "raw/card_payments"),
+        "bank": publish(src.raw_bank, "raw/bank_payments"),
+        "accounts": publish(src.raw_accounts, "raw/accounts"),
+        "settlements": publish(loaders.load_settlement_docs(src.settlement_lines), "raw/settlements"),
+    })
+    stg_accounts = staging.stg_accounts(raw["accounts"])
+    stg_card = staging.stg_card_payments(raw["card"], stg_accounts)
+    stg_bank = staging.stg_bank_payments(raw["bank"])
+    stg_settlements = staging.stg_settlements(raw["settlements"])
+
+    built = _in_parallel({
+        "int_payments_unioned": publish(staging.int_payments_unioned(stg_card, stg_bank),
+                                        "staging/int_payments_unioned"),
+        "dim_accounts": publish(marts.dim_accounts(stg_accounts), "marts/dim_accounts"),
+        "fct_settlements": publish(marts.fct_settlements(stg_settlements), "marts/fct_settlements"),
+    })
+    unioned = built.pop("int_payments_unioned")
+    built.update(_in_parallel({
+        "dim_dates": publish(marts.dim_dates(unioned, src.period_end), "marts/dim_dates"),
+        "fct_payments": publish(marts.fct_payments(unioned, built["dim_accounts"]), "marts/fct_payments"),
+        "fct_settlement_reasons": publish(marts.fct_settlement_reasons(built["fct_settlements"]),
+                                          "marts/fct_settlement_reasons"),
+    }))
     built["fct_data_quality_log"] = publish(
-        marts.fct_data_quality_log(raw_card, built["fct_payments"], built["fct_settlements"], src.period_end),
-        "marts/fct_data_quality_log")
+        marts.fct_data_quality_log(raw["card"], built["fct_payments"], built["fct_settlements"], src.period_end),
+        "marts/fct_data_quality_log")()
 
     models = dict(built, stg_accounts=stg_accounts, stg_card_payments=stg_card, stg_bank_payments=stg_bank,
                   stg_settlements=stg_settlements, int_payments_unioned=unioned)
-    report = publish(checks.check_report_rows(models), "checks/check_report")
+    report = publish(checks.check_report_rows(models), "checks/check_report")()
     passed = report.filter(F.col("result") == "error").isEmpty()
     publish_table(spark.range(1).select(F.lit("passed" if passed else "failed").alias("status")),
                   f"{target}/checks/build_status")
