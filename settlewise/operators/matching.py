@@ -57,17 +57,46 @@ def _ranked(df: DataFrame, name: str, order: list[str]) -> DataFrame:
     return df.withColumn(name, F.row_number().over(w))
 
 
+def _daily_plan(bank_days: DataFrame, card_days: DataFrame, key: list[str]) -> DataFrame:
+    """Per (key, day): how many bank lines take a previous-day card and how many a same-day card.
+
+    Greedy in date order is a maximum matching here: a card can serve a bank
+    line of its own day or the next, so each day the bank lines first take
+    the previous day's still-free cards (they expire), then same-day cards.
+    The recurrence runs with ``aggregate`` over the key's list of distinct
+    days, a list bounded by the calendar, never by the number of payments.
+    """
+    days = (bank_days.join(card_days, [*key, "posted_date"], "full")
+            .select(*key, "posted_date", F.coalesce("b", F.lit(0)).alias("b"), F.coalesce("c", F.lit(0)).alias("c")))
+    per_key = days.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("posted_date", "b", "c"))).alias("d"))
+    plan_type = "array<struct<posted_date:date,m_old:bigint,m_same:bigint,prev_same:bigint>>"
+    start = F.struct(F.lit(None).cast("date").alias("prev"), F.lit(0).cast("bigint").alias("left"),
+                     F.lit(0).cast("bigint").alias("same"), F.array().cast(plan_type).alias("out"))
+
+    def step(acc, x):
+        follows = F.coalesce(F.datediff(x["posted_date"], acc["prev"]) == 1, F.lit(False))
+        left = F.when(follows, acc["left"]).otherwise(F.lit(0).cast("bigint"))
+        prev_same = F.when(follows, acc["same"]).otherwise(F.lit(0).cast("bigint"))
+        m_old = F.least(x["b"], left)
+        m_same = F.least(x["b"] - m_old, x["c"])
+        row = F.struct(x["posted_date"].alias("posted_date"), m_old.alias("m_old"), m_same.alias("m_same"),
+                       prev_same.alias("prev_same"))
+        return F.struct(x["posted_date"].alias("prev"), (x["c"] - m_same).alias("left"), m_same.alias("same"),
+                        F.concat(acc["out"], F.array(row)).cast(plan_type).alias("out"))
+    planned = per_key.select(*key, F.aggregate("d", start, step)["out"].alias("out"))
+    return planned.select(*key, F.inline("out"))
+
+
 def cross_feed_payment_match(raw_card: DataFrame, raw_bank: DataFrame) -> DataFrame:
-    """Pair each bank payment with at most one card payment it reports, one to one.
+    """Pair bank payments with the card payments they report: one to one, as many pairs as possible.
 
     Candidates share the space-trimmed account and the exact amount in
-    pounds, with the bank date equal to the card date or one day later.
-    Same-day pairs are made first, the k-th bank line of a key and day with
-    the k-th card payment of that key and day; bank lines left over are then
-    paired the same way with still-free card payments of the previous day.
-    Every loaded bank line appears once, with NULL card columns when nothing
-    matched. All steps are equi-joins on (account, amount, day) and windows
-    within one such key, so no key is compared all-against-all.
+    pounds, with the bank date equal to the card date or one day later. A
+    per-key daily plan (see ``_daily_plan``) says how many bank lines of each
+    day take previous-day and same-day cards; the lines and cards are then
+    paired by their rank within (key, day). Every loaded bank line appears
+    once, with NULL card columns when nothing matched. All steps are
+    equi-joins on (account, amount, day) and windows within one such key.
     """
     key = ["account_id", "amount_gbp"]
     card = (first_copy_per_txn(raw_card)
@@ -79,31 +108,28 @@ def cross_feed_payment_match(raw_card: DataFrame, raw_bank: DataFrame) -> DataFr
         trim_spaces(F.col("customer_account")).alias("account_id"),
         pence_to_pounds(F.col("amount_minor_units")).alias("amount_gbp"),
         F.col("value_date").alias("posted_date"), "file_path", "line_no")
-    # Both sides are hash-partitioned once by (account, amount); the pairing
-    # joins and windows below all key on supersets of it and reuse it.
+    # Both sides are hash-partitioned once by (account, amount) and saved to
+    # the checkpoint folder; every later join, window and aggregate keys on a
+    # superset of that key and reuses the partitioning.
     card = cut_lineage(card.repartition(*key))
     bank = cut_lineage(bank)
     candidates = bank.dropna(subset=[*key, "posted_date"]).repartition(*key)
-    bank_order = ["bank_txn_id", "file_path", "line_no"]
-
-    b1 = _ranked(candidates, "_r", bank_order)
-    c1 = _ranked(card, "_r", ["card_txn_id"])
-    same_day = (b1.join(c1, [*key, "posted_date", "_r"])
-                .select(*key, "posted_date", "file_path", "line_no", "card_txn_id",
-                        F.col("posted_date").alias("card_date")))
-
-    free_cards = card.join(same_day.select(*key, "posted_date", "card_txn_id"),
-                           [*key, "posted_date", "card_txn_id"], "left_anti")
-    left_banks = candidates.join(same_day.select(*key, "posted_date", "file_path", "line_no"),
-                                 [*key, "posted_date", "file_path", "line_no"], "left_anti")
-    b2 = _ranked(left_banks, "_r", bank_order)
-    c2 = _ranked(free_cards.withColumn("card_date", F.col("posted_date"))
-                 .withColumn("posted_date", F.date_add("posted_date", 1)), "_r", ["card_txn_id"])
-    next_day = (b2.join(c2, [*key, "posted_date", "_r"])
-                .select(*key, "posted_date", "file_path", "line_no", "card_txn_id", "card_date"))
-
-    pairs = same_day.unionByName(next_day)
-    paired = candidates.join(pairs, [*key, "posted_date", "file_path", "line_no"], "left")
+
+    plan = _daily_plan(candidates.groupBy(*key, "posted_date").agg(F.count(F.lit(1)).alias("b")),
+                       card.groupBy(*key, "posted_date").agg(F.count(F.lit(1)).alias("c")), key)
+    banks = _ranked(candidates, "_r", ["bank_txn_id", "file_path", "line_no"]).join(plan, [*key, "posted_date"])
+    old = F.col("_r") <= F.col("m_old")
+    same = (~old) & (F.col("_r") <= F.col("m_old") + F.col("m_same"))
+    wanted = (banks.filter(old | same)
+              .select(*key, "file_path", "line_no", F.col("posted_date").alias("bank_date"),
+                      F.when(old, F.date_sub("posted_date", 1)).otherwise(F.col("posted_date")).alias("card_date"),
+                      F.when(old, F.col("prev_same") + F.col("_r")).otherwise(F.col("_r") - F.col("m_old"))
+                      .alias("card_rank")))
+    cards = _ranked(card, "card_rank", ["card_txn_id"]).select(
+        *key, F.col("posted_date").alias("card_date"), "card_rank", "card_txn_id")
+    pairs = wanted.join(cards, [*key, "card_date", "card_rank"]).select(
+        *key, "file_path", "line_no", "card_txn_id", "card_date")
+    paired = candidates.join(pairs, [*key, "file_path", "line_no"], "left")
     no_key = bank.filter(F.col("account_id").isNull() | F.col("amount_gbp").isNull() | F.col("posted_date").isNull()) \
         .select(*bank.columns, F.lit(None).cast("string").alias("card_txn_id"), F.lit(None).cast("date").alias("card_date"))
     out = paired.select(*bank.columns, "card_txn_id", "card_date").unionByName(no_key)

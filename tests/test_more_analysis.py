@@ -83,3 +83,65 @@ def test_risk_band_mismatch_pairs(spark, small_root):
     src = Landing(spark, small_root)
     joined = src.fct_settlements.join(src.stg_accounts.select("account_id", F.col("risk_band").alias("lb")), "account_id")
     assert sum(r.rows for r in rows) == joined.filter(~F.col("risk_band").eqNullSafe(F.col("lb"))).count()
+
+
+def test_cross_feed_match_is_maximum(spark):
+    from decimal import Decimal
+    import datetime as dt
+
+    from settlewise.operators.matching import cross_feed_payment_match
+    d = dt.date
+    card_cols = "txn_id string, posted_date date, account_id string, merchant_name string, " \
+                "gross_amount decimal(12,2), currency string, channel string, status string, " \
+                "file_path string, line_no int"
+    bank_cols = "transaction_reference string, value_date date, customer_account string, counterparty string, " \
+                "amount_minor_units decimal(18,0), currency_code string, transaction_type string, " \
+                "settlement_status string, file_path string, line_no int"
+    # Made-up payments: a chain where same-day-first pairing would lose a pair.
+    cards = [("C1", d(2026, 1, 1), "A", None, Decimal("5.00"), "GBP", None, None, "c", 1),
+             ("C2", d(2026, 1, 2), "A", None, Decimal("5.00"), "GBP", None, None, "c", 2),
+             ("C3", d(2026, 1, 5), "A ", None, Decimal("7.00"), "GBP", None, None, "c", 3),
+             ("C4", d(2026, 1, 5), "B", None, Decimal("7.00"), "GBP", None, None, "c", 4)]
+    banks = [("B1", d(2026, 1, 2), "A", None, Decimal(500), "GBP", None, None, "b", 1),
+             ("B2", d(2026, 1, 3), "A", None, Decimal(500), "GBP", None, None, "b", 2),
+             ("B3", d(2026, 1, 5), "A", None, Decimal(700), "GBP", None, None, "b", 3),
+             ("B4", d(2026, 1, 5), "A", None, Decimal(700), "GBP", None, None, "b", 4),
+             ("B5", d(2026, 1, 7), "B", None, Decimal(700), "GBP", None, None, "b", 5),
+             ("B6", None, "A", None, Decimal(500), "GBP", None, None, "b", 6)]
+    out = cross_feed_payment_match(spark.createDataFrame(cards, card_cols),
+                                   spark.createDataFrame(banks, bank_cols)).collect()
+    assert len(out) == len(banks)
+    matched = {r.bank_txn_id: r.card_txn_id for r in out if r.matched}
+    assert len(matched) == 3
+    assert matched["B1"] == "C1" and matched["B2"] == "C2"
+    assert len(set(matched.values())) == len(matched)
+
+
+def test_cross_feed_match_size_equals_brute_force(spark, small_root):
+    src = Landing(spark, small_root)
+    out = jobs.cross_feed_payment_match(spark, small_root)
+    got = out.filter("matched").count()
+    card = (src.raw_card.groupBy("txn_id").agg(F.min(F.struct(
+                F.col("posted_date").isNull(), "posted_date", F.col("gross_amount").isNull(), "gross_amount",
+                F.col("account_id").isNull(), "account_id", "merchant_name", "currency", "channel", "status")).alias("k"))
+            .select("txn_id", F.btrim("k.account_id", F.lit(" ")).alias("a"),
+                    F.col("k.gross_amount").cast("decimal(18,2)").alias("m"), F.col("k.posted_date").alias("d"))
+            .dropna().collect())
+    bank = (src.raw_bank.select("file_path", "line_no", F.btrim("customer_account", F.lit(" ")).alias("a"),
+                                (F.col("amount_minor_units") / 100).cast("decimal(18,2)").alias("m"),
+                                F.col("value_date").alias("d")).dropna().collect())
+    by_key = {}
+    for c in card:
+        by_key.setdefault((c.a, c.m), []).append(c)
+    match = {}
+
+    def augment(b, seen):
+        for c in by_key.get((b.a, b.m), []):
+            if 0 <= (b.d - c.d).days <= 1 and c.txn_id not in seen:
+                seen.add(c.txn_id)
+                if c.txn_id not in match or augment(match[c.txn_id], seen):
+                    match[c.txn_id] = b
+                    return True
+        return False
+    best = sum(1 for b in bank if augment(b, set()))
+    assert got == best
