@@ -15,7 +15,7 @@ from settlewise.functions.measures import count_where
 from settlewise.functions.parse import pence_to_pounds
 from settlewise.functions.text import trim_spaces
 from settlewise.operators.marts import PERIOD_END
-from settlewise.operators.staging import first_copy_per_txn
+from settlewise.operators.staging import UNKNOWN_ACCOUNT, first_copy_per_txn
 
 
 def _money(c="amount_gbp"):
@@ -114,7 +114,8 @@ def payment_amount_anomalies(fct_payments: DataFrame, scale_factor: float = 50.0
     that median looks like pence sent as pounds; one at most 1/``scale_factor``
     of it looks like pounds sent as pence; a negative amount that is not a
     reversal is flagged whatever its size. Accounts with fewer than
-    ``min_history`` amounts get no size flags.
+    ``min_history`` amounts get no size flags, and neither does the UNKNOWN
+    account, which pools unrelated payments.
     """
     pays = fct_payments.filter(F.col("amount_gbp").isNotNull())
     typical = (pays.groupBy("account_id")
@@ -122,7 +123,8 @@ def payment_amount_anomalies(fct_payments: DataFrame, scale_factor: float = 50.0
                     F.count(F.lit(1)).alias("account_payments")))
     joined = pays.join(typical, "account_id")
     size = F.abs(F.col("amount_gbp")).cast("double")
-    enough = (F.col("account_payments") >= min_history) & (F.col("account_median") > 0)
+    enough = ((F.col("account_payments") >= min_history) & (F.col("account_median") > 0)
+              & (F.col("account_id") != F.lit(UNKNOWN_ACCOUNT)))
     reason = (F.when(enough & (size >= F.col("account_median") * scale_factor), F.lit("far above account median"))
               .when(enough & (size > 0) & (size * scale_factor <= F.col("account_median")),
                     F.lit("far below account median"))
