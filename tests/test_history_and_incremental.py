@@ -92,3 +92,21 @@ def test_merges_equal_batch_results(spark, small_root, scratch):
     one_pass = incremental.latest_settlements(src.settlement_lines, src.landed_files)
     assert rows(latest) == rows(one_pass)
     assert latest.select("settlement_id").distinct().count() == latest.count()
+
+
+def test_publishing_keeps_earlier_versions(spark, scratch):
+    import os
+
+    from settlewise.sources.tables import materialize, publish, read_published
+    path = f"{scratch}/table"
+    first = publish(spark.range(3).withColumnRenamed("id", "x"), path)
+    assert sorted(r.x for r in first.collect()) == [0, 1, 2]
+    publish(spark.range(5, 7).withColumnRenamed("id", "x"), path)
+    assert sorted(r.x for r in read_published(spark, path).collect()) == [5, 6]
+    local = path.replace("file:", "")
+    versions = [d for d in os.listdir(local) if d.startswith("version=")]
+    assert len(versions) == 2
+    view = materialize(spark.range(2), "settlewise_test_view")
+    assert spark.table("settlewise_test_view").count() == view.count() == 2
+    table = materialize(spark.range(4), "ignored", kind="table", path=f"{scratch}/other")
+    assert table.count() == 4
