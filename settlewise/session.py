@@ -15,6 +15,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Partitions of about 256 MB for file splits and after adaptive coalescing,
+    # whatever the data volume; the shuffle partition count itself is a
+    # cluster setting that adaptive execution then coalesces down.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Streaming state (per-transaction winners, per-day totals) grows with the
     # data; RocksDB keeps it off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
