@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm import near_duplicates as near
-from settlewise.llm import substring_dedup, token_counts, token_files, tokenizing, toxicity
-from settlewise.session import run_dir
+from settlewise.llm import contamination, substring_dedup, token_counts, token_files, tokenizing, toxicity, url_rules, vector_search, warc
+from settlewise.session import cut_lineage, run_dir
 
 END_OF_DOCUMENT = 2
 
@@ -47,7 +47,8 @@ def line_token_counts(spark: SparkSession, root: str, tokenizers: str | None = N
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages of 50 words that an earlier one holds."""
     kept = substring_dedup.remove_repeated_passages(_table(spark, root, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "removed")
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed")
 
 
 def token_file_corpus(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -73,3 +74,41 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _table(spark, root, "labels").filter(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark passages: contaminated if these make up a twentieth of their words."""
+    found = contamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+                        contamination.is_contaminated().alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    return vector_search.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pages as WARC archives and return each page's record as read back."""
+    folder = run_dir(spark, "page_archive")
+    warc.write_archives(_table(spark, root, "pages"), folder)
+    captures = warc.assemble_captures(warc.read_records(spark, folder))
+    stored = cut_lineage(captures.select(
+        "record_id", F.col("metadata.page_id").alias("page_id"), F.col("response.type").alias("record_type"),
+        F.col("response.digest").alias("payload_digest"), F.col("response.refers_to").alias("original"),
+        F.length("response.payload").cast("long").alias("own_bytes")))
+    originals = stored.filter("record_type = 'response'").select(
+        F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("full_bytes"))
+    return stored.join(originals, "original", "left").select(
+        "page_id", F.coalesce("own_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type",
+        "refers_to")
+
+
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep by their URL: listed rules first, then rules mined from their decisions."""
+    return url_rules.judge_urls(_table(spark, root, "pages"), URL_RULES)

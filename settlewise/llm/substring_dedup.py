@@ -88,7 +88,7 @@ def _repeated(table: pa.Table) -> pa.Table:
 def _cut(window: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
                         ("removed", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                        ("kept_text", pa.string())])
+                        ("text", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
@@ -99,8 +99,7 @@ def _cut(window: int):
             n_words, rows = np.diff(texts.first), []
             raw, offsets = texts.data.tobytes(), texts.offsets
             for i, found in enumerate(repeated.to_pylist()):
-                spans = []
-                words = raw[offsets[i]:offsets[i + 1]].split()
+                spans, text, n_removed = [], raw[offsets[i]:offsets[i + 1]], 0
                 if found:
                     mine = low[before[i]:before[i + 1]]
                     hit = np.flatnonzero(np.isin(hashes.hashes(mine, mine + window),
@@ -108,10 +107,11 @@ def _cut(window: int):
                     breaks = np.flatnonzero(np.diff(hit) > window)
                     firsts, lasts = hit[np.append(0, breaks + 1)], hit[np.append(breaks, len(hit) - 1)] + window - 1
                     spans = list(zip(firsts.tolist(), lasts.tolist()))
-                    for first, last in reversed(spans):
-                        del words[first:last + 1]
-                rows.append((int(n_words[i]), int(n_words[i]) - len(words),
-                             [{"first": a, "last": b} for a, b in spans], b" ".join(words).decode()))
+                    starts = np.append(texts.starts[texts.first[i]:texts.first[i + 1]], offsets[i + 1]) - offsets[i]
+                    for first, last in reversed(spans):  # with the white space up to the next word
+                        text = text[:starts[first]] + text[starts[last + 1]:]
+                        n_removed += last + 1 - first
+                rows.append((int(n_words[i]), n_removed, [{"first": a, "last": b} for a, b in spans], text.decode()))
             columns = [batch.column("doc_id").cast(pa.int64()), *map(pa.array, zip(*rows))]
             yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, schema.types)], schema=schema)
 
@@ -125,8 +125,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, buckets: int | N
     separated by ASCII whitespace and compared byte for byte. Windows are
     judged on the texts as given, not on what is left of them. Returns one row
     per document: doc_id, n_words, n_removed, the removed word intervals
-    (``removed``: first and last, from 0) and ``kept_text``, the kept words
-    joined by single spaces.
+    (``removed``: first and last, from 0) and ``text`` without them, its other
+    white space as it was.
 
     A null text counts as empty. Of rows with one doc_id, none repeats
     another; a row without doc_id keeps all its words and repeats nothing.
@@ -142,4 +142,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, buckets: int | N
                 .groupBy("id").agg(F.collect_list("hashes").alias("repeated")))
     joined = source.join(repeated, F.col("doc_id") == F.col("id"), "left").drop("id")
     return joined.mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, "
-                             "removed array<struct<first: long, last: long>>, kept_text string")
+                             "removed array<struct<first: long, last: long>>, text string")

@@ -208,6 +208,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     return ToxicityModel(landmarks, whiten, fitted.coefficients.toArray(), float(fitted.intercept))
 
 
+def _scores(column: pa.Array, model: ToxicityModel) -> list[float]:
+    if not model.landmarks:
+        return [0.0] * len(column)
+    closest = _word_kernel(model.landmarks).closest(column)
+    margins = _described(closest, model.whiten) @ model.weights + model.intercept
+    return [1 / (1 + math.exp(-min(max(m, -500), 500))) for m in margins.tolist()]
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` (doc_id, text) with ``score`` from 0 to 1 and ``toxic``, true from 0.5 on.
 
@@ -215,16 +223,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     words and get the score of a text unlike any landmark. Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kernel = _word_kernel(model.landmarks) if model.landmarks else None
         for batch in chunks(batches, "text"):
-            if kernel:
-                closest = kernel.closest(batch.column("text"))
-                margins = _described(closest, model.whiten) @ model.weights + model.intercept
-                scores = [1 / (1 + math.exp(-min(max(m, -500), 500))) for m in margins.tolist()]
-            else:
-                scores = [0.0] * batch.num_rows
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
-                                             ["doc_id", "score"])
+            scores = pa.array(_scores(batch.column("text"), model), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, score double").withColumn("toxic", F.col("score") >= 0.5))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` with all their columns, but for those whose ``text`` is toxic."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text"):
+            yield batch.filter(pa.array([score < 0.5 for score in _scores(batch.column("text"), model)]))
+
+    return docs.mapInArrow(run, docs.schema)
