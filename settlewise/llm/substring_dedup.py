@@ -2,8 +2,8 @@
 
 Every window of ``window`` consecutive words gets a Rabin-Karp hash. The
 hashes are counted across all documents: tasks send them in packed arrays, one
-per hash bucket, and each bucket finds the smallest document of every hash. A
-window that a smaller document also holds is repeated; overlapping repeated
+per hash bucket, and each bucket finds the smallest document of every hash. Neighbouring
+windows mostly share a bucket, so a passage comes back in few pieces. A window that a smaller document also holds is repeated; overlapping repeated
 windows merge into maximal removal intervals.
 
 A passage shared by very many documents does not gather in one bucket: a task
@@ -22,9 +22,21 @@ from pyspark.sql import functions as F
 
 from settlewise.llm.hashing import Runs, Texts, chunks, windows
 
+BUCKET_SPREAD = 0xFF51AFD7ED558CCD  # so that small hashes fill all buckets
 SPREAD = 64  # keys over which windows already known to be repeated are dealt out
 
 
+def _anchors(runs: Runs, low: np.ndarray, window: int) -> np.ndarray:
+    """The smallest hash of a five-word run in each window: equal for equal windows and mostly for neighbours."""
+    size = min(5, window)
+    width = window - size + 1
+    at = np.arange(len(runs.sums) - size)
+    least, span = runs.hashes(at, at + size), 1
+    while 2 * span <= width:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    return np.minimum(least[low], least[low + width - span])
+
+
 def _row(key: int, ids: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> tuple:
     return key, ids.tobytes(), counts.astype("<u4").tobytes(), hashes.tobytes()
 
@@ -40,7 +52,8 @@ def _window_hashes(window: int, buckets: int):
             low, before = windows(texts, window)
             if not len(low):
                 continue
-            hashes = Runs(texts.word_hashes()).hashes(low, low + window)
+            runs = Runs(texts.word_hashes())
+            hashes = runs.hashes(low, low + window)
             owner = np.repeat(np.arange(len(ids), dtype=np.int64), np.diff(before))
             # Stable, so the first of equal hashes belongs to the smallest document.
             by_hash = np.argsort(hashes, kind="stable")
@@ -51,7 +64,7 @@ def _window_hashes(window: int, buckets: int):
             known[by_hash] = same & (ids[owner[by_hash]] > ids[owner[leader]])
             first = np.ones(len(hashes), bool)
             first[by_hash] = ~same
-            key = (hashes >> np.uint64(40)).astype(np.int64) % buckets
+            key = (_anchors(runs, low, window) * np.uint64(BUCKET_SPREAD) >> np.uint64(33)).astype(np.int64) % buckets
             key[known] = -1 - owner[known] % SPREAD
             send = np.flatnonzero(first | known)
             send = send[np.argsort(key[send], kind="stable")]
