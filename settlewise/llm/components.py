@@ -17,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds grow with the logarithm of the number of nodes. Links with a null
     end are ignored, and a link of a node with itself gives that node alone.
     """
+    links = cut_lineage(links.select("a", "b"))
     loops = links.filter("a = b").select(F.col("a").alias("id"))
     edges = cut_lineage(_pairs(links.filter("a <> b")))
     state = None
