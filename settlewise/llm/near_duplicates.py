@@ -44,35 +44,41 @@ def _shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
             for i in range(len(texts))]
 
 
-def _keys(sets: list[np.ndarray]) -> np.ndarray:
-    """The table keys of each (non-empty) set, one row a set."""
+def _values(sets: list[np.ndarray]) -> np.ndarray:
+    """Both collections' MinHash values of each (non-empty) set, one row a set."""
     sizes = np.array([len(s) for s in sets])
     flat, starts = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)[:-1]])
     least = np.stack([np.minimum.reduceat(flat * a, starts) for a in MULTIPLIERS], axis=1)
     values = np.zeros((len(sets), 2 * VALUES), np.uint64)
     for i in range(MINHASHES):
         values = mixed(values + least[:, i::MINHASHES] + np.uint64(i))
-    table = np.arange(VALUES * VALUES, dtype=np.uint64).reshape(VALUES, VALUES)
-    keys = mixed(values[:, :VALUES, None] * np.uint64(3) + values[:, None, VALUES:] + mixed(table))
-    return keys.reshape(len(sets), -1).view(np.int64)
+    return values.view(np.int64)
+
+
+def _table_keys(signed: DataFrame) -> DataFrame:
+    """(doc_id, key): a key for each pair of a value from the first and one from the second collection."""
+    first, second = (F.slice("values", 1 + at, VALUES).alias(name) for at, name in ((0, "first"), (VALUES, "second")))
+    return (signed.select("doc_id", first, second).select("doc_id", F.posexplode("first").alias("i", "u"), "second")
+            .select("doc_id", "i", "u", F.posexplode("second").alias("j", "v"))
+            .select("doc_id", F.xxhash64("i", "u", "j", "v").alias("key")))
 
 
 def _signatures(size: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class_key", pa.binary()),
-                        ("keys", pa.list_(pa.int64()))])
+                        ("values", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             sets = _shingle_sets(batch.column("text"), size)
             filled = np.flatnonzero([len(s) > 0 for s in sets])
-            keys = np.full(len(sets), None, object)
+            values = np.full(len(sets), None, object)
             if len(filled):
-                for i, k in zip(filled, _keys([sets[i] for i in filled])):
-                    keys[i] = k
+                for i, row in zip(filled, _values([sets[i] for i in filled])):
+                    values[i] = row
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))], schema=schema)
+                 pa.array(digests, pa.binary()), pa.array(list(values), pa.list_(pa.int64()))], schema=schema)
 
     return run
 
@@ -143,12 +149,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle: int = 5)
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = cut_lineage(source.mapInArrow(
-        _signatures(shingle), "doc_id long, n_shingles long, class_key binary, keys array<long>"))
+        _signatures(shingle), "doc_id long, n_shingles long, class_key binary, values array<long>"))
 
     known = signed.filter("class_key is not null and doc_id is not null")
     classes = cut_lineage(known.groupBy("class_key").agg(F.min("doc_id").alias("class_id")))
-    keys = (known.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", F.explode("keys").alias("key")))
+    keys = _table_keys(known.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
     shared = cut_lineage(keys.groupBy("key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n"))
                          .filter("n > 1").drop("n"))
     members = cut_lineage(keys.join(shared, "key").select("group_id", "doc_id").distinct())
@@ -169,5 +174,5 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle: int = 5)
     found = connected_components(links).select(F.col("id").alias("class_id"), "component")
     labels = cut_lineage(classes.join(found, "class_id", "left")
                          .select("class_key", F.coalesce("component", "class_id").alias("component")))
-    return (signed.drop("keys").join(labels, "class_key", "left")
+    return (signed.drop("values").join(labels, "class_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
