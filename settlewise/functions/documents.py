@@ -24,20 +24,25 @@ def is_blank(payload: Column) -> Column:
     return payload.rlike(r"^\s*$")
 
 
+def _marker(payload: Column) -> Column:
+    return F.hex(F.xxhash64(payload))
+
+
 def parse_document(payload: Column) -> Column:
-    """The line parsed inside a one-element JSON array, as a variant; NULL when not valid JSON.
+    """The line parsed as the first element of a JSON array, as a variant; NULL when not valid JSON.
 
-    Wrapping makes trailing text or a second value invalid or visible as a
-    second element, which a bare parse would silently ignore; objects with a
-    repeated key are invalid. Paths are then read below ``$[0]`` (see ``get``).
+    A bare parse would silently ignore text after the first value. Here a marker made
+    from the line follows it, so a line that closes the array or adds a
+    value puts something else in the marker's place. Objects with a repeated
+    key are invalid. Paths are then read below ``$[0]`` (see ``get``).
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), _marker(payload), F.lit('"]')))
 
 
 def is_single_value(payload: Column, document: Column) -> Column:
     """True when the wrapped parse holds exactly one JSON value taken from the whole line."""
-    return (document.isNotNull() & F.variant_get(document, "$[1]", "variant").isNull()
-            & ~payload.rlike(r"^\s*\]"))
+    marked = F.try_variant_get(document, "$[1]", "string") == _marker(payload)
+    return F.coalesce(marked & F.variant_get(document, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def root(document: Column) -> Column:
@@ -45,6 +50,11 @@ def root(document: Column) -> Column:
     return F.variant_get(document, "$[0]", "variant")
 
 
+def is_json_false(document: Column, path: str) -> Column:
+    """Whether the path holds JSON false itself, not a text or number that casts to it."""
+    return F.coalesce(F.to_json(F.try_variant_get(document, "$[0]" + path[1:], "variant")) == "false", F.lit(False))
+
+
 def get(document: Column, path: str, data_type: str) -> Column:
     """Read a ``$.``-path of the document as a type; absent paths, JSON null and
     uncastable values give NULL, as does any path of a document that is not an object."""

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shapes accepted by the loads.
-DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"       # dd/mm/yyyy
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"             # yyyy-mm-dd
-POUNDS = r"^-?[0-9]{1,10}(\.[0-9]{1,3})?$"             # major units, up to 3 decimals
-PENCE = r"^-?[0-9]{1,18}$"                             # integer minor units
+# Text shapes accepted by the loads. They end in \z, as $ would also match before a line end.
+DAY_FIRST_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"      # dd/mm/yyyy
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"            # yyyy-mm-dd
+POUNDS = r"^-?[0-9]{1,10}(\.[0-9]{1,3})?\z"            # major units, up to 3 decimals
+PENCE = r"^-?[0-9]{1,18}\z"                            # integer minor units
 
 
 def day_first_date(c: Column) -> Column:
@@ -34,13 +34,13 @@ def pounds_2dp(c: Column) -> Column:
     NULL when the text is not a decimal of up to 10 integer and 3 fractional
     digits, or when rounding carries it past decimal(12,2).
     """
-    exact = c.cast("decimal(13,3)")
+    exact = c.try_cast("decimal(13,3)")
     return F.when(c.rlike(POUNDS), F.round(exact, 2).try_cast("decimal(12,2)"))
 
 
 def pence(c: Column) -> Column:
     """Integer pence text as decimal(18,0); NULL unless 1 to 18 digits with an optional sign."""
-    return F.when(c.rlike(PENCE), c.cast("decimal(18,0)"))
+    return F.when(c.rlike(PENCE), c.try_cast("decimal(18,0)"))
 
 
 def pence_to_pounds(c: Column) -> Column:

@@ -12,6 +12,7 @@ from settlewise.functions.measures import count_where
 from settlewise.functions.text import differs_from_trim, differs_from_upper
 from settlewise.operators.marts import PERIOD_END
 from settlewise.operators.staging import bank_status, first_copy_per_txn
+from settlewise.session import cut_lineage
 from settlewise.sources import loaders
 
 
@@ -132,11 +133,12 @@ def settlement_arrival_lag(raw_settlements: DataFrame, landed_files: DataFrame)
             .orderBy("lag_days"))
 
 
-def settlement_doc_paths(raw_settlements: DataFrame, max_depth: int = 32) -> DataFrame:
+def settlement_doc_paths(raw_settlements: DataFrame) -> DataFrame:
     """Every object key path of the documents, with how many documents hold it and hold it as null.
 
     Objects are unnested one level at a time with ``variant_explode``; a level
-    is only expanded when the previous one still holds objects. Arrays are
+    is only expanded when the previous one still holds objects, and is saved first,
+    so none repeats the work of those above it. Arrays are
     not entered. Each level is a distributed lateral join, never a driver loop
     over documents.
     """
@@ -144,15 +146,13 @@ def settlement_doc_paths(raw_settlements: DataFrame, max_depth: int = 32) -> Dat
     doc = F.col("document") if "document" in raw_settlements.columns else documents.parse_document(F.col("payload"))
     frontier = raw_settlements.select(F.lit("").alias("prefix"), documents.root(doc).alias("node"))
     levels = []
-    for _ in range(max_depth):
-        kids = (frontier.lateralJoin(spark.tvf.variant_explode(F.col("node").outer()))
+    while not levels or not frontier.isEmpty():
+        kids = cut_lineage(frontier.lateralJoin(spark.tvf.variant_explode(F.col("node").outer()))
                 .filter(F.col("key").isNotNull())
                 .select(F.concat(F.col("prefix"), F.col("key")).alias("path"), F.col("value")))
         levels.append(kids.select("path", F.is_variant_null("value").alias("is_null")))
         nested = F.schema_of_variant("value").startswith("OBJECT")
         frontier = kids.filter(nested).select(F.concat("path", F.lit(".")).alias("prefix"), F.col("value").alias("node"))
-        if frontier.isEmpty():
-            break
     paths = levels[0]
     for level in levels[1:]:
         paths = paths.unionByName(level)

@@ -44,15 +44,13 @@ def calendar_columns(day) -> list:
     ]
 
 
-def dim_dates(payments: DataFrame, period_end: dt.date = PERIOD_END, max_days: int | None = None) -> DataFrame:
+def dim_dates(payments: DataFrame, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Every day from the first to the last posted_date, gaps filled; no rows without dates.
 
     Only the one-row min/max aggregate crosses the shuffle; the days are then
-    generated from it. ``max_days`` optionally caps the span.
+    generated from it.
     """
     bounds = payments.agg(F.min("posted_date").alias("lo"), F.max("posted_date").alias("hi"))
-    if max_days is not None:
-        bounds = bounds.withColumn("hi", F.least("hi", F.date_add("lo", max_days - 1)))
     days = bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi")).alias("date_day"))
     day = F.col("date_day")

@@ -106,31 +106,35 @@ def unknown_account_exposure(raw_card: DataFrame, raw_bank: DataFrame, stg_accou
 
 
 def payment_amount_anomalies(fct_payments: DataFrame, scale_factor: float = 50.0, min_history: int = 5) -> DataFrame:
-    """Payments whose amount is unusual for their account, with the reason.
-
-    Each account's typical size is the approximate median of its absolute
-    amounts (a mergeable quantile sketch, so a very busy account is summarised
-    per task before the shuffle). A payment at least ``scale_factor`` times
-    that median looks like pence sent as pounds; one at most 1/``scale_factor``
-    of it looks like pounds sent as pence; a negative amount that is not a
-    reversal is flagged whatever its size. Accounts with fewer than
-    ``min_history`` amounts get no size flags, and neither does the UNKNOWN
-    account, which pools unrelated payments.
+    """Payments whose amount is unusual for their account and currency, with the reason.
+
+    The usual size is the approximate median of absolute amounts (a mergeable
+    quantile sketch, so a very busy account is summarised per task before the
+    shuffle). An account with fewer than ``min_history`` amounts in a currency,
+    a missing one and the UNKNOWN account, which pools unrelated payments, are
+    measured by the median of all payments in that currency. A payment at least
+    ``scale_factor`` times the median looks like pence sent as pounds; one at most
+    1/``scale_factor`` of it looks like pounds sent as pence; a negative
+    amount that is not a reversal is flagged whatever its size.
     """
     pays = fct_payments.filter(F.col("amount_gbp").isNotNull())
-    typical = (pays.groupBy("account_id")
-               .agg(F.percentile_approx(F.abs(F.col("amount_gbp")).cast("double"), 0.5, 10_000).alias("account_median"),
-                    F.count(F.lit(1)).alias("account_payments")))
-    joined = pays.join(typical, "account_id")
     size = F.abs(F.col("amount_gbp")).cast("double")
-    enough = ((F.col("account_payments") >= min_history) & (F.col("account_median") > 0)
-              & (F.col("account_id") != F.lit(UNKNOWN_ACCOUNT)))
-    reason = (F.when(enough & (size >= F.col("account_median") * scale_factor), F.lit("far above account median"))
-              .when(enough & (size > 0) & (size * scale_factor <= F.col("account_median")),
+    median = F.percentile_approx(size, 0.5, 10_000)
+    own = pays.groupBy(F.col("account_id").alias("_account"), F.col("currency").alias("_currency")).agg(
+        median.alias("_own"), F.count(F.lit(1)).alias("_n"))
+    wide = pays.groupBy(F.col("currency").alias("_of")).agg(median.alias("_wide"))
+    known = (F.col("_n") >= min_history) & (F.col("_own") > 0) & (F.col("_account") != F.lit(UNKNOWN_ACCOUNT))
+    usual = own.join(wide, F.col("_currency").eqNullSafe(F.col("_of"))).select(
+        "_account", "_currency", F.when(known, F.col("_own")).otherwise(F.col("_wide")).alias("account_median"))
+    joined = pays.join(usual, F.col("account_id").eqNullSafe(F.col("_account"))
+                       & F.col("currency").eqNullSafe(F.col("_currency")))
+    measured = F.col("account_median") > 0
+    reason = (F.when(measured & (size >= F.col("account_median") * scale_factor), F.lit("far above account median"))
+              .when(measured & (size > 0) & (size * scale_factor <= F.col("account_median")),
                     F.lit("far below account median"))
               .when((F.col("amount_gbp") < 0) & (F.coalesce(F.col("status"), F.lit("")) != "reversed"),
                     F.lit("negative amount not marked reversed")))
     return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("source_system", "txn_id", "account_id", "posted_date", "amount_gbp", "currency", "status",
-                    "account_median", (size / F.col("account_median")).alias("ratio_to_median"), "reason")
+                    "account_median", F.try_divide(size, F.col("account_median")).alias("ratio_to_median"), "reason")
             .orderBy("reason", "source_system", "txn_id"))

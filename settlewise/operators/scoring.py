@@ -63,6 +63,8 @@ def settlement_failure_scores(current_settlements: DataFrame) -> DataFrame:
     labelled = features.filter(F.col("is_reconciled").isNotNull())
     train = (labelled.filter(~held_out(F.col("settlement_id")))
              .withColumn("label", (~F.col("is_reconciled")).cast("double")))
+    if train.isEmpty():  # nothing to learn from: each outcome is as likely
+        return features.select("settlement_id", F.lit(0.5).alias("p_fail"))
     model = failure_model(features).fit(train)
     scored = model.transform(features)
     return scored.select("settlement_id", vector_to_array("probability")[1].alias("p_fail"))

@@ -151,7 +151,7 @@ def reconciliation_overview(fct_settlements: DataFrame) -> DataFrame:
     return head.crossJoin(top_one).select(
         "as_at_date", "settlements", "unreconciled",
         pct_1dp(F.col("unreconciled"), F.col("settlements")).alias("unreconciled_pct"),
-        "unreconciled_gbp", F.col("accounts_with_stuck").cast("bigint").alias("accounts_with_stuck"),
+        "unreconciled_gbp", F.coalesce("accounts_with_stuck", F.lit(0)).cast("bigint").alias("accounts_with_stuck"),
         "top_account_share_pct", "contradictory", "contradictory_gbp")
 
 

@@ -13,8 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from settlewise.operators import marts, staging
+from settlewise.session import cut_lineage
 from settlewise.sources import loaders
-from settlewise.sources.landing import read_table, spread
+from settlewise.sources.landing import read_table
 from settlewise.sources.tables import write_new
 
 MART_NAMES = ("dim_accounts", "dim_dates", "fct_payments", "fct_settlements",
@@ -57,19 +58,19 @@ class Landing:
 
     @cached_property
     def card_lines(self) -> DataFrame:
-        return spread(self.table("card_feed"))
+        return self.table("card_feed")
 
     @cached_property
     def bank_lines(self) -> DataFrame:
-        return spread(self.table("bank_feed"))
+        return self.table("bank_feed")
 
     @cached_property
     def account_lines(self) -> DataFrame:
-        return spread(self.table("account_list"))
+        return self.table("account_list")
 
     @cached_property
     def settlement_lines(self) -> DataFrame:
-        return spread(self.table("settlement_docs"))
+        return self.table("settlement_docs")
 
     # Raw (typed) tables.
     @cached_property
@@ -131,7 +132,9 @@ class Landing:
 
     @cached_property
     def fct_settlements(self) -> DataFrame:
-        return self._staged(marts.fct_settlements(self.stg_settlements), "fct_settlements")
+        # The typed documents give the latest batch date, then the rows: parsed and saved once.
+        staged = self.stg_settlements if self.stage_dir else cut_lineage(self.stg_settlements)
+        return self._staged(marts.fct_settlements(staged), "fct_settlements")
 
     @cached_property
     def fct_settlement_reasons(self) -> DataFrame:

@@ -15,6 +15,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlewise.functions.documents import is_blank
 from settlewise.operators import staging
 from settlewise.sources import loaders
 from settlewise.sources.tables import new_name, publish, read_published, read_table, write_new
@@ -131,7 +132,9 @@ class ResumableLoad:
         """Per loaded file: lines, loaded, rejected and skipped, from what was written."""
         parts = []
         for feed in FEED_TABLES:
-            lines = self.feed_lines[feed].groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+            blank = is_blank(F.col("payload")) if feed == "settlements" else F.lit(False)
+            lines = self.feed_lines[feed].groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"),
+                                                                   F.count_if(blank).alias("skipped"))
             loaded = self.table("raw", feed).groupBy("file_path").agg(F.count(F.lit(1)).alias("loaded"))
             rejected = (self.table("rejects", feed).select("file_path", "line_no").distinct()
                         .groupBy("file_path").agg(F.count(F.lit(1)).alias("rejected")))
@@ -139,8 +142,8 @@ class ResumableLoad:
             part = (finished.join(lines, "file_path", "left").join(loaded, "file_path", "left")
                     .join(rejected, "file_path", "left")
                     .select("file_path", F.lit(feed).alias("feed"),
-                            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "loaded", "rejected")]))
-            parts.append(part.withColumn("skipped", F.col("lines") - F.col("loaded") - F.col("rejected")))
+                            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "loaded", "rejected", "skipped")]))
+            parts.append(part)
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)

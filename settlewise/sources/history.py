@@ -123,6 +123,8 @@ class VersionedTable:
         if ts is None:
             last = top["t"]
             ts = (last + dt.timedelta(seconds=1)) if last is not None else dt.datetime(1970, 1, 1)
+        elif self.log().filter(F.col("version_ts") >= F.lit(ts)).count():
+            raise ValueError(f"a new version must be later than all others; {ts} is not")
         return version_id, ts
 
     def commit(self, rows: DataFrame, operation: str, ts=None) -> tuple[int, dt.datetime]:

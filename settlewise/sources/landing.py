@@ -32,21 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
-
-    Per-line parsing is the costly part of a load. A feed landed as a few
-    large files (one row group each) would otherwise be parsed by a few
-    tasks while the other slots idle; a round-robin repartition of the raw
-    lines then pays for itself. A large landing area already yields many
-    partitions and is left untouched.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def route_feed(path: Column, routes=FEED_ROUTES) -> Column:
     """The first feed whose pattern matches the whole path, NULL when none does."""
     routed = F.lit(None).cast("string")

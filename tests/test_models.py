@@ -85,7 +85,6 @@ def test_dim_dates(spark):
     assert marts.dim_dates(empty).count() == 0
     span = spark.createDataFrame([(D(2020, 1, 1),), (D(2020, 1, 1) + dt.timedelta(days=1199),)], "posted_date date")
     assert marts.dim_dates(span).count() == 1200
-    assert marts.dim_dates(span, max_days=1000).count() == 1000
 
 
 SETTLEMENTS = "settlement_id string, batch_date date, processor string, account_id string, risk_band string, " \
