@@ -26,7 +26,6 @@ from settlewise.llm.hashing import chunks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # the Unicode property
 SEGMENT = 1 << 20      # characters split into pieces at once
-KEPT_PIECES = 500_000  # pieces in the younger half of a worker's store
 _CUT = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
 
 
@@ -45,6 +44,8 @@ def segments(text: str) -> Iterator[str]:
 class PieceEncoder:
     """Encodes texts through ``find_pieces`` and ``encode_new``, which subclasses set."""
 
+    kept = 500_000  # pieces in the younger half of a worker's store, about 200 bytes each
+
     def __init__(self):
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
@@ -60,7 +61,7 @@ class PieceEncoder:
         out = []
         for part in segments(text):
             pieces = self.find_pieces(part)
-            if len(self.young) > KEPT_PIECES:
+            if len(self.young) > self.kept:
                 self.young, self.old = {}, self.young
             young, old, new = self.young, self.old, []
             for piece in set(pieces).difference(young):
@@ -81,8 +82,18 @@ class RankQueue:
     summary and of its word names the next rank.
     """
 
-    def __init__(self):
+    def __init__(self, ranks: Iterable[int]):
+        """``ranks``: the rank at each position, -1 for none."""
         self.summary, self.words, self.buckets = 0, {}, {}
+        buckets, words = self.buckets, self.words
+        for position, rank in enumerate(ranks):
+            if rank in buckets:
+                buckets[rank].append(position)
+            elif rank >= 0:
+                buckets[rank] = [position]
+                words[rank >> 8] = words.get(rank >> 8, 0) | 1 << (rank & 255)
+        for word in words:
+            self.summary |= 1 << word
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
@@ -112,6 +123,8 @@ class RankQueue:
 class BytePairEncoder(PieceEncoder):
     """Byte-level BPE from a rank file (a base64 token and its rank on each line)."""
 
+    kept = 200_000  # encoding and decoding take a worker each, and either may have encoded before
+
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())
@@ -136,12 +149,8 @@ class BytePairEncoder(PieceEncoder):
         if piece in ranks:
             return [ranks[piece]]
         after, before = list(range(1, n + 2)), list(range(-1, n))
-        queue, waiting = RankQueue(), [-1] * n
-        for i in range(n - 1):
-            rank = ranks.get(piece[i:i + 2])
-            if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
+        waiting = [ranks.get(piece[i:i + 2], -1) for i in range(n - 1)] + [-1]
+        queue = RankQueue(waiting)
         while queue.summary:
             rank, i = queue.pop()
             if waiting[i] != rank:
@@ -155,9 +164,9 @@ class BytePairEncoder(PieceEncoder):
                 if at < 0:
                     continue
                 to = after[after[at]] if after[at] < n else n + 1
-                rank = ranks.get(piece[at:to]) if to <= n and to - at <= longest else None
-                waiting[at] = -1 if rank is None else rank
-                if rank is not None:
+                rank = ranks.get(piece[at:to], -1) if to <= n and to - at <= longest else -1
+                waiting[at] = rank
+                if rank >= 0:
                     queue.push(rank, at)
         out, i = [], 0
         while i < n:
