@@ -245,7 +245,9 @@ def decode_documents(tokens: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = byte_pair_encoder(vocabulary).decode
         for batch in batches:
-            decoded = [decode(ids or ()) for ids in batch.column("token_ids").to_pylist()]
+            lists = batch.column("token_ids")
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            decoded = [decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              [*batch.schema.names, "decoded"])
 
