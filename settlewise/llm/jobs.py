@@ -93,11 +93,13 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Write the pages as WARC archives and return each page's record as read back."""
     folder = run_dir(spark, "page_archive")
     warc.write_archives(_table(spark, root, "pages"), folder)
-    captures = warc.assemble_captures(warc.read_records(spark, folder))
+    # The result needs the payloads' sizes and digests only, so the payloads aren't shuffled.
+    records = warc.read_records(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
+    captures = warc.assemble_captures(records.drop("payload"))
     stored = cut_lineage(captures.select(
         "record_id", F.col("metadata.page_id").alias("page_id"), F.col("response.type").alias("record_type"),
         F.col("response.digest").alias("payload_digest"), F.col("response.refers_to").alias("original"),
-        F.length("response.payload").cast("long").alias("own_bytes")))
+        F.col("response.payload_bytes").alias("own_bytes")))
     originals = stored.filter("record_type = 'response'").select(
         F.col("record_id").alias("original"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("full_bytes"))
     return stored.join(originals, "original", "left").select(
