@@ -20,7 +20,7 @@ BLOCK, ALLOW = "block", "allow"
 LEAST_SUPPORT = 0.01      # of the labelled URLs that have the tokens and are blocked
 LEAST_CONFIDENCE = 0.9    # of the labelled URLs with the tokens that are blocked
 LEAST_LIFT = 1.3          # times the share of all labelled URLs that are blocked
-MOST_BROADCAST = 100_000  # index rows sent to every task; a larger index is joined by shuffle
+MOST_BROADCAST = 100_000  # rows of a join's smaller side sent to every task; a larger one is shuffled
 
 
 def host_of(url: Column) -> Column:
@@ -67,13 +67,17 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
             .select(F.array_sort("antecedent").alias("tokens")).withColumn("rule_id", F.xxhash64("tokens")))
 
 
-def matched_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct urls of ``urls`` (url, tokens) that have all tokens of a rule."""
+def _small_side(table: DataFrame) -> DataFrame:
+    """``table`` (already saved) for a join: sent to every task up to MOST_BROADCAST rows, else shuffled."""
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
+
+
+def matched_sets(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct token sets of ``sets`` (known) that hold all tokens of a rule."""
     index = cut_lineage(rules.select("rule_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
-    index = F.broadcast(index) if index.count() <= MOST_BROADCAST else index
-    return (urls.dropDuplicates(["url"]).select("url", F.explode("tokens").alias("token")).join(index, "token")
-            .groupBy("url", "rule_id").agg(F.count("*").alias("found"), F.first("n").alias("n"))
-            .filter("found = n").select("url").distinct())
+    return (sets.distinct().select("known", F.explode("known").alias("token")).join(_small_side(index), "token")
+            .groupBy("known", "rule_id").agg(F.count("*").alias("found"), F.first("n").alias("n"))
+            .filter("found = n").select("known").distinct())
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
@@ -88,8 +92,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
               .withColumn("path", path_of(F.col("url"))).withColumn("listed", listed_rule(rules)))
     parsed = parsed.withColumn("tokens", url_tokens())
     mined = cut_lineage(mine_rules(parsed.filter("listed is not null").select("tokens", "listed.verdict")))
-    blocked = matched_urls(parsed.filter("listed is null and url is not null").select("url", "tokens"), mined)
-    blocked = cut_lineage(blocked.withColumn("mined", F.lit(BLOCK)))
-    return parsed.join(blocked, "url", "left").select(
+    # Only tokens that rules name can decide. Their least support bounds their number, and the many
+    # URLs that share the same ones are matched once.
+    in_rules = mined.select(F.explode("tokens").alias("token")).agg(F.collect_set("token")).scalar()
+    parsed = parsed.withColumn("known", F.when(F.col("listed").isNull(),
+                                               F.sort_array(F.array_intersect("tokens", in_rules))))
+    blocked = cut_lineage(matched_sets(parsed.select("known"), mined).withColumn("mined", F.lit(BLOCK)))
+    return parsed.join(_small_side(blocked), "known", "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),
         F.coalesce("listed.verdict", "mined", F.lit(ALLOW)).alias("verdict"))
