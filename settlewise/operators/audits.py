@@ -39,16 +39,19 @@ def status_mapping_audit(raw_bank: DataFrame, status_map: dict[str, str] | None
 def duplicate_txn_report(raw_card: DataFrame) -> DataFrame:
     """Each re-sent card txn_id: copies, how they differ, and the copy staging keeps.
 
-    One grouped aggregate per txn_id; the kept copy is the same min-over-struct
-    staging uses, so the report and the cleaning cannot disagree.
+    Repeated ids are found first, so only their lines are compared. The kept
+    copy is the same min-over-struct staging uses, so the report and the
+    cleaning cannot disagree.
     """
     ids = raw_card.filter(F.col("txn_id").isNotNull())
+    repeated = ids.groupBy("txn_id").agg(F.count("*").alias("n")).filter("n > 1").select("txn_id")
+    ids = cut_lineage(ids.join(repeated, "txn_id", "left_semi"))
     stats = ids.groupBy("txn_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("posted_date").alias("distinct_dates"),
         F.count_distinct("gross_amount").alias("distinct_amounts"),
         F.count_distinct("file_path").alias("files"),
-        F.sum("gross_amount").alias("_total")).filter(F.col("copies") > 1)
+        F.sum("gross_amount").alias("_total"))
     kept = first_copy_per_txn(ids).select("txn_id", F.col("posted_date").alias("kept_posted_date"),
                                           F.col("gross_amount").alias("kept_amount"))
     return (stats.join(kept, "txn_id")
@@ -140,22 +143,32 @@ def settlement_doc_paths(raw_settlements: DataFrame) -> DataFrame:
     is only expanded when the previous one still holds objects, and is saved first,
     so none repeats the work of those above it. Arrays are
     not entered. Each level is a distributed lateral join, never a driver loop
-    over documents.
+    over documents. A document whose key ``a.b`` and nested ``a`` and ``b`` make one
+    path counts once for it, as null if either is.
     """
     spark = raw_settlements.sparkSession
     doc = F.col("document") if "document" in raw_settlements.columns else documents.parse_document(F.col("payload"))
-    frontier = raw_settlements.select(F.lit("").alias("prefix"), documents.root(doc).alias("node"))
+    frontier = raw_settlements.select(F.monotonically_increasing_id().alias("doc_id"), F.lit("").alias("prefix"),
+                                      F.lit(False).alias("dotted"), documents.root(doc).alias("node"))
     levels = []
     while not levels or not frontier.isEmpty():
         kids = cut_lineage(frontier.lateralJoin(spark.tvf.variant_explode(F.col("node").outer()))
                 .filter(F.col("key").isNotNull())
-                .select(F.concat(F.col("prefix"), F.col("key")).alias("path"), F.col("value")))
-        levels.append(kids.select("path", F.is_variant_null("value").alias("is_null")))
+                .select("doc_id", F.concat(F.col("prefix"), F.col("key")).alias("path"),
+                        (F.col("dotted") | F.col("key").contains(".")).alias("dotted"), F.col("value")))
+        levels.append(kids.select("doc_id", "path", "dotted", F.is_variant_null("value").alias("is_null")))
         nested = F.schema_of_variant("value").startswith("OBJECT")
-        frontier = kids.filter(nested).select(F.concat("path", F.lit(".")).alias("prefix"), F.col("value").alias("node"))
+        frontier = kids.filter(nested).select("doc_id", F.concat("path", F.lit(".")).alias("prefix"), "dotted",
+                                              F.col("value").alias("node"))
     paths = levels[0]
     for level in levels[1:]:
         paths = paths.unionByName(level)
+    # One path can only arise twice in a document through a key that holds a dot.
+    place = ["doc_id", "path"]
+    dotted = paths.filter("dotted").select(*place).distinct()
+    if not dotted.isEmpty():
+        once = paths.join(dotted, place, "left_semi").groupBy(*place).agg(F.max("is_null").alias("is_null"))
+        paths = paths.join(dotted, place, "left_anti").select(*place, "is_null").unionByName(once)
     return (paths.groupBy("path").agg(F.count(F.lit(1)).alias("documents"),
                                       count_where(F.col("is_null")).alias("null_values"))
             .orderBy("path"))

@@ -28,14 +28,13 @@ def duplicate_payment_clusters(unioned: DataFrame, max_gap_days: int = 1) -> Dat
     calendar, not by how many payments share a key) replaces a graph search.
     """
     key = ["account_id", "amount_gbp"]
-    # One shuffle by (account, amount): every later step groups, joins or
-    # windows by a superset of that key, so the partitioning is reused.
-    # The node set feeds several branches below; checkpointing it to the
-    # shared checkpoint folder computes it once and keeps its partitioning.
+    # Copies go before anything is grouped by (account, amount), of which a
+    # busy account's usual prices are hot. The node set feeds several branches
+    # below, so it is computed once and saved.
     nodes = cut_lineage(unioned.select(*NODE_COLUMNS)
                         .filter(F.col("account_id") != F.lit(UNKNOWN_ACCOUNT))
                         .dropna(subset=NODE_COLUMNS)
-                        .repartition(*key).distinct())
+                        .distinct())
     days = nodes.select(*key, "posted_date").distinct()
     by_date = Window.partitionBy(*key).orderBy("posted_date")
     gap = F.datediff(F.col("posted_date"), F.lag("posted_date").over(by_date))
@@ -51,9 +50,9 @@ def duplicate_payment_clusters(unioned: DataFrame, max_gap_days: int = 1) -> Dat
             .select(*NODE_COLUMNS, "cluster_id", "cluster_size"))
 
 
-def _ranked(df: DataFrame, name: str, order: list[str]) -> DataFrame:
-    """Rows numbered within (account, amount, day), for rank-wise pairing."""
-    w = Window.partitionBy("account_id", "amount_gbp", "posted_date").orderBy(*order)
+def _ranked(df: DataFrame, key: list[str], name: str, order: list[str]) -> DataFrame:
+    """Rows numbered within (key, day), for rank-wise pairing."""
+    w = Window.partitionBy(*key, "posted_date").orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
 
 
@@ -90,34 +89,47 @@ def _daily_plan(bank_days: DataFrame, card_days: DataFrame, key: list[str]) -> D
 def cross_feed_payment_match(raw_card: DataFrame, raw_bank: DataFrame) -> DataFrame:
     """Pair bank payments with the card payments they report: one to one, as many pairs as possible.
 
-    Candidates share the space-trimmed account and the exact amount in
-    pounds, with the bank date equal to the card date or one day later. A
+    Candidates share the space-trimmed account, the currency (in any case; a
+    missing one equals only a missing one) and the exact amount, with the
+    bank date equal to the card date or one day later. A
     per-key daily plan (see ``_daily_plan``) says how many bank lines of each
     day take previous-day and same-day cards; the lines and cards are then
     paired by their rank within (key, day). Every loaded bank line appears
-    once, with NULL card columns when nothing matched. All steps are
-    equi-joins on (account, amount, day) and windows within one such key.
+    once, with NULL card columns when nothing matched. A bank reference takes
+    one card payment however often it is sent: its first usable line stands for
+    it, and the others are marked ``resent``. All steps are equi-joins on
+    (account, amount, currency, day) and windows within one such key.
     """
-    key = ["account_id", "amount_gbp"]
+    key = ["account_id", "amount_gbp", "currency"]
+
+    def currency(name: str):
+        return F.coalesce(F.upper(trim_spaces(F.col(name))), F.lit("")).alias("currency")
+
     card = (first_copy_per_txn(raw_card)
             .select(F.col("txn_id").alias("card_txn_id"), trim_spaces(F.col("account_id")).alias("account_id"),
-                    F.col("gross_amount").cast("decimal(18,2)").alias("amount_gbp"), "posted_date")
+                    F.col("gross_amount").cast("decimal(18,2)").alias("amount_gbp"), currency("currency"),
+                    "posted_date")
             .dropna(subset=["card_txn_id", *key, "posted_date"]))
     bank = raw_bank.select(
         F.col("transaction_reference").alias("bank_txn_id"),
         trim_spaces(F.col("customer_account")).alias("account_id"),
-        pence_to_pounds(F.col("amount_minor_units")).alias("amount_gbp"),
+        pence_to_pounds(F.col("amount_minor_units")).alias("amount_gbp"), currency("currency_code"),
         F.col("value_date").alias("posted_date"), "file_path", "line_no")
-    # Both sides are hash-partitioned once by (account, amount) and saved to
-    # the checkpoint folder; every later join, window and aggregate keys on a
-    # superset of that key and reuses the partitioning.
-    card = cut_lineage(card.repartition(*key))
-    bank = cut_lineage(bank)
-    candidates = bank.dropna(subset=[*key, "posted_date"]).repartition(*key)
+    incomplete = F.col("account_id").isNull() | F.col("amount_gbp").isNull() | F.col("posted_date").isNull()
+    first = (bank.dropna(subset=["bank_txn_id"]).groupBy("bank_txn_id")
+             .agg(F.min(F.struct(incomplete.alias("incomplete"), "posted_date", "file_path", "line_no")).alias("k"))
+             .select("bank_txn_id", "k.file_path", "k.line_no", F.lit(False).alias("resent")))
+    # Both sides are saved, hash-partitioned by (key, day), so that a busy
+    # account's usual price is spread over its days; the joins and windows on
+    # payments reuse that partitioning. Only daily counts are grouped by key alone.
+    card = cut_lineage(card.repartition(*key, "posted_date"))
+    bank = cut_lineage(bank.join(first, ["bank_txn_id", "file_path", "line_no"], "left")
+                       .withColumn("resent", F.coalesce("resent", F.col("bank_txn_id").isNotNull())))
+    candidates = bank.filter(~incomplete & ~F.col("resent")).repartition(*key, "posted_date")
 
     plan = _daily_plan(candidates.groupBy(*key, "posted_date").agg(F.count(F.lit(1)).alias("b")),
                        card.groupBy(*key, "posted_date").agg(F.count(F.lit(1)).alias("c")), key)
-    banks = _ranked(candidates, "_r", ["bank_txn_id", "file_path", "line_no"]).join(plan, [*key, "posted_date"])
+    banks = _ranked(candidates, key, "_r", ["bank_txn_id", "file_path", "line_no"]).join(plan, [*key, "posted_date"])
     old = F.col("_r") <= F.col("m_old")
     same = (~old) & (F.col("_r") <= F.col("m_old") + F.col("m_same"))
     wanted = (banks.filter(old | same)
@@ -125,15 +137,15 @@ def cross_feed_payment_match(raw_card: DataFrame, raw_bank: DataFrame) -> DataFr
                       F.when(old, F.date_sub("posted_date", 1)).otherwise(F.col("posted_date")).alias("card_date"),
                       F.when(old, F.col("prev_same") + F.col("_r")).otherwise(F.col("_r") - F.col("m_old"))
                       .alias("card_rank")))
-    cards = _ranked(card, "card_rank", ["card_txn_id"]).select(
+    cards = _ranked(card, key, "card_rank", ["card_txn_id"]).select(
         *key, F.col("posted_date").alias("card_date"), "card_rank", "card_txn_id")
     pairs = wanted.join(cards, [*key, "card_date", "card_rank"]).select(
         *key, "file_path", "line_no", "card_txn_id", "card_date")
     paired = candidates.join(pairs, [*key, "file_path", "line_no"], "left")
-    no_key = bank.filter(F.col("account_id").isNull() | F.col("amount_gbp").isNull() | F.col("posted_date").isNull()) \
+    others = bank.filter(incomplete | F.col("resent")) \
         .select(*bank.columns, F.lit(None).cast("string").alias("card_txn_id"), F.lit(None).cast("date").alias("card_date"))
-    out = paired.select(*bank.columns, "card_txn_id", "card_date").unionByName(no_key)
+    out = paired.select(*bank.columns, "card_txn_id", "card_date").unionByName(others)
     return out.select(
         "bank_txn_id", "account_id", "amount_gbp", F.col("posted_date").alias("bank_date"),
         "card_txn_id", "card_date", F.datediff(F.col("posted_date"), F.col("card_date")).alias("lag_days"),
-        F.col("card_txn_id").isNotNull().alias("matched"), "file_path", "line_no")
+        F.col("card_txn_id").isNotNull().alias("matched"), "file_path", "line_no", "currency", "resent")

@@ -4,6 +4,7 @@ from collections import Counter
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from settlewise.operators import audits, matching
 from settlewise.plans import incremental, jobs
 from settlewise.plans.graph import Landing
 
@@ -117,6 +118,34 @@ def test_cross_feed_match_is_maximum(spark):
     assert len(set(matched.values())) == len(matched)
 
 
+def test_cross_feed_match_keeps_currencies_apart_and_pairs_a_reference_once(spark):
+    # Made-up payments of one account and amount on one day.
+    card = spark.sql("""
+        select id as txn_id, date'2026-01-05' as posted_date, 'A' as account_id, '' as merchant_name,
+               5.00bd as gross_amount, currency, '' as channel, '' as status, 'c' as file_path, 1 as line_no
+        from values ('C1', 'USD'), ('C2', 'gbp'), ('C3', 'GBP'), ('C4', null) as t(id, currency)""")
+    bank = spark.sql("""
+        select id as transaction_reference, day as value_date, 'A' as customer_account, '' as counterparty,
+               500bd as amount_minor_units, currency as currency_code, '' as transaction_type,
+               '' as settlement_status, 'b' as file_path, line as line_no
+        from values ('B1', 'GBP', null, 1), ('B1', 'GBP', date'2026-01-05', 2), ('B1', 'GBP', date'2026-01-05', 3),
+                    ('B2', 'EUR', date'2026-01-05', 4), (null, 'GBP', date'2026-01-05', 5),
+                    (null, 'GBP', date'2026-01-05', 6), ('B3', null, date'2026-01-05', 7) as t(id, currency, day, line)""")
+    rows = {r.line_no: r for r in matching.cross_feed_payment_match(card, bank).collect()}
+    assert len(rows) == 7
+    assert {n for n, r in rows.items() if r.resent} == {1, 3}
+    paired = {n: r.card_txn_id for n, r in rows.items() if r.matched}
+    assert len(paired) == 3 and paired.pop(7) == "C4" and set(paired.values()) == {"C2", "C3"}
+    assert set(paired) <= {2, 5, 6}
+
+
+def test_a_document_counts_once_for_a_path(spark):
+    # Made-up documents: a key with a dot beside the nested keys of the same path.
+    docs = spark.createDataFrame([('{"a.b": 1, "a": {"b": null, "c": 1}}',), ('{"a": {"b": 2}}',)], "payload string")
+    got = {r.path: (r.documents, r.null_values) for r in audits.settlement_doc_paths(docs).collect()}
+    assert got == {"a": (2, 0), "a.b": (2, 1), "a.c": (1, 0)}
+
+
 def test_cross_feed_match_size_equals_brute_force(spark, small_root):
     src = Landing(spark, small_root)
     out = jobs.cross_feed_payment_match(spark, small_root)
@@ -125,18 +154,22 @@ def test_cross_feed_match_size_equals_brute_force(spark, small_root):
                 F.col("posted_date").isNull(), "posted_date", F.col("gross_amount").isNull(), "gross_amount",
                 F.col("account_id").isNull(), "account_id", "merchant_name", "currency", "channel", "status")).alias("k"))
             .select("txn_id", F.btrim("k.account_id", F.lit(" ")).alias("a"),
-                    F.col("k.gross_amount").cast("decimal(18,2)").alias("m"), F.col("k.posted_date").alias("d"))
+                    F.col("k.gross_amount").cast("decimal(18,2)").alias("m"), F.col("k.posted_date").alias("d"),
+                    F.upper(F.coalesce("k.currency", F.lit(""))).alias("cur"))
             .dropna().collect())
-    bank = (src.raw_bank.select("file_path", "line_no", F.btrim("customer_account", F.lit(" ")).alias("a"),
+    bank = (out.filter("not resent").select("file_path", "line_no")
+            .join(src.raw_bank, ["file_path", "line_no"])
+            .select("file_path", "line_no", F.btrim("customer_account", F.lit(" ")).alias("a"),
                                 (F.col("amount_minor_units") / 100).cast("decimal(18,2)").alias("m"),
-                                F.col("value_date").alias("d")).dropna().collect())
+                                F.col("value_date").alias("d"),
+                                F.upper(F.coalesce("currency_code", F.lit(""))).alias("cur")).dropna().collect())
     by_key = {}
     for c in card:
-        by_key.setdefault((c.a, c.m), []).append(c)
+        by_key.setdefault((c.a, c.m, c.cur), []).append(c)
     match = {}
 
     def augment(b, seen):
-        for c in by_key.get((b.a, b.m), []):
+        for c in by_key.get((b.a, b.m, b.cur), []):
             if 0 <= (b.d - c.d).days <= 1 and c.txn_id not in seen:
                 seen.add(c.txn_id)
                 if c.txn_id not in match or augment(match[c.txn_id], seen):
