@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +59,14 @@ def count_part_tokens(docs: DataFrame, rank_file: str, rule: str = "first") -> D
         encoder = byte_pair_encoder(vocabulary)
         lengths = np.array([len(token) for token in encoder.tokens])
         for batch in batches:
-            totals, counts = [], []
-            for i in range(batch.num_rows):
-                parts = [part or "" for part in batch.column("parts")[i].as_py() or ()]
-                ids = np.frombuffer(encoder.encode("".join(parts)), "<u4")
-                ends = np.cumsum([len(part.encode()) for part in parts], dtype=np.int64)
+            column, totals, counts = batch.column("parts"), [], []
+            sizes = pc.fill_null(pc.binary_length(column.flatten()), 0).to_numpy(zero_copy_only=False)
+            lasts = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
+            texts = ("".join(part or "" for part in parts.as_py() or ()) for parts in column)
+            for found, parts in zip(encoder.encode(texts), np.split(sizes, lasts[:-1])):
+                ids = np.frombuffer(found, "<u4")
                 totals.append(len(ids))
-                counts.append(attribute(np.cumsum(lengths[ids]), ends, rule))
+                counts.append(attribute(np.cumsum(lengths[ids]), np.cumsum(parts, dtype=np.int64), rule))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(totals, pa.int64()), pa.array(counts, pa.list_(pa.int64()))],
                 ["doc_id", "n_tokens", "part_tokens"])

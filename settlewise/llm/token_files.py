@@ -51,8 +51,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         with create(f"{folder}/{name}.ids") as ids_file, create(f"{folder}/{name}.offsets") as offsets_file:
             for batch in chunks(batches, "text"):
                 keys = batch.column("doc_id").fill_null(-1).to_pylist()
-                for doc_id, text in zip(keys, batch.column("text").to_pylist()):
-                    ids = np.frombuffer(encode(text or "") + end, "<u4")
+                texts = (text or "" for text in batch.column("text").to_pylist())
+                for doc_id, found in zip(keys, encode(texts)):
+                    ids = np.frombuffer(found + end, "<u4")
                     if id_bytes == 2 and ids.max() > 0xFFFF:
                         raise ValueError("ids of 2 bytes are too small for this vocabulary")
                     ids_file.write(ids.astype(dtype).tobytes())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import itertools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -56,23 +57,39 @@ class PieceEncoder:
     def encode_new(self, pieces: list[str]) -> Iterable[bytes]:
         raise NotImplementedError
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        out = []
-        for part in segments(text):
-            pieces = self.find_pieces(part)
-            if len(self.young) > self.kept:
-                self.young, self.old = {}, self.young
-            young, old, new = self.young, self.old, []
-            for piece in set(pieces).difference(young):
-                if piece in old:
-                    young[piece] = old[piece]
-                else:
-                    new.append(piece)
-            if new:
-                young.update(zip(new, self.encode_new(new)))
-            out += map(young.__getitem__, pieces)
-        return b"".join(out)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        New pieces are encoded together for about SEGMENT characters of texts.
+        """
+        group, size, ids = [], 0, []
+        for text in texts:
+            for part in segments(text):
+                group.append(self.find_pieces(part))
+                size += len(part)
+                if size >= SEGMENT:
+                    yield from self._join(group, ids)
+                    group, size = [], 0
+            group.append(None)
+        yield from self._join(group, ids)
+
+    def _join(self, group: list[list[str] | None], ids: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text that ends in ``group``, where None stands; ``ids`` holds the last text's so far."""
+        if len(self.young) > self.kept:
+            self.young, self.old = {}, self.young
+        young, old, new = self.young, self.old, []
+        for piece in set(itertools.chain.from_iterable(filter(None, group))).difference(young):
+            if piece in old:
+                young[piece] = old[piece]
+            else:
+                new.append(piece)
+        young.update(zip(new, self.encode_new(new)))
+        for pieces in group:
+            if pieces is None:
+                yield b"".join(ids)
+                ids.clear()
+            else:
+                ids.append(b"".join(map(young.__getitem__, pieces)))
 
 
 class RankQueue:
@@ -97,7 +114,7 @@ class RankQueue:
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
-        if bucket:
+        if bucket is not None:
             heapq.heappush(bucket, position)
             return
         self.buckets[rank] = [position]
@@ -105,19 +122,20 @@ class RankQueue:
         self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
         self.summary |= 1 << word
 
-    def pop(self) -> tuple[int, int]:
+    def first(self) -> tuple[int, list[int]]:
+        """The lowest rank in use and its positions, a heap."""
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
         rank = word << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bits &= bits - 1
-            self.words[word] = bits
-            if not bits:
-                self.summary &= self.summary - 1
-        return rank, position
+        return rank, self.buckets[rank]
+
+    def drop(self, rank: int) -> None:
+        """Take an emptied bucket out."""
+        del self.buckets[rank]
+        word = rank >> 8
+        self.words[word] ^= 1 << (rank & 255)
+        if not self.words[word]:
+            self.summary ^= 1 << word
 
 
 class BytePairEncoder(PieceEncoder):
@@ -133,46 +151,67 @@ class BytePairEncoder(PieceEncoder):
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.single = np.array([self.ranks[bytes([byte])] for byte in range(256)])
+        self.double = np.array([self.ranks.get(bytes(pair), -1) for pair in itertools.product(range(256), repeat=2)])
         self.find_pieces = regex.compile(pattern).findall
 
     def encode_new(self, pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            yield np.array(self.merge(piece.encode()), "<u4").tobytes()
+        encoded = [piece.encode() for piece in pieces]
+        merged = iter(self.merge([piece for piece in encoded if piece not in self.ranks]))
+        for piece in encoded:
+            yield self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge the pair of lowest rank, the leftmost of equals, until no pair is a token.
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge each piece's pair of lowest rank, the leftmost of equals, until no pair is a token.
 
+        The pieces share one queue: its order is also that within each of them.
         Symbols are a linked list by their first byte. A pair that has changed
-        since it was queued is stale and skipped.
+        since it was queued is stale and skipped. A gap of one byte follows each
+        piece and links so far ahead that no pair across it can be a token.
         """
-        ranks, longest, n = self.ranks, self.longest, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        after, before = list(range(1, n + 2)), list(range(-1, n))
-        waiting = [ranks.get(piece[i:i + 2], -1) for i in range(n - 1)] + [-1]
+        if not pieces:
+            return []
+        ranks, longest = self.ranks, self.longest
+        text = b"\0".join(pieces) + bytes(longest + 2)
+        gaps = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
+        values = np.frombuffer(text, np.uint8).astype(np.int64)
+        pairs = np.append(self.double[values[:-1] << 8 | values[1:]], -1)
+        pairs[gaps], pairs[gaps - 1], pairs[gaps[-1]:] = -1, -1, -1
+        ids = self.single[values]
+        ids[gaps], ids[gaps[-1]:] = -1, -1
+        after, before = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1)
+        after[gaps] += longest
+        before[0], before[gaps + 1] = -1, -1
+        waiting, symbols, after, before = pairs.tolist(), ids.tolist(), after.tolist(), before.tolist()
         queue = RankQueue(waiting)
+        push = queue.push
         while queue.summary:
-            rank, i = queue.pop()
-            if waiting[i] != rank:
-                continue
-            merged = after[i]
-            end = after[merged]
-            after[i], waiting[merged] = end, -1
-            if end < n:
-                before[end] = i
-            for at in (i, before[i]):
-                if at < 0:
+            rank, bucket = queue.first()
+            lower = False
+            while bucket and not lower:
+                i = heapq.heappop(bucket)
+                if waiting[i] != rank:
                     continue
-                to = after[after[at]] if after[at] < n else n + 1
-                rank = ranks.get(piece[at:to], -1) if to <= n and to - at <= longest else -1
-                waiting[at] = rank
-                if rank >= 0:
-                    queue.push(rank, at)
-        out, i = [], 0
-        while i < n:
-            out.append(ranks[piece[i:after[i]]])
-            i = after[i]
-        return out
+                merged = after[i]
+                end = after[i] = after[merged]
+                before[end], symbols[i] = i, rank
+                waiting[merged] = symbols[merged] = -1
+                waiting[i] = found = ranks.get(text[i:after[end]], -1)
+                if found >= 0:
+                    push(found, i)
+                    lower = found < rank
+                at = before[i]
+                if at >= 0:
+                    waiting[at] = found = ranks.get(text[at:end], -1)
+                    if found >= 0:
+                        push(found, at)
+                        lower = lower or found < rank
+            if not bucket:
+                queue.drop(rank)
+        ids = np.array(symbols)
+        ends = np.cumsum(ids >= 0)[gaps] * 4
+        joined = ids[ids >= 0].astype("<u4").tobytes()
+        return [joined[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist())]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -217,7 +256,7 @@ def _encode(vocabulary: bytes, encoder, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
         for batch in chunks(batches, column):
-            ids = [encode(text or "") for text in batch.column(column).to_pylist()]
+            ids = list(encode(text or "" for text in batch.column(column).to_pylist()))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)

@@ -139,10 +139,11 @@ def test_token_ids_equal_the_libraries(documents, tokenizers, scratch):
 
 def test_long_texts_are_cut_between_pieces(monkeypatch, tokenizers):
     encoder = tokenizing.BytePairEncoder(tokenizing.read_file(f"{tokenizers}/byte_bpe_50k.tiktoken"))
-    text = "".join(t or "" for _, t in odd_texts())
-    whole = encoder.encode(text)
+    texts = ["".join(t or "" for _, t in odd_texts()), "", *(t or "" for _, t in odd_texts())]
+    whole = list(encoder.encode(texts))
+    assert len(whole) == len(texts) and whole[1] == b""
     monkeypatch.setattr(tokenizing, "SEGMENT", 50)
-    assert encoder.encode(text) == whole
+    assert list(encoder.encode(texts)) == whole
 
 
 @pytest.mark.parametrize("rule,expected", [("first", [2, 1, 0]), ("last", [1, 1, 1]), ("most", [1, 2, 0])])
