@@ -26,7 +26,8 @@ from settlewise.llm.hashing import chunks
 # The split pattern published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # the Unicode property
-SEGMENT = 1 << 20      # characters split into pieces at once
+SEGMENT = 1 << 18      # characters split into pieces at once
+MERGED = 2_000         # new pieces merged at once
 _CUT = re.compile(f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
 
 
@@ -156,10 +157,11 @@ class BytePairEncoder(PieceEncoder):
         self.find_pieces = regex.compile(pattern).findall
 
     def encode_new(self, pieces: list[str]) -> Iterator[bytes]:
-        encoded = [piece.encode() for piece in pieces]
-        merged = iter(self.merge([piece for piece in encoded if piece not in self.ranks]))
-        for piece in encoded:
-            yield self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged)
+        for at in range(0, len(pieces), MERGED):
+            encoded = [piece.encode() for piece in pieces[at:at + MERGED]]
+            merged = iter(self.merge([piece for piece in encoded if piece not in self.ranks]))
+            for piece in encoded:
+                yield self.ranks[piece].to_bytes(4, "little") if piece in self.ranks else next(merged)
 
     def merge(self, pieces: list[bytes]) -> list[bytes]:
         """Merge each piece's pair of lowest rank, the leftmost of equals, until no pair is a token.
