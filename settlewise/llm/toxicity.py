@@ -24,16 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.llm.hashing import Texts, chunks
+from settlewise.llm.near_duplicates import near_duplicates
 from settlewise.session import cut_lineage
 
-LANDMARKS = 32         # at most
-LEAST_SHARE = 0.4      # of the best landmark's significance that the others need
+CHANCE = 1e-6          # bound on the probability that a stem no likelier in toxic texts has a landmark's counts
 POWER = 4              # of the scaled kernel, itself a kernel: words merely alike count for little
 MAX_LABELLED = 10_000  # labelled documents used to choose landmarks and fit
 MANY = 4               # words close to a landmark; more make no difference
 DECAY = np.float32(0.7)
 WIDTH = 24             # letters compared at once; longer words are covered by overlapping pieces
-KEPT_WORDS = 300_000   # words whose kernel values a worker keeps
+AT_ONCE = 1 << 17      # pairs of a word and a landmark compared at once
+KEPT_VALUES = 10_000_000  # kernel values a worker keeps, one for each word and landmark
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -49,8 +50,9 @@ def subsequence_kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray
     gap = np.subtract.outer(np.arange(longest), np.arange(longest)).T - 1
     later = np.where(gap >= 0, DECAY ** gap.clip(0), 0).astype(np.float32)
     out = np.empty((len(words), len(landmarks)), np.float32)
-    for at in range(0, len(words), 4096):
-        text = _matrix(words[at:at + 4096], max(map(len, words[at:at + 4096])) or 1)
+    step = max(1, AT_ONCE // len(landmarks))
+    for at in range(0, len(words), step):
+        text = _matrix(words[at:at + step], max(map(len, words[at:at + step])) or 1)
         one = np.zeros((len(text), *marks.shape), np.float32)
         two, total = np.zeros_like(one), np.zeros_like(one)
         for column in text.T:
@@ -58,7 +60,7 @@ def subsequence_kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray
             total += same * (two @ later)
             two = DECAY * two + same * (one @ later)
             one = DECAY * one + same
-        out[at:at + 4096] = total.sum(axis=2)
+        out[at:at + step] = total.sum(axis=2)
     return out
 
 
@@ -102,7 +104,7 @@ class WordKernel:
         raw = texts.data.tobytes()
         words = [raw[s:e].translate(LOWER, NOT_LETTERS)
                  for s, e in zip(texts.starts[example].tolist(), texts.ends[example].tolist())]
-        if len(self.rows) > KEPT_WORDS:
+        if len(self.rows) * len(self.landmarks) > KEPT_VALUES:
             self.clear()
         new = list(set(words).difference(self.rows))
         if new:
@@ -161,19 +163,36 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([counts[0][w] for w in stems], pa.int64())], ["stem", "toxic", "clean"])
 
 
-def _landmarks(known: DataFrame, n_toxic: int, n_clean: int) -> tuple[bytes, ...]:
-    """The most significant stems of toxic texts, none the beginning of another."""
-    share = (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
-    gain = (F.col("toxic") / n_toxic - F.col("clean") / n_clean) / F.sqrt(share * (1.000001 - share))
-    best = (known.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
+def _distinct_texts(known: DataFrame) -> DataFrame:
+    """``known`` (doc_id, text, label) with one text of each label from every group of near copies."""
+    groups = near_duplicates(known).select("doc_id", "component_id")
+    first = (known.select("doc_id", "label").join(groups, "doc_id")
+             .groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id")))
+    return cut_lineage(known.join(first.select("doc_id"), "doc_id", "left_semi"))
+
+
+def _landmarks(known: DataFrame) -> tuple[bytes, ...]:
+    """All stems that toxic texts hold more often than chance explains.
+
+    Of stems that begin one another, the one that most toxic texts hold stands for all.
+    Each stem is tested by its own counts alone (a likelihood ratio, which
+    bounds the binomial tail), so a small language's insults count beside a
+    large one's. Near copies count once, or any rare word they share would pass.
+    """
+    texts = _distinct_texts(known)
+    n = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
+    n_toxic, n_clean = n[1.0], n[0.0]
+    both = F.col("toxic") + F.col("clean")
+    surprise = sum(F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) * (n_toxic + n_clean) / (both * of)))
+                   .otherwise(0.0) for name, of in (("toxic", n_toxic), ("clean", n_clean)))
+    best = (texts.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .select("stem", gain.alias("gain")).orderBy(F.desc("gain"), F.desc(F.length("stem")), "stem")
-            .limit(40 * LANDMARKS).collect())
+            .filter((F.col("toxic") * n_clean > F.col("clean") * n_toxic) & (surprise >= -math.log(CHANCE)))
+            .orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").select("stem").collect())
     chosen: list[str] = []
-    for stem, value in best:
-        if value > max(0, LEAST_SHARE * best[0]["gain"]) and len(chosen) < LANDMARKS:
-            if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
-                chosen.append(stem)
+    for row in best:
+        if not any(row["stem"].startswith(c) or c.startswith(row["stem"]) for c in chosen):
+            chosen.append(row["stem"])
     return tuple(c.encode() for c in chosen)
 
 
@@ -189,11 +208,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # At most max_labelled rows of 16 bytes, so every task can hold them.
     known = cut_lineage(docs.filter("text is not null").select(F.col("doc_id").cast("long"), "text")
-                        .join(F.broadcast(chosen), "doc_id").select("text", "label"))
+                        .join(F.broadcast(chosen), "doc_id")
+                        .select(F.monotonically_increasing_id().alias("doc_id"), "text", "label"))
     n = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(n) < 2:
         return ToxicityModel()
-    landmarks = _landmarks(known, n[1.0], n[0.0])
+    landmarks = _landmarks(known)
     if not landmarks:
         return ToxicityModel()
     own = subsequence_kernel(list(landmarks), list(landmarks)).astype(float)

@@ -181,3 +181,16 @@ def test_toxicity_tolerates_inserted_characters(spark, documents):
     none = toxicity.fit_toxicity(documents(rows), labels.filter("toxic = 0"))
     assert toxicity.score_toxicity(documents(rows), none).filter("toxic").count() == 0
     assert toxicity.drop_toxic(documents(unseen), model).filter(F.col("doc_id") == 1).count() == 0
+
+
+def test_insults_of_a_small_language_count(spark, documents):
+    # Made-up insults in random texts: one in 88 texts, one in 12, and 20 copies of a text.
+    rnd = random.Random(4)
+    texts = [" ".join("".join(rnd.choices("abcdehilnorstu", k=rnd.randint(2, 8))) for _ in range(40)) for _ in range(400)]
+    texts = [f"{t} blorgface" if i < 88 else f"{t} zunkwit" if i < 100 else t for i, t in enumerate(texts)]
+    rows = [*enumerate(texts + texts[:1] * 20)]
+    labels = spark.createDataFrame([(i, int(i < 100 or i >= 400)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents(rows), labels)
+    assert set(model.landmarks) == {b"blorgface", b"zunkwit"}
+    unseen = documents([(1, "such a zunkwit"), (2, "a plain sentence")])
+    assert [r.doc_id for r in toxicity.score_toxicity(unseen, model).filter("toxic").collect()] == [1]
