@@ -2,13 +2,15 @@
 
 A listed rule names a host and the beginning of a path. URLs that it decides
 are labelled examples. FP-growth finds the combinations of URL tokens that
-almost always come with a block; pruned by support and confidence, they decide
-the remaining URLs. An inverted index from tokens to rules finds the rules
+almost always come with a block; pruned by support, confidence and their odds
+against the URLs without them, they decide the remaining URLs. An inverted index from tokens to rules finds the rules
 whose tokens a URL all has.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLOCK, ALLOW = "block", "allow"
 LEAST_SUPPORT = 0.01      # of the labelled URLs that have the tokens and are blocked
 LEAST_CONFIDENCE = 0.9    # of the labelled URLs with the tokens that are blocked
-LEAST_LIFT = 1.3          # times the share of all labelled URLs that are blocked
+LEAST_ODDS = 2.0          # times the odds of a block without the tokens, as the lower bound of the odds ratio
+DEVIATIONS = 1.64         # from the estimate down to that bound (95 %)
 MOST_BROADCAST = 100_000  # rows of a join's smaller side sent to every task; a larger one is shuffled
 
 
@@ -58,12 +61,25 @@ def url_tokens() -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """(rule_id, tokens): token sets that come with a block, from ``labelled`` (tokens, verdict)."""
+    """(rule_id, tokens): token sets that come with a block, from ``labelled`` (tokens, verdict).
+
+    The odds of a block with the tokens are compared with those without them,
+    which a rule can pass however many of all URLs are blocked.
+    """
     label = F.concat(F.lit("verdict:"), F.col("verdict"))
     baskets = labelled.select(F.array_append("tokens", label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    n = {row["verdict"]: row["count"] for row in labelled.groupBy("verdict").count().collect()}
+    n_blocked, n_allowed = n.get(BLOCK, 0), n.get(ALLOW, 0)
+    blocked = F.round(F.col("support") * (n_blocked + n_allowed))
+    allowed = F.round(blocked / F.col("confidence")) - blocked
+    # Half a URL is added to each count, so that none is zero.
+    with_block, with_allow, no_block, no_allow = (
+        x + 0.5 for x in (blocked, allowed, n_blocked - blocked, n_allowed - allowed))
+    ratio = F.log(with_block * no_allow / (with_allow * no_block))
+    error = F.sqrt(1 / with_block + 1 / with_allow + 1 / no_block + 1 / no_allow)
     return (model.associationRules
-            .filter((F.col("consequent")[0] == f"verdict:{BLOCK}") & (F.col("lift") >= LEAST_LIFT))
+            .filter((F.col("consequent")[0] == f"verdict:{BLOCK}") & (ratio - DEVIATIONS * error >= math.log(LEAST_ODDS)))
             .select(F.array_sort("antecedent").alias("tokens")).withColumn("rule_id", F.xxhash64("tokens")))
 
 

@@ -66,6 +66,16 @@ def test_mined_rules_extend_the_list(spark):
     assert got == {60: "block", 61: "allow"}
 
 
+def test_rules_are_mined_where_most_urls_are_blocked(spark):
+    rules = [("com", "/", "allow"), ("net", "/", "block")]
+    urls = [f"http://news.x{i}.com/all/" if i % 10 == 0 else f"http://{'casino' if i % 2 else 'news'}.x{i}.net/all/"
+            for i in range(400)]
+    pages = spark.createDataFrame([*enumerate([*urls, "http://casino.y.org/all/", "http://news.y.org/all/"])],
+                                  "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules).filter("rule is null").collect()}
+    assert got == {400: "block", 401: "allow"}
+
+
 def test_jobs_keep_every_row(spark, small_root):
     documents = spark.read.parquet(f"{small_root}/documents.parquet").count()
     for job in (jobs.benchmark_contamination, jobs.token_round_trip, jobs.line_token_counts, jobs.repeated_passages,
