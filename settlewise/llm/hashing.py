@@ -1,9 +1,11 @@
 """Word and word-window hashes of many texts at once, as NumPy arrays.
 
 A batch of texts is one byte buffer plus offsets (Arrow's own layout). Words
-are found by a table of separator bytes; words and runs of words get 64-bit
-polynomial (Rabin-Karp) hashes from prefix sums, so every window of a text
-costs a few array operations whatever its length.
+are found by a table of separator bytes. A word's hash is the sum of its bytes,
+each times a random number for its place in the word. Runs of words get 64-bit
+polynomial (Rabin-Karp) hashes from prefix sums of these, so every window of a
+text costs a few array operations whatever its length. Bytes themselves get no
+polynomial hash: modulo 2 ** 64 it is the same for some long words of two letters.
 """
 
 from __future__ import annotations
@@ -27,9 +29,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-BYTE_POWERS = powers(BYTE_BASE, BLOCK)
-BYTE_INVERSES = powers(pow(BYTE_BASE, -1, 1 << 64), BLOCK)
+WORD_BASE = 0xD6E8FEB86659FD93
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -42,6 +42,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+PLACES = mixed(powers(0x9E3779B97F4A7C15, BLOCK + 1))  # a random number for each place in a word
+
+
 class Texts:
     """Texts of one chunk: ``data`` holds their bytes, text i is data[offsets[i]:offsets[i + 1]].
 
@@ -89,10 +92,12 @@ class Texts:
                 at += 1
                 continue
             part = self.data[low:self.ends[to - 1]]
-            sums = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum((part.astype(np.uint64) + np.uint64(1)) * BYTE_POWERS[:len(part)], out=sums[1:])
             s, e = self.starts[at:to] - low, self.ends[at:to] - low
-            out[at:to] = mixed((sums[e] - sums[s]) * BYTE_INVERSES[s] + (e - s).astype(np.uint64))
+            place = np.arange(len(part) + 1) - np.repeat(s, np.diff(s, append=len(part) + 1))
+            weighted = PLACES[place]
+            weighted[:-1] *= part.astype(np.uint64) + np.uint64(1)
+            sums = np.add.reduceat(weighted, np.stack([s, e], axis=1).ravel())[::2]  # without what separates words
+            out[at:to] = mixed(sums + (e - s).astype(np.uint64))
             at = to
         return out
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm import near_duplicates as near
-from settlewise.llm import contamination, substring_dedup, token_counts, token_files, tokenizing, toxicity, url_rules, vector_search, warc
+from settlewise.llm import clustering, contamination, fill_in_middle as fim, packing, substring_dedup, token_counts, token_files, tokenizing, toxicity, url_rules, vector_search, warc
 from settlewise.session import cut_lineage, run_dir
 
 END_OF_DOCUMENT = 2
+END_OF_PACKED_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -114,3 +115,30 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to keep by their URL: listed rules first, then rules mined from their decisions."""
     return url_rules.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Each document rearranged for fill-in-the-middle training, and the text restored from that, as digests."""
+    cut = fim.fill_in_middle(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fim.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents in training sequences of 2048 tokens: the place and checksum of each piece."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizers),
+                                    END_OF_PACKED_DOCUMENT)
+    return pieces.select("doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("length"),
+                         F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each vector among 40, with its distance, the clusters' inertia and the centroid's digest."""
+    assigned, centroids = clustering.cluster_vectors(_table(spark, root, "embeddings"))
+    inertia = {row.cluster: row.inertia
+               for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    described = spark.createDataFrame(
+        [(i, inertia.get(i, 0), sum(inertia.values()), ",".join(map(str, centroid))) for i, centroid in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid string")
+    return assigned.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))

@@ -3,7 +3,7 @@
 A corpus is a set of parts. A part has ``<name>.ids``, its token ids as
 little-endian unsigned integers of 2 or 4 bytes without any gaps, and
 ``<name>.offsets``, little-endian 64-bit integers: for each document its doc_id
-and the number of the part's ids before it. Parts follow each other in doc_id
+(the smallest 64-bit integer if it has none) and the number of the part's ids before it. Parts follow each other in doc_id
 order; the ``manifest`` table (Parquet) names the parts and holds the number of
 ids before each, the prefix sum of the parts' sizes. So the place of any document is its part's
 base plus its offset, and readers map only the pages they need.
@@ -27,6 +27,7 @@ from settlewise.llm.hashing import chunks
 from settlewise.llm.shared_files import create, open_file
 from settlewise.llm.tokenizing import library_encoder, read_file
 
+NO_ID = -2 ** 63  # stands for a missing doc_id
 PART = "part int, name string, n_docs long, n_ids long"
 
 
@@ -44,15 +45,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = library_encoder(vocabulary).encode
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         end = np.array([end_id], "<u4").tobytes()
         n_docs = n_ids = 0
-        with create(f"{folder}/{name}.ids") as ids_file, create(f"{folder}/{name}.offsets") as offsets_file:
+        with (create(f"{folder}/{name}.ids") as ids_file, create(f"{folder}/{name}.offsets") as offsets_file,
+              library_encoder(vocabulary) as encoder):
             for batch in chunks(batches, "text"):
-                keys = batch.column("doc_id").fill_null(-1).to_pylist()
+                keys = batch.column("doc_id").fill_null(NO_ID).to_pylist()
                 texts = (text or "" for text in batch.column("text").to_pylist())
-                for doc_id, found in zip(keys, encode(texts)):
+                for doc_id, found in zip(keys, encoder.encode(texts)):
                     ids = np.frombuffer(found + end, "<u4")
                     if id_bytes == 2 and ids.max() > 0xFFFF:
                         raise ValueError("ids of 2 bytes are too small for this vocabulary")
@@ -98,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     rows = slice(at, at + 1000)
                     ids = [np.frombuffer(file.read_at(int(e - s) * width, int(s) * width), f"<u{width}")
                            .astype("<u4").tobytes() for s, e in zip(index[rows, 1], ends[rows])]
-                    keys = pa.array(index[rows, 0], mask=index[rows, 0] < 0)
+                    keys = pa.array(index[rows, 0], mask=index[rows, 0] == NO_ID)
                     yield pa.RecordBatch.from_arrays(
                         [keys, pa.array(index[rows, 1] + part["base"]), pa.array(ids, pa.binary())], schema=schema)
 

@@ -13,6 +13,7 @@ import heapq
 import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,13 +45,29 @@ def segments(text: str) -> Iterator[str]:
 
 
 class PieceEncoder:
-    """Encodes texts through ``find_pieces`` and ``encode_new``, which subclasses set."""
+    """Encodes texts through ``find_pieces`` and ``encode_new``, which subclasses set.
 
-    kept = 500_000  # pieces in the younger half of a worker's store, about 200 bytes each
+    Known pieces are kept in two halves; when the younger is full it takes the
+    place of the older. Leaving the encoder as a context empties both, so a
+    worker that goes on to other tasks doesn't hold them.
+    """
+
+    kept = 80 << 20  # bytes in the younger half
+    EACH = 160       # bytes of a piece besides its characters
 
     def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
+        self.size = 0
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.forget()
 
     def find_pieces(self, text: str) -> list[str]:
         raise NotImplementedError
@@ -76,10 +93,11 @@ class PieceEncoder:
 
     def _join(self, group: list[list[str] | None], ids: list[bytes]) -> Iterator[bytes]:
         """The ids of each text that ends in ``group``, where None stands; ``ids`` holds the last text's so far."""
-        if len(self.young) > self.kept:
-            self.young, self.old = {}, self.young
+        if self.size > self.kept:
+            self.young, self.old, self.size = {}, self.young, 0
         young, old, new = self.young, self.old, []
         for piece in set(itertools.chain.from_iterable(filter(None, group))).difference(young):
+            self.size += len(piece) + self.EACH
             if piece in old:
                 young[piece] = old[piece]
             else:
@@ -142,7 +160,7 @@ class RankQueue:
 class BytePairEncoder(PieceEncoder):
     """Byte-level BPE from a rank file (a base64 token and its rank on each line)."""
 
-    kept = 200_000  # encoding and decoding take a worker each, and either may have encoded before
+    kept = 40 << 20
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         super().__init__()
@@ -232,8 +250,8 @@ class LibraryEncoder(PieceEncoder):
         self.find_pieces = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
 
     def encode_new(self, pieces: list[str]) -> Iterator[bytes]:
-        for found in self.library.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+        for piece in pieces:
+            yield array("I", self.library.encode(piece, add_special_tokens=False).ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -256,13 +274,13 @@ def read_file(path: str) -> bytes:
 
 def _encode(vocabulary: bytes, encoder, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
-        for batch in chunks(batches, column):
-            ids = list(encode(text or "" for text in batch.column(column).to_pylist()))
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "token_ids"])
+        with encoder(vocabulary) as known:
+            for batch in chunks(batches, column):
+                ids = list(known.encode(text or "" for text in batch.column(column).to_pylist()))
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "token_ids"])
 
     return run
 

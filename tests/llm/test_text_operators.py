@@ -68,6 +68,16 @@ def test_near_duplicates_match_brute_force(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_long_words_of_two_letters_stay_apart(documents):
+    # The Thue-Morse order of two letters and its complement, which polynomial hashes modulo 2 ** 64 confuse.
+    order = "".join("ab"[bin(i).count("1") % 2] for i in range(4096))
+    words = [order[:length] for length in range(1024, 4096, 512)]
+    other = [word.translate(str.maketrans("ab", "ba")) for word in words]
+    rows = documents([(1, " ".join(words)), (2, " ".join(other)), (3, " ".join(words))])
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(rows).collect()} == {1: 1, 2: 2, 3: 1}
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_passages(rows, 5).collect()} == {1: 0, 2: 0, 3: 6}
+
+
 def test_large_groups_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     common = [f"w{i}" for i in range(60)]
@@ -129,10 +139,11 @@ def test_token_ids_equal_the_libraries(documents, tokenizers, scratch):
         assert row.token_ids == plain.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
 
-    token_files.write_token_files(documents(rows), scratch, library_file, end_id=2)
+    shifted = {i - 5: text for i, text in rows}  # some ids are negative
+    token_files.write_token_files(documents(shifted.items()), scratch, library_file, end_id=2)
     start = 0
     for row in sorted(token_files.read_token_files(documents(rows).sparkSession, scratch).collect()):
-        expected = [*library.encode(rows[row.doc_id][1] or "", add_special_tokens=False).ids, 2]
+        expected = [*library.encode(shifted[row.doc_id] or "", add_special_tokens=False).ids, 2]
         assert (row.start, np.frombuffer(row.token_ids, "<u4").tolist()) == (start, expected)
         start += len(expected)
 
