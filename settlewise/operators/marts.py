@@ -165,7 +165,11 @@ def fct_data_quality_log(raw_card: DataFrame, fct_payments_df: DataFrame,
     sett = fct_settlements_df.agg(
         count_where(F.col("is_contradictory")).alias("c6"),
         F.sum(F.when(F.col("is_contradictory"), F.col("gross_gbp"))).cast("decimal(22,2)").alias("g6"))
-    counts = card.crossJoin(pays).crossJoin(sett)
+    return register_rows(card.crossJoin(pays).crossJoin(sett))
+
+
+def register_rows(counts: DataFrame) -> DataFrame:
+    """The register from one row of counts: c1 to c7 for each defect, and g6, the money of the sixth."""
     rows = [F.struct(
         F.lit(n).cast("int").alias("sort_order"), F.lit(issue).alias("issue"),
         F.lit(detail).alias("detail"), F.col(f"c{n}").cast("bigint").alias("row_count"),

@@ -36,6 +36,12 @@ def stg_accounts(raw_accounts: DataFrame) -> DataFrame:
                                "account_name", "region", "opened_date", "risk_band")
 
 
+def keep_order(extra: list[str]) -> Column:
+    """A struct whose minimum is the copy to keep, with the columns ``extra`` behind."""
+    return F.struct(*[s for c in CARD_KEEP_ORDER for s in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))],
+                    *[F.col(c) for c in extra])
+
+
 def first_copy_per_txn(raw_card: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One loaded card row per raw txn_id (all NULL ids are one id), by CARD_KEEP_ORDER.
 
@@ -44,10 +50,7 @@ def first_copy_per_txn(raw_card: DataFrame, extra: list[str] | None = None) -> D
     reduced in each task before the shuffle, never sorted in one task.
     """
     extra = extra or []
-    key = F.struct(*[s for c in CARD_KEEP_ORDER
-                     for s in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))],
-                   *[F.col(c) for c in extra])
-    return (raw_card.groupBy("txn_id").agg(F.min(key).alias("k"))
+    return (raw_card.groupBy("txn_id").agg(F.min(keep_order(extra)).alias("k"))
             .select("txn_id", *[F.col(f"k.{c}").alias(c) for c in CARD_KEEP_ORDER + extra]))
 
 
@@ -74,7 +77,11 @@ def stg_accounts_keys(accounts: DataFrame) -> DataFrame:
 
 def stg_card_payments(raw_card: DataFrame, accounts: DataFrame) -> DataFrame:
     """Card payments: first copy per txn_id, accounts trimmed and matched, currency upper-cased."""
-    kept = first_copy_per_txn(raw_card)
+    return stage_kept_copies(first_copy_per_txn(raw_card), accounts)
+
+
+def stage_kept_copies(kept: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Card payments from rows that already are one for each txn_id."""
     matched = match_accounts(kept, accounts)
     return matched.select(
         "txn_id", "posted_date", "account_id", "is_unknown_account", "merchant_name",

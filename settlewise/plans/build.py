@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Callable
+from typing import Callable, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from settlewise.plans.graph import Landing, MART_NAMES
 from settlewise.sources import loaders
 from settlewise.sources.tables import publish as publish_table
 
+Result = TypeVar("Result")
+
 
 @dataclass
 class BuildResult:
@@ -30,8 +32,8 @@ class BuildResult:
     report: DataFrame
 
 
-def _in_parallel(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-    """Run independent publishing jobs as concurrent Spark jobs from driver threads."""
+def in_parallel(jobs: dict[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run independent jobs as concurrent Spark jobs from driver threads."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
         futures = {name: pool.submit(job) for name, job in jobs.items()}
         return {name: future.result() for name, future in futures.items()}
@@ -49,7 +51,7 @@ def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
     def publish(df: DataFrame, name: str) -> Callable[[], DataFrame]:
         return lambda: publish_table(df, f"{target}/{name}")
 
-    raw = _in_parallel({
+    raw = in_parallel({
         "rejects": publish(src.rejects, "raw/rejects"),
         "card": publish(src.raw_card, "raw/card_payments"),
         "bank": publish(src.raw_bank, "raw/bank_payments"),
@@ -61,14 +63,14 @@ def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
     stg_bank = staging.stg_bank_payments(raw["bank"])
     stg_settlements = staging.stg_settlements(raw["settlements"])
 
-    built = _in_parallel({
+    built = in_parallel({
         "int_payments_unioned": publish(staging.int_payments_unioned(stg_card, stg_bank),
                                         "staging/int_payments_unioned"),
         "dim_accounts": publish(marts.dim_accounts(stg_accounts), "marts/dim_accounts"),
         "fct_settlements": publish(marts.fct_settlements(stg_settlements), "marts/fct_settlements"),
     })
     unioned = built.pop("int_payments_unioned")
-    built.update(_in_parallel({
+    built.update(in_parallel({
         "dim_dates": publish(marts.dim_dates(unioned, src.period_end), "marts/dim_dates"),
         "fct_payments": publish(marts.fct_payments(unioned, built["dim_accounts"]), "marts/fct_payments"),
         "fct_settlement_reasons": publish(marts.fct_settlement_reasons(built["fct_settlements"]),

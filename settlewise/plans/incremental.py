@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from settlewise.functions.documents import is_blank
 from settlewise.operators import staging
 from settlewise.sources import loaders
-from settlewise.sources.tables import new_name, publish, read_published, read_table, write_new
+from settlewise.sources.tables import exists, new_name, publish, read_published, read_table, write_new
 
 FEED_TABLES = {"card": "card_feed", "bank": "bank_feed", "accounts": "account_list",
                "settlements": "settlement_docs"}
@@ -36,12 +36,6 @@ def files_in_landing_order(landed_files: DataFrame, feed_lines: dict[str, DataFr
     return [(r["feed"], r["file_path"]) for r in ordered.select("feed", "file_path").collect()]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def _steps(items: list, size: int) -> list[list]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 
@@ -72,7 +66,7 @@ class ResumableLoad:
 
     def done(self) -> DataFrame:
         """Files recorded as loaded, with the attempt whose rows count."""
-        if not _exists(self.spark, self.done_path):
+        if not exists(self.spark, self.done_path):
             return self.spark.createDataFrame([], "feed string, file_path string, attempt string")
         return self.spark.read.parquet(self.done_path)
 
@@ -120,7 +114,7 @@ class ResumableLoad:
         raw, rejects = self._outputs(self.feed_lines[feed].limit(0), feed)
         template = raw if kind == "raw" else rejects
         path = f"{self.target}/{kind}/{feed}"
-        if not _exists(self.spark, path):
+        if not exists(self.spark, path):
             return template
         schema = template.withColumn("attempt", F.lit("")).withColumn("file_key", F.lit("")).schema
         df = self.spark.read.schema(schema).parquet(path)
@@ -177,7 +171,7 @@ class KeyedTable:
         self.key, self.order, self.keep_lowest = key, order, keep_lowest
 
     def current(self) -> DataFrame | None:
-        if not _exists(self.spark, f"{self.path}/_published"):
+        if not exists(self.spark, f"{self.path}/_published"):
             return None
         return read_published(self.spark, self.path)
 

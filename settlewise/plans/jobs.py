@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from settlewise.operators import (approximate, audits, checks, matching, payment_analysis, profiling, scoring,
                                   settlement_analysis, staging)
 from settlewise.operators.marts import fct_settlements as build_fct_settlements
-from settlewise.plans import incremental
+from settlewise.plans import incremental, refresh
 from settlewise.plans.build import build_marts as run_build
 from settlewise.plans.graph import Landing
 from settlewise.session import run_dir
@@ -359,6 +359,13 @@ def resume_feed_loading(spark: SparkSession, root: str) -> DataFrame:
     return load.summary().select("file_path", "feed", "lines", "loaded", "rejected", "skipped")
 
 
+def refresh_marts_incrementally(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and pounds of each mart after each month's newly landed files went in."""
+    src = Landing(spark, root)
+    feeds = {feed: src.table(table) for feed, table in incremental.FEED_TABLES.items()}
+    return refresh.refresh_marts(spark, run_dir(spark, "refresh_marts"), src.landed_files, feeds)
+
+
 def merge_card_payments(spark: SparkSession, root: str) -> DataFrame:
     src = Landing(spark, root)
     return incremental.merge_card_payments(spark, src.landed_files, src.card_lines, src.stg_accounts,

@@ -172,13 +172,17 @@ def load_settlement_docs(doc_lines: DataFrame, keep_document: bool = False) -> D
 
 
 def settlement_rejects(doc_lines: DataFrame) -> DataFrame:
-    typed = type_settlement_lines(doc_lines).filter(~F.col("_valid"))
+    return explain_settlement_rejects(type_settlement_lines(doc_lines).filter(~F.col("_valid")))
+
+
+def explain_settlement_rejects(bad_lines: DataFrame) -> DataFrame:
+    """One row with the reason for each line that isn't one valid JSON value."""
     reason = (F.when(F.try_parse_json(F.col("payload")).isNotNull(),
                      F.lit("payload holds text after its JSON value"))
               .otherwise(F.lit("payload is not valid JSON or repeats a key in an object")))
-    return typed.select(F.lit("settlements").alias("feed"), "file_path", "line_no",
-                        F.lit("payload").alias("column_name"), F.col("payload").alias("value"),
-                        reason.alias("reason"))
+    return bad_lines.select(F.lit("settlements").alias("feed"), "file_path", "line_no",
+                            F.lit("payload").alias("column_name"), F.col("payload").alias("value"),
+                            reason.alias("reason"))
 
 
 def load_rejects(card_lines: DataFrame | None = None, bank_lines: DataFrame | None = None,

@@ -61,3 +61,8 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
             raise ValueError("a table needs a path")
         return publish(df, path)
     raise ValueError(f"unknown kind {kind!r}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
