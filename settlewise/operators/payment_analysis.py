@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise.functions.measures import count_where
 from settlewise.functions.parse import pence_to_pounds
 from settlewise.functions.text import trim_spaces
 from settlewise.operators.marts import PERIOD_END
-from settlewise.operators.staging import UNKNOWN_ACCOUNT, first_copy_per_txn
+from settlewise.operators.staging import UNKNOWN_ACCOUNT, first_copy_per_txn, keep_order
 
 
 def _money(c="amount_gbp"):
@@ -138,3 +138,69 @@ def payment_amount_anomalies(fct_payments: DataFrame, scale_factor: float = 50.0
             .select("source_system", "txn_id", "account_id", "posted_date", "amount_gbp", "currency", "status",
                     "account_median", F.try_divide(size, F.col("account_median")).alias("ratio_to_median"), "reason")
             .orderBy("reason", "source_system", "txn_id"))
+
+
+def quarter_close_restatement(raw_card: DataFrame, raw_bank: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Payments of each calendar quarter as known at its end (closed) and as known now (final).
+
+    Which copy of a re-sent card payment counts depends on what had landed. The
+    best copy so far only changes in quarters in which one landed, so each
+    change is a row that holds from its quarter until the next change. It counts as closed
+    if the quarter it was posted in lies between them. So a late copy with an
+    earlier date takes a payment out of a closed quarter, and no line is
+    repeated for each quarter end. Lines of files that aren't listed landed last.
+    """
+    landed = landed_files.select("file_path", F.trunc(F.to_date("landed_ts"), "quarter").alias("landed"))
+    never = F.lit("9999-10-01").cast("date")
+
+    def with_landing(rows: DataFrame) -> DataFrame:
+        return rows.join(landed, "file_path", "left").withColumn("landed", F.coalesce("landed", never))
+
+    in_time = Window.partitionBy("txn_id").orderBy("landed")
+    copies = (with_landing(raw_card).groupBy("txn_id", "landed").agg(F.min(keep_order([])).alias("copy"))
+              .select("txn_id", "landed", F.min("copy").over(in_time).alias("copy"), F.lead("landed").over(in_time).alias("until")))
+    quarter = F.trunc("posted_date", "quarter")
+    card = copies.select("landed", "until", "copy.posted_date", F.col("copy.gross_amount").cast("decimal(18,2)").alias("gbp"),
+                         F.upper("copy.currency").alias("currency"), F.lit("card_acquirer").alias("source_system"))
+    bank = with_landing(raw_bank).select(
+        "landed", F.lit(None).cast("date").alias("until"), F.col("value_date").alias("posted_date"),
+        pence_to_pounds(F.col("amount_minor_units")).alias("gbp"), F.upper("currency_code").alias("currency"),
+        F.lit("bank_feed").alias("source_system"))
+    closed = (F.col("landed") <= quarter) & (F.col("until").isNull() | (quarter < F.col("until")))
+    final = F.col("until").isNull()
+    measured = card.unionByName(bank).filter("posted_date is not null").select(
+        quarter.alias("quarter_start"), "source_system", "currency", "gbp", closed.alias("closed"), final.alias("final")
+    ).filter("closed or final")
+
+    def gbp(which: str):
+        return F.sum(F.when(F.col(which), F.col("gbp"))).cast("decimal(28,2)").alias(f"{which}_gbp")
+
+    totals = measured.groupBy("quarter_start", "source_system", "currency").agg(
+        F.count_if("closed").alias("closed_payments"), gbp("closed"), F.count_if("final").alias("final_payments"), gbp("final"))
+    change = F.coalesce("final_gbp", F.lit(0)) - F.coalesce("closed_gbp", F.lit(0))
+    return totals.withColumn("change_gbp", change.cast("decimal(28,2)"))
+
+
+def takings_vs_settlements(kept_card: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Card takings against settled money for each account and month, with the gap so far.
+
+    ``kept_card`` holds one loaded row for each transaction id, ``settlements`` one
+    typed row for each settlement. Takings are pounds that were settled or
+    reversed. Accounts compare by their exact text without outer spaces, and rows
+    without one are one account.
+    """
+    nothing = F.lit(0).cast("decimal(12,2)")
+    takings = kept_card.filter((F.upper("currency") == "GBP") & F.col("status").isin("settled", "reversed")).select(
+        trim_spaces(F.col("account_id")).alias("account_id"), F.trunc("posted_date", "month").alias("month_start"),
+        F.col("gross_amount").alias("card"), nothing.alias("settled"), nothing.alias("unreconciled"))
+    settled = settlements.select(
+        trim_spaces(F.col("account_id")).alias("account_id"), F.trunc("batch_date", "month").alias("month_start"),
+        F.when(F.col("gross_gbp").isNotNull(), nothing).alias("card"), F.col("gross_gbp").alias("settled"),
+        F.when(~F.col("is_reconciled"), F.col("gross_gbp")).otherwise(nothing).alias("unreconciled"))
+    months = takings.unionByName(settled).filter("month_start is not null and card is not null").groupBy(
+        "account_id", "month_start").agg(*[F.sum(c).cast("decimal(28,2)").alias(f"{c}_gbp")
+                                           for c in ("card", "settled", "unreconciled")])
+    so_far = Window.partitionBy("account_id").orderBy("month_start")
+    gap = (F.col("card_gbp") - F.col("settled_gbp")).cast("decimal(28,2)")
+    return months.withColumn("gap_gbp", gap).withColumn(
+        "running_gap_gbp", F.sum("gap_gbp").over(so_far).cast("decimal(28,2)"))

@@ -194,3 +194,31 @@ def fee_rate_by_processor(stg_settlements: DataFrame) -> DataFrame:
     return (per.select("processor", "month_start", "settlements", "gross_gbp", "fees_gbp",
                        pct_1dp(F.col("fees_gbp"), F.col("gross_gbp")).alias("fee_pct"))
             .orderBy(F.col("processor").asc_nulls_last(), F.col("month_start").asc_nulls_last()))
+
+
+def settlement_resolution_times(arrived: DataFrame, order: list[str]) -> DataFrame:
+    """When each settlement was first reported as not reconciled, and when a later document settled it for good.
+
+    ``arrived`` holds all typed documents; ``order`` names the columns that give
+    their order of arrival, the landing time first. A settlement that fails
+    again is open until a success follows. ``days_stuck`` counts calendar days
+    (UTC), for open ones up to the latest arrival of any document.
+
+    The last failure and the successes after it are found by two aggregates and
+    a join, so the documents of a settlement never gather in one task.
+    """
+    def day(ts):
+        return F.floor(F.unix_seconds(ts) / 86400)
+
+    place = F.struct(*order)
+    known = arrived.filter(F.col("settlement_id").isNotNull())
+    failures = known.filter(~F.col("is_reconciled")).groupBy("settlement_id").agg(
+        F.min(F.struct(*order, "processor", "account_id", "gross_gbp")).alias("first"), F.max(place).alias("last"))
+    settled = (known.filter("is_reconciled").select("settlement_id", place.alias("place"))
+               .join(failures.select("settlement_id", "last"), "settlement_id").filter("place > last")
+               .groupBy("settlement_id").agg(F.min(f"place.{order[0]}").alias("resolved_ts")))
+    latest = arrived.agg(F.max(order[0]).alias("latest"))
+    failed_ts = F.col(f"first.{order[0]}")
+    return failures.join(settled, "settlement_id", "left").crossJoin(F.broadcast(latest)).select(
+        "settlement_id", "first.processor", "first.account_id", "first.gross_gbp", failed_ts.alias("failed_ts"), "resolved_ts",
+        (day(F.coalesce("resolved_ts", "latest")) - day(failed_ts)).cast("int").alias("days_stuck"))

@@ -1,40 +1,5 @@
 -- Accounts with stuck money and the top 1, 5 and 20 shares.
-WITH lines AS (
-  SELECT payload, file_path, line_no FROM settlement_docs WHERE NOT regexp_full_match(payload, '\s*')
-), docs AS (
-  SELECT * FROM lines
-  WHERE json_valid(payload)
-    AND (json_type(payload) <> 'OBJECT' OR (
-          len(json_keys(payload)) = len(list_distinct(json_keys(payload)))
-      AND coalesce(len(json_keys(payload, '$.batch')) = len(list_distinct(json_keys(payload, '$.batch'))), true)
-      AND coalesce(len(json_keys(payload, '$.account')) = len(list_distinct(json_keys(payload, '$.account'))), true)
-      AND coalesce(len(json_keys(payload, '$.amounts')) = len(list_distinct(json_keys(payload, '$.amounts'))), true)
-      AND coalesce(len(json_keys(payload, '$.meta')) = len(list_distinct(json_keys(payload, '$.meta'))), true)))
-), raw AS (
-  SELECT file_path, line_no,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN payload->>'$.settlement_id' END AS settlement_id,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN TRY_CAST(payload->>'$.batch.batch_date' AS DATE) END AS batch_date,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN payload->>'$.batch.processor' END AS processor,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN payload->>'$.account.id' END AS raw_account_id,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN payload->>'$.account.risk_band' END AS risk_band,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN TRY_CAST(payload->>'$.amounts.gross' AS DECIMAL(12,2)) END AS gross_gbp,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN TRY_CAST(payload->>'$.amounts.fees' AS DECIMAL(12,2)) END AS fees_gbp,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN TRY_CAST(payload->>'$.reconciled' AS BOOLEAN) END AS is_reconciled,
-    CASE WHEN json_type(payload) = 'OBJECT' THEN TRY_CAST(json_extract(payload, '$.reason_codes') AS VARCHAR[]) END AS reason_codes
-  FROM docs
-), stg AS (
-  SELECT settlement_id, batch_date, processor, trim(raw_account_id, ' ') AS account_id, risk_band, gross_gbp, fees_gbp,
-         is_reconciled, reason_codes
-  FROM raw
-), fct AS (
-  SELECT *, datediff('day', batch_date, (SELECT max(batch_date) FROM stg)) AS days_outstanding,
-    CASE WHEN is_reconciled THEN 'Reconciled'
-         WHEN datediff('day', batch_date, (SELECT max(batch_date) FROM stg)) <= 7 THEN '0-7 days'
-         WHEN datediff('day', batch_date, (SELECT max(batch_date) FROM stg)) <= 30 THEN '8-30 days'
-         ELSE '31+ days' END AS ageing_bucket,
-    (NOT is_reconciled) AND list_contains(list_filter(reason_codes, lambda x: x IS NOT NULL), 'OK') AS is_contradictory
-  FROM stg
-)
+{settlement_models}
 , per AS (SELECT account_id, sum(gross_gbp) AS gbp FROM fct WHERE is_reconciled = false AND gross_gbp IS NOT NULL
           GROUP BY account_id),
 ranked AS (SELECT gbp, row_number() OVER (ORDER BY gbp DESC) AS r FROM per),

@@ -1,88 +1,5 @@
 -- Per account, card and bank payments, value and date range.
-WITH card_t AS (
-  SELECT CASE WHEN txn_id IN ('', 'NULL', 'null') THEN NULL ELSE txn_id END AS txn_id, CASE WHEN posted_date IN ('', 'NULL', 'null') THEN NULL ELSE posted_date END AS pd, CASE WHEN account_id IN ('', 'NULL', 'null') THEN NULL ELSE account_id END AS account_id, CASE WHEN merchant_name IN ('', 'NULL', 'null') THEN NULL ELSE merchant_name END AS merchant_name,
-         CASE WHEN gross_amount IN ('', 'NULL', 'null') THEN NULL ELSE gross_amount END AS ga, CASE WHEN currency IN ('', 'NULL', 'null') THEN NULL ELSE currency END AS currency, CASE WHEN channel IN ('', 'NULL', 'null') THEN NULL ELSE channel END AS channel, CASE WHEN status IN ('', 'NULL', 'null') THEN NULL ELSE status END AS status, file_path, line_no
-  FROM card_feed
-), card_typed AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(pd, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND substr(pd, 7, 4) <> '0000'
-         THEN CAST(try_strptime(pd, '%d/%m/%Y') AS DATE) END AS posted_date,
-    CASE WHEN regexp_full_match(ga, '-?[0-9]{1,10}(\.[0-9]{1,3})?')
-         THEN TRY_CAST(round(CAST(ga AS DECIMAL(13,3)), 2) AS DECIMAL(12,2)) END AS gross_amount
-  FROM card_t
-), raw_card AS (
-  SELECT txn_id, posted_date, account_id, merchant_name, gross_amount, currency, channel, status, file_path, line_no
-  FROM card_typed WHERE (pd IS NULL OR posted_date IS NOT NULL) AND (ga IS NULL OR gross_amount IS NOT NULL)
-), bank_t AS (
-  SELECT CASE WHEN transaction_reference IN ('', 'NULL', 'null') THEN NULL ELSE transaction_reference END AS transaction_reference, CASE WHEN value_date IN ('', 'NULL', 'null') THEN NULL ELSE value_date END AS vd, CASE WHEN customer_account IN ('', 'NULL', 'null') THEN NULL ELSE customer_account END AS customer_account, CASE WHEN counterparty IN ('', 'NULL', 'null') THEN NULL ELSE counterparty END AS counterparty,
-         CASE WHEN amount_minor_units IN ('', 'NULL', 'null') THEN NULL ELSE amount_minor_units END AS amt, CASE WHEN currency_code IN ('', 'NULL', 'null') THEN NULL ELSE currency_code END AS currency_code, CASE WHEN transaction_type IN ('', 'NULL', 'null') THEN NULL ELSE transaction_type END AS transaction_type, CASE WHEN settlement_status IN ('', 'NULL', 'null') THEN NULL ELSE settlement_status END AS settlement_status,
-         file_path, line_no
-  FROM bank_feed
-), bank_typed AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(vd, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(vd, 1, 4) <> '0000'
-         THEN CAST(try_strptime(vd, '%Y-%m-%d') AS DATE) END AS value_date,
-    CASE WHEN regexp_full_match(amt, '-?[0-9]{1,18}') THEN CAST(amt AS DECIMAL(18,0)) END AS amount_minor_units
-  FROM bank_t
-), raw_bank AS (
-  SELECT transaction_reference, value_date, customer_account, counterparty, amount_minor_units, currency_code,
-         transaction_type, settlement_status, file_path, line_no
-  FROM bank_typed WHERE (vd IS NULL OR value_date IS NOT NULL) AND (amt IS NULL OR amount_minor_units IS NOT NULL)
-), acc_t AS (
-  SELECT CASE WHEN account_id IN ('', 'NULL', 'null') THEN NULL ELSE account_id END AS account_id, CASE WHEN account_name IN ('', 'NULL', 'null') THEN NULL ELSE account_name END AS account_name, CASE WHEN region IN ('', 'NULL', 'null') THEN NULL ELSE region END AS region, CASE WHEN opened_date IN ('', 'NULL', 'null') THEN NULL ELSE opened_date END AS od, CASE WHEN risk_band IN ('', 'NULL', 'null') THEN NULL ELSE risk_band END AS risk_band,
-         file_path, line_no
-  FROM account_list
-), acc_typed AS (
-  SELECT *,
-    CASE WHEN regexp_full_match(od, '[0-9]{2}/[0-9]{2}/[0-9]{4}') AND substr(od, 7, 4) <> '0000'
-         THEN CAST(try_strptime(od, '%d/%m/%Y') AS DATE) END AS opened_date
-  FROM acc_t
-), raw_accounts AS (
-  SELECT account_id, account_name, region, opened_date, risk_band, file_path, line_no
-  FROM acc_typed WHERE od IS NULL OR opened_date IS NOT NULL
-), stg_accounts AS (
-  SELECT trim(account_id, ' ') AS account_id, account_name, region, opened_date, risk_band FROM raw_accounts
-), kept AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY
-        posted_date ASC NULLS LAST, gross_amount ASC NULLS LAST, account_id ASC NULLS LAST,
-        merchant_name ASC NULLS LAST, currency ASC NULLS LAST, channel ASC NULLS LAST, status ASC NULLS LAST) AS rn
-    FROM raw_card) WHERE rn = 1
-), stg_card AS (
-  SELECT k.txn_id, k.posted_date, coalesce(a.account_id, 'UNKNOWN') AS account_id,
-         a.account_id IS NULL AS is_unknown_account, k.merchant_name,
-         CAST(k.gross_amount AS DECIMAL(18,2)) AS amount_gbp, upper(k.currency) AS currency, k.channel, k.status
-  FROM kept k LEFT JOIN (SELECT account_id FROM stg_accounts WHERE account_id IS NOT NULL) a
-    ON trim(k.account_id, ' ') = a.account_id
-), stg_bank AS (
-  SELECT transaction_reference AS txn_id, value_date AS posted_date, trim(customer_account, ' ') AS account_id,
-         counterparty AS merchant_name, CAST(amount_minor_units / 100 AS DECIMAL(18,2)) AS amount_gbp,
-         upper(currency_code) AS currency, lower(transaction_type) AS channel,
-         CASE settlement_status WHEN 'SETTLED' THEN 'settled' WHEN 'UNSETTLED' THEN 'pending'
-                                WHEN 'RETURNED' THEN 'failed' END AS status
-  FROM raw_bank
-), unioned AS (
-  SELECT *, 'card_acquirer' AS source_system FROM stg_card
-  UNION ALL
-  SELECT txn_id, posted_date, account_id, false, merchant_name, amount_gbp, currency, channel, status, 'bank_feed'
-  FROM stg_bank
-), dim_accounts AS (
-  SELECT account_id, account_name, region, risk_band, opened_date FROM stg_accounts
-  UNION ALL SELECT 'UNKNOWN', 'Unmatched account', 'Unknown', 'Unknown', NULL
-), docs AS (
-  SELECT file_path, line_no, payload FROM settlement_docs
-  WHERE NOT regexp_full_match(payload, '\s*') AND json_valid(payload)
-    AND (json_type(payload) <> 'OBJECT' OR (
-          len(json_keys(payload)) = len(list_distinct(json_keys(payload)))
-      AND coalesce(len(json_keys(payload, '$.batch')) = len(list_distinct(json_keys(payload, '$.batch'))), true)
-      AND coalesce(len(json_keys(payload, '$.account')) = len(list_distinct(json_keys(payload, '$.account'))), true)
-      AND coalesce(len(json_keys(payload, '$.amounts')) = len(list_distinct(json_keys(payload, '$.amounts'))), true)
-      AND coalesce(len(json_keys(payload, '$.meta')) = len(list_distinct(json_keys(payload, '$.meta'))), true)))
-), fct_payments AS (
-  SELECT u.txn_id, u.posted_date, u.account_id, u.is_unknown_account, u.merchant_name, u.amount_gbp,
-         u.amount_gbp IS NOT NULL AS has_amount, u.currency, u.channel, u.status, u.source_system, d.region, d.risk_band
-  FROM unioned u LEFT JOIN dim_accounts d ON u.account_id = d.account_id
-)
+{payment_models}
 , listed AS (SELECT account_id, min(account_name) AS account_name, min(region) AS region FROM dim_accounts GROUP BY account_id),
 pays AS (SELECT account_id, count(*) FILTER (WHERE source_system = 'card_acquirer') AS card_payments,
                 count(*) FILTER (WHERE source_system = 'bank_feed') AS bank_payments,

@@ -204,11 +204,15 @@ SETTLEMENT_ARRIVAL_ORDER = ["_landed_ts", "_file_path", "_line_no"]
 
 def settlements_with_arrival(doc_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Loaded settlement documents, read as staged, with their arrival order; NULL ids dropped."""
+    return arrived_settlements(doc_lines, landed_files).filter(F.col("settlement_id").isNotNull())
+
+
+def arrived_settlements(doc_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """All loaded settlement documents, read as staged, with their arrival order."""
     docs = loaders.load_settlement_docs(doc_lines, keep_document=True)
     docs = docs.join(landed_files.select("file_path", F.col("landed_ts").alias("_landed_ts")), "file_path", "left")
-    fields = staging.settlement_fields(docs, keep=[F.col("_landed_ts"), F.col("file_path").alias("_file_path"),
-                                                   F.col("line_no").alias("_line_no")])
-    return fields.filter(F.col("settlement_id").isNotNull())
+    return staging.settlement_fields(docs, keep=[F.col("_landed_ts"), F.col("file_path").alias("_file_path"),
+                                                 F.col("line_no").alias("_line_no")])
 
 
 def latest_settlements(doc_lines: DataFrame, landed_files: DataFrame) -> DataFrame:

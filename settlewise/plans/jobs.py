@@ -20,7 +20,7 @@ from settlewise.operators.marts import fct_settlements as build_fct_settlements
 from settlewise.plans import incremental, refresh
 from settlewise.plans.build import build_marts as run_build
 from settlewise.plans.graph import Landing
-from settlewise.session import run_dir
+from settlewise.session import cut_lineage, run_dir
 from settlewise.sources import history, landing, loaders, tables
 
 AS_OF_DEFAULT = dt.datetime(2026, 2, 10, 14, 5, 0, tzinfo=dt.timezone.utc)     # read_accounts_as_of default
@@ -342,6 +342,11 @@ def account_version_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.version_counts(src.table("account_versions"), src.table("version_log"))
 
 
+def dim_accounts_history(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return history.attribute_periods(src.table("account_versions"), src.table("version_log"))
+
+
 # The nightly build.
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +383,26 @@ def merge_settlement_updates(spark: SparkSession, root: str) -> DataFrame:
                                                 run_dir(spark, "merge_settlement_updates"))
 
 
+# Reports on what was known when.
+
+def settlement_resolution_times(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    arrived = incremental.arrived_settlements(src.settlement_lines, src.landed_files).select(
+        "settlement_id", "processor", "account_id", "gross_gbp", "is_reconciled", *incremental.SETTLEMENT_ARRIVAL_ORDER)
+    return settlement_analysis.settlement_resolution_times(cut_lineage(arrived), incremental.SETTLEMENT_ARRIVAL_ORDER)
+
+
+def quarter_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return payment_analysis.quarter_close_restatement(src.raw_card, src.raw_bank, src.landed_files)
+
+
+def takings_vs_settlements(spark: SparkSession, root: str) -> DataFrame:
+    src = Landing(spark, root)
+    return payment_analysis.takings_vs_settlements(
+        staging.first_copy_per_txn(src.raw_card), incremental.latest_settlements(src.settlement_lines, src.landed_files))
+
+
 # Matching, anomalies and scoring.
 
 def duplicate_payment_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlewise.sources.tables import write_new
@@ -66,6 +66,34 @@ def version_counts(versions: DataFrame, log: DataFrame) -> DataFrame:
             .orderBy("version_id"))
 
 
+def attribute_periods(versions: DataFrame, log: DataFrame, key: str = "account_id",
+                      attributes=("account_name", "region", "opened_date", "risk_band")) -> DataFrame:
+    """Each period in which a key's attributes stayed the same over committed versions.
+
+    Returns the key, first_version, the attributes, valid_from and valid_to (null
+    while the period lasts). A version without the key ends its period. Of
+    several rows for a key in one version the smallest counts, nulls last.
+    Rows without a key are left out.
+
+    Versions are numbered in time. Within a run of equal states, the number less
+    the state's own count so far stays the same, which groups the run without
+    comparing neighbours.
+    """
+    in_time = Window.orderBy("version_ts", "version_id")  # over the log: a row for each version
+    numbered = committed(log).select(
+        "version_id", F.col("version_ts").cast("timestamp").alias("from_ts"), F.row_number().over(in_time).alias("number"),
+        F.lead(F.col("version_ts").cast("timestamp")).over(in_time).alias("to_ts"))
+    smallest = F.min(F.struct(*[s for c in attributes for s in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]))
+    states = (versions.filter(F.col(key).isNotNull()).groupBy(key, "version_id").agg(smallest.alias("s"))
+              .join(numbered, "version_id")
+              .select(key, "version_id", "number", "from_ts", "to_ts", *[F.col(f"s.{c}").alias(c) for c in attributes]))
+    of_state = Window.partitionBy(key, *attributes).orderBy("number")
+    runs = states.withColumn("run", F.col("number") - F.row_number().over(of_state)).groupBy(key, *attributes, "run").agg(
+        F.min(F.struct("number", "version_id", "from_ts")).alias("first"), F.max(F.struct("number", "to_ts")).alias("last"))
+    return runs.select(key, F.col("first.version_id").cast("bigint").alias("first_version"), *attributes,
+                       F.col("first.from_ts").alias("valid_from"), F.col("last.to_ts").alias("valid_to"))
+
+
 class VersionedTable:
     """A versioned table stored under ``path``."""
 
