@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from settlewise.operators import checks, marts, staging
 from settlewise.plans.graph import Landing, MART_NAMES
 from settlewise.sources import loaders
+from settlewise.sources.folder import import_landing_folder
 from settlewise.sources.tables import publish as publish_table
 
 Result = TypeVar("Result")
@@ -39,6 +41,35 @@ def in_parallel(jobs: dict[str, Callable[[], Result]]) -> dict[str, Result]:
         return {name: future.result() for name, future in futures.items()}
 
 
+def load_landing_folder(spark: SparkSession, folder: str, target: str) -> dict[str, DataFrame]:
+    """Load a folder of real files into typed raw tables below ``target``; returns them by feed, and ``rejects``.
+
+    The landed lines stay in ``target/landed``, where every other job can read them.
+    """
+    landed = f"{target.rstrip('/')}/landed"
+    broken = import_landing_folder(spark, folder, landed)
+    src = Landing(spark, landed)
+
+    def publish(df: DataFrame, name: str) -> Callable[[], DataFrame]:
+        return lambda: publish_table(df, f"{target.rstrip('/')}/raw/{name}")
+
+    return in_parallel({
+        "card": publish(src.raw_card, "card_payments"), "bank": publish(src.raw_bank, "bank_payments"),
+        "accounts": publish(src.raw_accounts, "accounts"),
+        "settlements": publish(loaders.load_settlement_docs(src.settlement_lines), "settlements"),
+        "rejects": publish(src.rejects.unionByName(broken), "rejects")})
+
+
+def typed_records(tables: dict[str, DataFrame]) -> DataFrame:
+    """All records of loaded feeds in one table, to compare loads: feed, and the values as text in file order."""
+    parts = []
+    for feed in ("card", "bank", "accounts", "settlements"):
+        fields = loaders.CSV_FEEDS[feed].fields if feed in loaders.CSV_FEEDS else ("payload",)
+        parts.append(tables[feed].select(F.lit(feed).alias("feed"),
+                                         F.array(*[F.col(f).cast("string") for f in fields]).alias("fields")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
     """Rebuild everything from the landed tables under ``root`` into ``target``.
 
