@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from settlewise.llm.contamination import find_contamination, is_contaminated
 from settlewise.llm.near_duplicates import near_duplicates
 from settlewise.llm.substring_dedup import remove_repeated_passages
-from settlewise.llm.tokenizing import decode_documents, encode_documents
+from settlewise.llm.tokenizing import encode_and_decode
 from settlewise.llm.toxicity import drop_toxic, fit_toxicity
 from settlewise.session import run_dir
 
@@ -46,7 +46,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's byte-level BPE ids, and the text decoded from them."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode_documents(encode_documents(docs, ranks), ranks)
+    decoded = encode_and_decode(docs, ranks)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
                           F.col("decoded").cast("string").alias("text"))
 

@@ -32,8 +32,7 @@ def _vocabulary(name: str, tokenizers: str | None) -> str:
 def token_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's byte-level BPE ids and the text decoded from them, as digests."""
     ranks = _vocabulary("byte_bpe_50k.tiktoken", tokenizers)
-    tokens = tokenizing.encode_documents(_table(spark, root, "documents"), ranks)
-    decoded = tokenizing.decode_documents(tokens, ranks)
+    decoded = tokenizing.encode_and_decode(_table(spark, root, "documents"), ranks)
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

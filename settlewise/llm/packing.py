@@ -122,12 +122,11 @@ def _pack(vocabulary: bytes, end_id: int, capacity: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-        packer = HarmonicPacker(capacity)
-        with library_encoder(vocabulary) as encoder:
-            for batch in chunks(batches, "text"):
-                texts = (text or "" for text in batch.column("text").to_pylist())
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    yield from packer.add(Piece(doc_id, len(ids) // 4 + 1, 0, ids + end))
+        packer, encoder = HarmonicPacker(capacity), library_encoder(vocabulary)
+        for batch in chunks(batches, "text"):
+            texts = (text or "" for text in batch.column("text").to_pylist())
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+                yield from packer.add(Piece(doc_id, len(ids) // 4 + 1, 0, ids + end))
         yield from packer.finish()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

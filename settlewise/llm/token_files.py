@@ -45,11 +45,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
+        encoder = library_encoder(vocabulary)
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
         end = np.array([end_id], "<u4").tobytes()
         n_docs = n_ids = 0
-        with (create(f"{folder}/{name}.ids") as ids_file, create(f"{folder}/{name}.offsets") as offsets_file,
-              library_encoder(vocabulary) as encoder):
+        with create(f"{folder}/{name}.ids") as ids_file, create(f"{folder}/{name}.offsets") as offsets_file:
             for batch in chunks(batches, "text"):
                 keys = batch.column("doc_id").fill_null(NO_ID).to_pylist()
                 texts = (text or "" for text in batch.column("text").to_pylist())

@@ -48,17 +48,14 @@ class PieceEncoder:
     """Encodes texts through ``find_pieces`` and ``encode_new``, which subclasses set.
 
     Known pieces are kept in two halves; when the younger is full it takes the
-    place of the older. Leaving the encoder as a context empties both, so a
-    worker that goes on to other tasks doesn't hold them.
+    place of the older. Leaving the encoder as a context drops the older, so a
+    worker holds little between tasks and still starts with the frequent pieces.
     """
 
     kept = 80 << 20  # bytes in the younger half
     EACH = 160       # bytes of a piece besides its characters
 
     def __init__(self):
-        self.forget()
-
-    def forget(self) -> None:
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
         self.size = 0
@@ -67,7 +64,7 @@ class PieceEncoder:
         return self
 
     def __exit__(self, *_) -> None:
-        self.forget()
+        self.old = {}
 
     def find_pieces(self, text: str) -> list[str]:
         raise NotImplementedError
@@ -237,21 +234,44 @@ class BytePairEncoder(PieceEncoder):
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-class LibraryEncoder(PieceEncoder):
+class KnownPieces(dict):
+    """Ids by piece; a piece is encoded when it is first asked for."""
+
+    def __init__(self, encode, older: dict[str, bytes]):
+        super().__init__()
+        self.encode, self.older, self.size = encode, older, 0
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("I", self.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        self.size += len(piece) + PieceEncoder.EACH
+        return ids
+
+
+class LibraryEncoder:
     """A tokenizer file of the ``tokenizers`` library whose pieces never span a word's end before white space."""
 
+    kept = 80 << 20  # bytes in the younger half of the known pieces
+
     def __init__(self, tokenizer_file: bytes):
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
         self.library = Tokenizer.from_str(tokenizer_file.decode())
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
         self.find_pieces = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
+        self.known = KnownPieces(self.library.encode, {})
 
-    def encode_new(self, pieces: list[str]) -> Iterator[bytes]:
-        for piece in pieces:
-            yield array("I", self.library.encode(piece, add_special_tokens=False).ids).tobytes()
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        for text in texts:
+            if self.known.size > self.kept:
+                self.known.older = {}
+                self.known = KnownPieces(self.library.encode, self.known)
+            find = self.known.__getitem__
+            yield b"".join(b"".join(map(find, self.find_pieces(part))) for part in segments(text))
 
 
 @functools.lru_cache(maxsize=2)
@@ -285,6 +305,23 @@ def _encode(vocabulary: bytes, encoder, column: str):
     return run
 
 
+def _decode(vocabulary: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = byte_pair_encoder(vocabulary).decode
+        for batch in batches:
+            lists = batch.column("token_ids")
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            decoded = [decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
+                                             [*batch.schema.names, "decoded"])
+
+    return run
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """(doc_id, token_ids) of every whole text by byte-level BPE, without special tokens.
 
@@ -292,22 +329,19 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     text counts as empty and has no ids; ids and texts may repeat; other columns
     of ``docs`` are ignored.
     """
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return source.mapInArrow(_encode(read_file(rank_file), byte_pair_encoder, "text"),
-                             "doc_id long, token_ids array<int>")
+    return _texts(docs).mapInArrow(_encode(read_file(rank_file), byte_pair_encoder, "text"),
+                                   "doc_id long, token_ids array<int>")
 
 
 def decode_documents(tokens: DataFrame, rank_file: str) -> DataFrame:
     """``tokens`` (doc_id, token_ids) with ``decoded``, the bytes that the ids stand for."""
-    vocabulary = read_file(rank_file)
+    return tokens.select("doc_id", "token_ids").mapInArrow(
+        _decode(read_file(rank_file)), "doc_id long, token_ids array<int>, decoded binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = byte_pair_encoder(vocabulary).decode
-        for batch in batches:
-            lists = batch.column("token_ids")
-            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-            decoded = [decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
 
-    return tokens.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids array<int>, decoded binary")
+def encode_and_decode(docs: DataFrame, rank_file: str) -> DataFrame:
+    """What ``decode_documents`` makes of ``encode_documents``, in one Python worker for each task instead of two."""
+    vocabulary = read_file(rank_file)
+    encode, decode = _encode(vocabulary, byte_pair_encoder, "text"), _decode(vocabulary)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)),
+                                   "doc_id long, token_ids array<int>, decoded binary")

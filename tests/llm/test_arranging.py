@@ -88,8 +88,9 @@ def test_packed_documents_hold_the_tokens(documents, tokenizers):
     rows = odd_texts() + [(None, "no id"), (3, "the same id again")]
     file = f"{tokenizers}/byte_bpe_50k.json"
     found = packing.pack_documents(documents(rows).repartition(3), file, end_id=1).collect()
-    with tokenizing.library_encoder(tokenizing.read_file(file)) as encoder:
-        expected = sorted(ids + b"\1\0\0\0" for ids in encoder.encode(text or "" for _, text in rows))
+    encoder = tokenizing.LibraryEncoder(tokenizing.read_file(file))
+    encoder.kept = 1000  # so that known pieces are dropped and found again
+    expected = sorted(ids + b"\1\0\0\0" for ids in encoder.encode(text or "" for _, text in rows))
     single = {row.doc_id for row in found} - {3, None}
     texts = {i: b"".join(bytes(r.token_ids) for r in sorted((r for r in found if r.doc_id == i), key=lambda r: r.start))
              for i in single}

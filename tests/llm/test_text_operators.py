@@ -138,6 +138,8 @@ def test_token_ids_equal_the_libraries(documents, tokenizers, scratch):
         text = rows[row.doc_id][1] or ""
         assert row.token_ids == plain.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    together = tokenizing.encode_and_decode(documents(rows), rank_file)
+    assert sorted(together.collect()) == sorted(tokenizing.decode_documents(tokens, rank_file).collect())
 
     shifted = {i - 5: text for i, text in rows}  # some ids are negative
     token_files.write_token_files(documents(shifted.items()), scratch, library_file, end_id=2)
