@@ -23,49 +23,51 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.hashing import Texts, chunks
-from settlewise.llm.near_duplicates import near_duplicates
+from settlewise.llm.hashing import Runs, Texts, chunks, windows
 from settlewise.session import cut_lineage
 
 CHANCE = 1e-6          # bound on the probability that a stem no likelier in toxic texts has a landmark's counts
+LIKELIER = 4           # times as often as clean texts, toxic ones hold a landmark
 POWER = 4              # of the scaled kernel, itself a kernel: words merely alike count for little
 MAX_LABELLED = 10_000  # labelled documents used to choose landmarks and fit
-MANY = 4               # words close to a landmark; more make no difference
+CLOSE = 0.4            # value from which a word counts as a landmark's, with an inserted letter or so
+COUNTS = 2             # numbers that describe a text beside its values for the landmarks
+SPACED = 2             # letters of the words that may be parts of one written with spaces
+SHINGLE = 5            # words; texts with the same smallest hash of so many count once
 DECAY = np.float32(0.7)
 WIDTH = 24             # letters compared at once; longer words are covered by overlapping pieces
-AT_ONCE = 1 << 17      # pairs of a word and a landmark compared at once
+AT_ONCE = 4096         # words compared at once
 KEPT_VALUES = 10_000_000  # kernel values a worker keeps, one for each word and landmark
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def _matrix(words: list[bytes], width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
-
-
 def subsequence_kernel(words: list[bytes], landmarks: list[bytes]) -> np.ndarray:
     """Sum over common subsequences of three bytes of DECAY ** (span in the word + span in the landmark)."""
-    longest = max(map(len, landmarks))
-    marks = np.where((m := _matrix(landmarks, longest)) == 0, 1, m)  # padding equals nothing
-    gap = np.subtract.outer(np.arange(longest), np.arange(longest)).T - 1
-    later = np.where(gap >= 0, DECAY ** gap.clip(0), 0).astype(np.float32)
-    out = np.empty((len(words), len(landmarks)), np.float32)
-    step = max(1, AT_ONCE // len(landmarks))
-    for at in range(0, len(words), step):
-        text = _matrix(words[at:at + step], max(map(len, words[at:at + step])) or 1)
-        one = np.zeros((len(text), *marks.shape), np.float32)
-        two, total = np.zeros_like(one), np.zeros_like(one)
-        for column in text.T:
-            same = (column[:, None, None] == marks) * (DECAY * DECAY)
-            total += same * (two @ later)
-            two = DECAY * two + same * (one @ later)
-            one = DECAY * one + same
-        out[at:at + step] = total.sum(axis=2)
+    out = np.zeros((len(words), len(landmarks)), np.float32)
+    for at in range(0, len(words), AT_ONCE):
+        part = words[at:at + AT_ONCE]
+        width = max(map(len, part))
+        places = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in part), np.uint8).reshape(-1, width).T.copy()
+        for i, landmark in enumerate(landmarks):
+            letters = np.frombuffer(landmark, np.uint8)[:, None]
+            # Weights of the common single bytes and pairs up to each place of the landmark.
+            one = np.zeros((len(landmark), len(part)), np.float32)
+            two = np.zeros_like(one)
+            for column in places:
+                single = (column == letters) * (DECAY * DECAY)
+                pair = single.copy()
+                pair[0] = 0
+                out[at:at + len(part), i] += (pair[1:] * two[:-1]).sum(axis=0)
+                pair[1:] *= one[:-1]
+                for place in range(1, len(landmark)):
+                    single[place] += DECAY * single[place - 1]
+                    pair[place] += DECAY * pair[place - 1]
+                one = DECAY * one + single
+                two = DECAY * two + pair
     return out
 
 
-
-
 class WordKernel:
     """How far words hold each landmark (0 to 1); a worker keeps the values of recent words."""
 
@@ -78,7 +80,8 @@ class WordKernel:
         self.rows: dict[bytes, int] = {b"": 0}
         self.values = np.zeros((1, len(self.landmarks)), np.float32)
 
-    def _new(self, words: list[bytes]) -> np.ndarray:
+    def compare(self, words: list[bytes]) -> np.ndarray:
+        """One row for each word, the largest value of its overlapping pieces of WIDTH letters."""
         pieces, owner = [], []
         for i, word in enumerate(words):
             for at in range(0, max(len(word) - WIDTH // 2, 1), WIDTH // 2):
@@ -86,39 +89,68 @@ class WordKernel:
                 owner.append(i)
         values = np.empty((len(pieces), len(self.landmarks)), np.float32)
         order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))  # words of like length together
-        for at in range(0, len(order), 4096):
-            part = [pieces[i] for i in order[at:at + 4096]]
-            values[order[at:at + 4096]] = (subsequence_kernel(part, self.landmarks) / self.scale).clip(0, 1) ** POWER
+        for at in range(0, len(order), AT_ONCE):
+            part = [pieces[i] for i in order[at:at + AT_ONCE]]
+            values[order[at:at + AT_ONCE]] = (subsequence_kernel(part, self.landmarks) / self.scale).clip(0, 1) ** POWER
         return np.maximum.reduceat(values, np.flatnonzero(np.diff(owner, prepend=-1)))
 
+    def _known(self, words: list[bytes]) -> np.ndarray:
+        """The rows of ``self.values`` that hold the words' values; new words are compared first."""
+        if len(self.rows) * len(self.landmarks) > KEPT_VALUES:
+            self.clear()
+        new = list(set(words).difference(self.rows))
+        if new:
+            self.rows.update(zip(new, range(len(self.values), len(self.values) + len(new))))
+            self.values = np.concatenate([self.values, self.compare(new)])
+        return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+
     def closest(self, column: pa.Array) -> np.ndarray:
-        """For each text the largest value of its words with each landmark, then how many of them come close to any.
+        """What each text holds of the landmarks: COUNTS columns follow one for each landmark.
 
-        The count goes up to MANY and is a share of it; a text without words has zeros.
+        A landmark's column is the largest value of the text's words. Then come the number of words close to any
+        landmark and their share of all words, both as logarithms. A text without words has zeros.
         """
         texts = Texts(column)
-        out = np.zeros((len(texts), len(self.landmarks) + 1), np.float32)
+        out = np.zeros((len(texts), len(self.landmarks) + COUNTS), np.float32)
         if not len(texts.starts):
             return out
         _, example, which = np.unique(texts.word_hashes(), return_index=True, return_inverse=True)
         raw = texts.data.tobytes()
         words = [raw[s:e].translate(LOWER, NOT_LETTERS)
                  for s, e in zip(texts.starts[example].tolist(), texts.ends[example].tolist())]
-        if len(self.rows) * len(self.landmarks) > KEPT_VALUES:
-            self.clear()
-        new = list(set(words).difference(self.rows))
-        if new:
-            self.rows.update(zip(new, range(len(self.values), len(self.values) + len(new))))
-            self.values = np.concatenate([self.values, self._new(new)])
-        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))[which]
+        rows = self._known(words)[which]
         filled = np.flatnonzero(np.diff(texts.first))
+        first = texts.first[:-1][filled]
         for j in range(len(self.landmarks)):
-            out[filled, j] = np.maximum.reduceat(self.values[:, j][rows], texts.first[:-1][filled])
-        counts = np.add.reduceat(self.values.max(axis=1)[rows], texts.first[:-1][filled], dtype=np.float64)
-        out[filled, -1] = np.minimum(counts, MANY) / MANY
+            out[filled, j] = np.maximum.reduceat(self.values[:, j][rows], first)
+        close = np.zeros(len(texts))
+        close[filled] = np.add.reduceat(self.values.max(axis=1)[rows] >= CLOSE, first, dtype=np.float64)
+
+        short = np.fromiter((len(w) <= SPACED for w in words), bool, len(words))[which]
+        joined, owner = spaced_words(words, which, short, texts.first)
+        if joined:
+            values = self.compare(joined)
+            np.maximum.at(out[:, :-COUNTS], owner, values)
+            np.add.at(close, owner, values.max(axis=1) >= CLOSE)
+        out[:, -2] = np.log1p(close)
+        out[:, -1] = np.log1p(100 * close / np.maximum(np.diff(texts.first), 1))
         return out
 
 
+def spaced_words(words: list[bytes], which: np.ndarray, short: np.ndarray, first: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Runs of three or more neighbouring short words, each run joined to one word, and the texts they are in.
+
+    Word i of all texts is ``words[which[i]]``, and text t has the words first[t] to first[t + 1].
+    """
+    change = np.ones(len(short) + 1, bool)
+    change[1:-1] = short[1:] != short[:-1]
+    change[first] = True
+    bounds = np.flatnonzero(change)
+    runs = np.flatnonzero(short[bounds[:-1]] & (np.diff(bounds) >= 3))
+    joined = [b"".join([words[w] for w in which[s:e].tolist()]) for s, e in zip(bounds[runs], bounds[runs + 1])]
+    return joined, np.searchsorted(first, bounds[runs], "right") - 1
+
+
 @functools.lru_cache(maxsize=1)
 def _word_kernel(landmarks: tuple[bytes, ...]) -> WordKernel:
     return WordKernel(landmarks)
@@ -135,7 +167,7 @@ class ToxicityModel:
 
 
 def _described(closest: np.ndarray, whiten: np.ndarray) -> np.ndarray:
-    return np.column_stack([closest[:, :-1] @ whiten, closest[:, -1]])
+    return np.column_stack([closest[:, :-COUNTS] @ whiten, closest[:, -COUNTS:]])
 
 
 def _features(landmarks: tuple[bytes, ...], whiten: np.ndarray):
@@ -156,30 +188,38 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
             words = {w.translate(LOWER, NOT_LETTERS).decode() for w in set((text or "").encode().split())}
-            counts[int(label)].update({w[:n] for w in words for n in range(4, min(len(w), WIDTH // 2) + 1)})
+            counts[int(label)].update({w[:n] for w in words for n in range(3, min(len(w), WIDTH) + 1)})
         stems = list(counts[0] | counts[1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(stems, pa.string()), pa.array([counts[1][w] for w in stems], pa.int64()),
              pa.array([counts[0][w] for w in stems], pa.int64())], ["stem", "toxic", "clean"])
 
 
-def _distinct_texts(known: DataFrame) -> DataFrame:
-    """``known`` (doc_id, text, label) with one text of each label from every group of near copies."""
-    groups = near_duplicates(known).select("doc_id", "component_id")
-    first = (known.select("doc_id", "label").join(groups, "doc_id")
-             .groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id")))
-    return cut_lineage(known.join(first.select("doc_id"), "doc_id", "left_semi"))
+def _smallest_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, text, label): the smallest hash of SHINGLE neighbouring words; without so many, of all words."""
+    for batch in chunks(batches, "text"):
+        texts = Texts(batch.column("text"), lower=True)
+        runs = Runs(texts.word_hashes())
+        low, before = windows(texts, SHINGLE)
+        smallest = runs.hashes(texts.first[:-1], texts.first[1:])
+        long = np.flatnonzero(np.diff(before))
+        if len(long):
+            smallest[long] = np.minimum.reduceat(runs.hashes(low, low + SHINGLE), before[:-1][long])
+        yield pa.RecordBatch.from_arrays([pa.array(smallest.view(np.int64)), batch.column("text"), batch.column("label")],
+                                         ["shingle", "text", "label"])
 
 
 def _landmarks(known: DataFrame) -> tuple[bytes, ...]:
-    """All stems that toxic texts hold more often than chance explains.
+    """All stems that toxic texts hold LIKELIER times as often as clean ones, and more often than chance explains.
 
-    Of stems that begin one another, the one that most toxic texts hold stands for all.
     Each stem is tested by its own counts alone (a likelihood ratio, which
     bounds the binomial tail), so a small language's insults count beside a
-    large one's. Near copies count once, or any rare word they share would pass.
+    large one's. Of stems that begin one another, the one whose shares of both classes
+    lie farthest apart stands for all.
+    Near copies mostly share their smallest shingle and then count once, or any rare word of theirs would pass.
     """
-    texts = _distinct_texts(known)
+    texts = cut_lineage(known.mapInArrow(_smallest_shingle, "shingle long, text string, label double")
+                        .groupBy("shingle", "label").agg(F.min("text").alias("text")))
     n = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
     n_toxic, n_clean = n[1.0], n[0.0]
     both = F.col("toxic") + F.col("clean")
@@ -187,8 +227,9 @@ def _landmarks(known: DataFrame) -> tuple[bytes, ...]:
                    .otherwise(0.0) for name, of in (("toxic", n_toxic), ("clean", n_clean)))
     best = (texts.mapInArrow(_stem_counts, "stem string, toxic long, clean long")
             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .filter((F.col("toxic") * n_clean > F.col("clean") * n_toxic) & (surprise >= -math.log(CHANCE)))
-            .orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").select("stem").collect())
+            .filter((F.col("toxic") * n_clean >= LIKELIER * F.col("clean") * n_toxic) & (surprise >= -math.log(CHANCE)))
+            .orderBy(F.desc(F.col("toxic") / n_toxic - F.col("clean") / n_clean), F.desc(F.length("stem")), "stem")
+            .select("stem").collect())
     chosen: list[str] = []
     for row in best:
         if not any(row["stem"].startswith(c) or c.startswith(row["stem"]) for c in chosen):
@@ -208,8 +249,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # At most max_labelled rows of 16 bytes, so every task can hold them.
     known = cut_lineage(docs.filter("text is not null").select(F.col("doc_id").cast("long"), "text")
-                        .join(F.broadcast(chosen), "doc_id")
-                        .select(F.monotonically_increasing_id().alias("doc_id"), "text", "label"))
+                        .join(F.broadcast(chosen), "doc_id").select("text", "label"))
     n = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(n) < 2:
         return ToxicityModel()

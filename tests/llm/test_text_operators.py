@@ -188,14 +188,22 @@ def test_toxicity_tolerates_inserted_characters(spark, documents):
     rows = [*enumerate(t if i % 4 else f"{t} blorgface zunkwit" for i, t in enumerate(clean))]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows] + [(9999, 1), (1, None)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(documents(rows), labels)
-    unseen = [(1, "you b.l.o.r.g.f.a.c.e and zunk-wit"), (2, "a plain sentence"), (3, None), (4, ""), (5, "x" * 5000)]
+    unseen = [(1, "you b.l.o.r.g.f.a.c.e and zunk-wit"), (2, "a plain sentence"), (3, None), (4, ""), (5, "x" * 5000),
+              (6, "b l o r g f a c e"), (7, "he is a z u nk w i t"), (8, "it is a b c d e f g")]
     scores = {r.doc_id: r.toxic for r in toxicity.score_toxicity(documents(unseen), model).collect()}
-    assert scores == {1: True, 2: False, 3: False, 4: False, 5: False}
+    assert scores == {1: True, 2: False, 3: False, 4: False, 5: False, 6: True, 7: True, 8: False}
     none = toxicity.fit_toxicity(documents(rows), labels.filter("toxic = 0"))
     assert toxicity.score_toxicity(documents(rows), none).filter("toxic").count() == 0
     assert toxicity.drop_toxic(documents(unseen), model).filter(F.col("doc_id") == 1).count() == 0
 
 
+def test_words_written_with_spaces_are_joined_within_a_text():
+    words, texts = [b"a", b"long", b"b"], [[0, 2, 0], [0, 0], [], [2, 2, 2, 1, 0, 0, 0, 1]]
+    which = np.array([w for text in texts for w in text])
+    joined, owner = toxicity.spaced_words(words, which, which != 1, np.cumsum([0, *map(len, texts)]))
+    assert (joined, owner.tolist()) == ([b"aba", b"bbb", b"aaa"], [0, 3, 3])
+
+
 def test_insults_of_a_small_language_count(spark, documents):
     # Made-up insults in random texts: one in 88 texts, one in 12, and 20 copies of a text.
     rnd = random.Random(4)
