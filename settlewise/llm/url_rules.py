@@ -60,17 +60,32 @@ def url_tokens() -> Column:
                                      tagged("query", keys)))
 
 
+def inseparable_tokens(labelled: DataFrame, least: float) -> DataFrame:
+    """(item, members): tokens of at least ``least`` rows, grouped where they are in exactly the same rows.
+
+    Equal row counts and equal sums of the rows' hashes stand for equal rows. ``item`` is a group's first token.
+    """
+    rows = labelled.select(F.xxhash64("tokens").cast("decimal(20,0)").alias("row"), F.explode("tokens").alias("token"))
+    return (rows.groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows")).filter(F.col("n") >= least)
+            .groupBy("n", "rows").agg(F.sort_array(F.collect_list("token")).alias("members"))
+            .select(F.col("members")[0].alias("item"), "members"))
+
+
 def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
-    """(rule_id, tokens): token sets that come with a block, from ``labelled`` (tokens, verdict).
+    """Token sets that come with a block, from ``labelled`` (tokens, verdict), as an index from tokens to rules.
 
-    The odds of a block with the tokens are compared with those without them,
-    which a rule can pass however many of all URLs are blocked.
+    A row (rule_id, n, item, token) says that ``token`` meets ``item``, one of the rule's n conditions.
+    Tokens that always occur together are mined as one item, as k of them would make 2 ** k equal rules;
+    each of them meets the condition. The odds of a block with the tokens are compared with those without
+    them, which a rule can pass however many of all URLs are blocked.
     """
-    label = F.concat(F.lit("verdict:"), F.col("verdict"))
-    baskets = labelled.select(F.array_append("tokens", label).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     n = {row["verdict"]: row["count"] for row in labelled.groupBy("verdict").count().collect()}
     n_blocked, n_allowed = n.get(BLOCK, 0), n.get(ALLOW, 0)
+    groups = cut_lineage(inseparable_tokens(labelled, support * (n_blocked + n_allowed)))
+    items = groups.agg(F.collect_set("item")).scalar()
+    label = F.concat(F.lit("verdict:"), F.col("verdict"))
+    baskets = labelled.select(F.array_append(F.array_intersect("tokens", items), label).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     blocked = F.round(F.col("support") * (n_blocked + n_allowed))
     allowed = F.round(blocked / F.col("confidence")) - blocked
     # Half a URL is added to each count, so that none is zero.
@@ -78,9 +93,11 @@ def mine_rules(labelled: DataFrame, support: float = LEAST_SUPPORT, confidence:
         x + 0.5 for x in (blocked, allowed, n_blocked - blocked, n_allowed - allowed))
     ratio = F.log(with_block * no_allow / (with_allow * no_block))
     error = F.sqrt(1 / with_block + 1 / with_allow + 1 / no_block + 1 / no_allow)
-    return (model.associationRules
-            .filter((F.col("consequent")[0] == f"verdict:{BLOCK}") & (ratio - DEVIATIONS * error >= math.log(LEAST_ODDS)))
-            .select(F.array_sort("antecedent").alias("tokens")).withColumn("rule_id", F.xxhash64("tokens")))
+    rules = (model.associationRules
+             .filter((F.col("consequent")[0] == f"verdict:{BLOCK}") & (ratio - DEVIATIONS * error >= math.log(LEAST_ODDS)))
+             .select(F.array_sort("antecedent").alias("items")))
+    return (rules.select(F.xxhash64("items").alias("rule_id"), F.size("items").alias("n"), F.explode("items").alias("item"))
+            .join(groups, "item").select("rule_id", "n", "item", F.explode("members").alias("token")))
 
 
 def _small_side(table: DataFrame) -> DataFrame:
@@ -88,11 +105,10 @@ def _small_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
 
 
-def matched_sets(sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct token sets of ``sets`` (known) that hold all tokens of a rule."""
-    index = cut_lineage(rules.select("rule_id", F.size("tokens").alias("n"), F.explode("tokens").alias("token")))
+def matched_sets(sets: DataFrame, index: DataFrame) -> DataFrame:
+    """Distinct token sets of ``sets`` (known) that meet all conditions of a rule in ``index`` (already saved)."""
     return (sets.distinct().select("known", F.explode("known").alias("token")).join(_small_side(index), "token")
-            .groupBy("known", "rule_id").agg(F.count("*").alias("found"), F.first("n").alias("n"))
+            .groupBy("known", "rule_id").agg(F.size(F.collect_set("item")).alias("found"), F.first("n").alias("n"))
             .filter("found = n").select("known").distinct())
 
 
@@ -110,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame
     mined = cut_lineage(mine_rules(parsed.filter("listed is not null").select("tokens", "listed.verdict")))
     # Only tokens that rules name can decide. Their least support bounds their number, and the many
     # URLs that share the same ones are matched once.
-    in_rules = mined.select(F.explode("tokens").alias("token")).agg(F.collect_set("token")).scalar()
+    in_rules = mined.agg(F.collect_set("token")).scalar()
     parsed = parsed.withColumn("known", F.when(F.col("listed").isNull(),
                                                F.sort_array(F.array_intersect("tokens", in_rules))))
     blocked = cut_lineage(matched_sets(parsed.select("known"), mined).withColumn("mined", F.lit(BLOCK)))

@@ -76,6 +76,16 @@ def test_rules_are_mined_where_most_urls_are_blocked(spark):
     assert got == {400: "block", 401: "allow"}
 
 
+def test_many_keys_that_occur_together_are_mined_as_one(spark):
+    rules = [("com", "/", "allow"), ("net", "/", "block")]
+    keys = "&".join(f"key{i}=1" for i in range(30))
+    urls = [f"http://x{i}.{'net' if i % 2 else 'com'}/p{i}" + (f"?{keys}" if i % 2 else "") for i in range(200)]
+    undecided = {f"http://y.org/p?{keys}": "block", "http://y.org/p?key7=2": "block", "http://y.org/p?other=1": "allow"}
+    pages = spark.createDataFrame([*enumerate([*urls, *undecided])], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(pages, rules).filter("rule is null").collect()}
+    assert got == dict(enumerate(undecided.values(), 200))
+
+
 def test_jobs_keep_every_row(spark, small_root):
     documents = spark.read.parquet(f"{small_root}/documents.parquet").count()
     for job in (jobs.benchmark_contamination, jobs.token_round_trip, jobs.line_token_counts, jobs.repeated_passages,
