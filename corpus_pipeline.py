@@ -32,9 +32,12 @@ def near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the passages that an earlier one holds."""
-    kept = remove_repeated_passages(docs).select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(kept, "doc_id").select(docs.columns)
+    """All documents, without the passages that an earlier one holds; null and repeated ids stay as they are."""
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
+    kept = remove_repeated_passages(docs, carried=others)
+    n_chars = F.char_length("text").cast("long").alias("n_chars")
+    return kept.select([F.col("carried")[name].alias(name) if name in others else n_chars if name == "n_chars" else name
+                        for name in docs.columns])
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

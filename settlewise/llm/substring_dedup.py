@@ -13,12 +13,13 @@ that the other documents repeat it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from settlewise.llm.hashing import Runs, Texts, chunks, windows
 
@@ -117,8 +118,9 @@ def _cut(window: int):
                     mine = low[before[i]:before[i + 1]]
                     hit = np.flatnonzero(np.isin(hashes.hashes(mine, mine + window),
                                                  np.frombuffer(b"".join(found), np.uint64)))
-                    breaks = np.flatnonzero(np.diff(hit) > window)
-                    firsts, lasts = hit[np.append(0, breaks + 1)], hit[np.append(breaks, len(hit) - 1)] + window - 1
+                    # None is hit where only another row with this doc_id has the windows.
+                    begins = np.flatnonzero(np.diff(hit, prepend=-window - 1) > window)
+                    firsts, lasts = hit[begins], hit[np.append(begins[1:], len(hit))[:len(begins)] - 1] + window - 1
                     spans = list(zip(firsts.tolist(), lasts.tolist()))
                     starts = np.append(texts.starts[texts.first[i]:texts.first[i + 1]], offsets[i + 1]) - offsets[i]
                     for first, last in reversed(spans):  # with the white space up to the next word
@@ -126,15 +128,18 @@ def _cut(window: int):
                         n_removed += last + 1 - first
                 rows.append((int(n_words[i]), n_removed, [{"first": a, "last": b} for a, b in spans], text.decode()))
             columns = [batch.column("doc_id").cast(pa.int64()), *map(pa.array, zip(*rows))]
-            yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, schema.types)], schema=schema)
+            yield pa.RecordBatch.from_arrays([*(c.cast(t) for c, t in zip(columns, schema.types)), batch.column("carried")],
+                                             schema=schema.append(batch.schema.field("carried")))
 
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50, buckets: int | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, buckets: int | None = None,
+                             carried: Sequence[str] = ()) -> DataFrame:
     """Cut every word covered by a ``window``-word sequence that also starts in a document with a smaller id.
 
-    ``docs`` has doc_id and text; other columns are ignored. Words are
+    ``docs`` has doc_id and text; of the other columns those named in
+    ``carried`` are returned as fields of a column ``carried``. Words are
     separated by ASCII whitespace and compared byte for byte. Windows are
     judged on the texts as given, not on what is left of them. Returns one row
     per document: doc_id, n_words, n_removed, the removed word intervals
@@ -148,11 +153,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, buckets: int | N
     """
     spark = docs.sparkSession
     buckets = buckets or 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    hashes = source.filter("doc_id is not null").mapInArrow(
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                         F.struct(F.lit(None).cast("int").alias("_"), *carried).alias("carried"))
+    hashes = source.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
         _window_hashes(window, buckets), "key int, ids binary, counts binary, hashes binary")
     repeated = (hashes.groupBy("key").applyInArrow(_repeated, "id long, hashes binary")
                 .groupBy("id").agg(F.collect_list("hashes").alias("repeated")))
     joined = source.join(repeated, F.col("doc_id") == F.col("id"), "left").drop("id")
-    return joined.mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, "
-                             "removed array<struct<first: long, last: long>>, text string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, "
+                                "removed array<struct<first: long, last: long>>, text string")
+    cut = joined.mapInArrow(_cut(window), schema.add(source.schema["carried"]))
+    return cut.withColumn("carried", F.col("carried").dropFields("_")) if carried else cut.drop("carried")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from settlewise.llm import contamination, near_duplicates, substring_dedup, token_counts, token_files, tokenizing, toxicity
 from settlewise.llm.components import connected_components
 
@@ -52,6 +53,17 @@ def test_repeated_passages_match_brute_force(documents):
             assert got[i].text == (text or "")
 
 
+def test_passage_stage_keeps_null_and_repeated_ids(spark, small_root):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "en", passage, 5), (2, "de", f"{passage} end", 5), (2, "fr", "other", 5), (None, "es", passage, 5), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, n_chars long")
+    got = corpus_pipeline.repeated_passages(spark, docs, small_root)
+    assert got.columns == docs.columns
+    assert {tuple(r) for r in got.collect()} == {(1, "en", passage, len(passage)), (2, "de", "end", 3), (2, "fr", "other", 5),
+                                                 (None, "es", passage, len(passage)), (3, None, "", 0)}
+    assert got.count() == 5
+
+
 def test_near_duplicates_match_brute_force(documents):
     rows = made_up_texts()
     sets = {}
