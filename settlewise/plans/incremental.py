@@ -61,18 +61,9 @@ def deal_out(rows: DataFrame, steps: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(folder)
 
 
-def _steps(items: list, size: int) -> list[list]:
-    return [items[i:i + size] for i in range(0, len(items), size)]
-
-
-def _file_key(path: Column) -> Column:
-    return F.sha2(path, 256)
-
-
 def _write_files(df: DataFrame, path: str, attempt: str) -> None:
-    """Write one attempt's rows, one partition per file, into a folder of that attempt alone."""
-    write_new(df.withColumn("file_key", _file_key(F.col("file_path"))), f"{path}/attempt={attempt}",
-              partition_by=["file_key"])
+    """Write one attempt's rows into a folder of that attempt alone."""
+    write_new(df, f"{path}/attempt={attempt}")
 
 
 class ResumableLoad:
@@ -95,37 +86,46 @@ class ResumableLoad:
             return self.spark.createDataFrame([], "feed string, file_path string, attempt string")
         return self.spark.read.parquet(self.done_path)
 
+    def _pending_files(self) -> DataFrame:
+        return landing_order(self.landed_files, self.feed_lines).join(self.done(), ["feed", "file_path"], "left_anti")
+
     def pending(self) -> list[tuple[str, str]]:
-        finished = {(r["feed"], r["file_path"]) for r in self.done().collect()}
-        return [f for f in files_in_landing_order(self.landed_files, self.feed_lines) if f not in finished]
+        return [(r["feed"], r["file_path"]) for r in self._pending_files().orderBy("place").collect()]
 
-    def _load_step(self, step: list[tuple[str, str]]) -> None:
+    def _load_step(self, files: DataFrame, lines: dict[str, DataFrame]) -> None:
         """Write the step's rows under a fresh attempt, then record its files as done with it.
 
         A stop before the record leaves an attempt nobody reads; the rerun
         writes a new attempt, so no stored file is ever replaced.
         """
         attempt = new_name()
-        for feed in FEED_TABLES:
-            paths = [p for f, p in step if f == feed]
-            if not paths:
-                continue
-            lines = self.feed_lines[feed].filter(F.col("file_path").isin(paths))
-            raw, rejects = self._outputs(lines, feed)
+        for feed, part in lines.items():
+            raw, rejects = self._outputs(part, feed)
             _write_files(raw, f"{self.target}/raw/{feed}", attempt)
             _write_files(rejects, f"{self.target}/rejects/{feed}", attempt)
-        marks = self.spark.createDataFrame([(f, p, attempt) for f, p in step],
-                                           "feed string, file_path string, attempt string")
-        marks.write.mode("append").parquet(self.done_path)
+        marks = files.select("feed", "file_path", F.lit(attempt).alias("attempt"))
+        marks.coalesce(1).write.mode("append").parquet(self.done_path)
 
     def run(self, files_per_step: int = 64, max_steps: int | None = None) -> int:
-        """Load pending files; stop after ``max_steps`` steps when given. Returns steps run."""
-        steps = _steps(self.pending(), files_per_step)
+        """Load pending files; stop after ``max_steps`` steps when given. Returns steps run.
+
+        The first step takes ``files_per_step`` files, each later one twice as many as the one before.
+        """
+        place = F.row_number().over(Window.orderBy("place")) - 1
+        files = cut_lineage(self._pending_files().withColumn("place", place)
+                            .select("feed", "file_path", growing_step(files_per_step)))
         if max_steps is not None:
-            steps = steps[:max_steps]
-        for step in steps:
-            self._load_step(step)
-        return len(steps)
+            files = files.filter(F.col("step") < max_steps)
+        feeds: dict[int, list[str]] = {}
+        for step, feed in files.select("step", "feed").distinct().orderBy("step", "feed").collect():
+            feeds.setdefault(step, []).append(feed)
+        folder = f"{self.target}/incoming/{new_name()}"
+        dealt = {feed: deal_out(self.feed_lines[feed], files.filter(F.col("feed") == feed), f"{folder}/{feed}")
+                 for feed in set().union(*feeds.values())}
+        for step, found in feeds.items():
+            in_step = F.col("step") == step
+            self._load_step(files.filter(in_step), {feed: dealt[feed].filter(in_step).drop("step") for feed in found})
+        return len(feeds)
 
     def _outputs(self, lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
         """The raw rows and the rejects of some lines of a feed."""
@@ -141,11 +141,9 @@ class ResumableLoad:
         path = f"{self.target}/{kind}/{feed}"
         if not exists(self.spark, path):
             return template
-        schema = template.withColumn("attempt", F.lit("")).withColumn("file_key", F.lit("")).schema
-        df = self.spark.read.schema(schema).parquet(path)
-        finished = self.done().filter(F.col("feed") == feed).select(
-            _file_key(F.col("file_path")).alias("file_key"), "attempt")
-        return df.join(finished, ["file_key", "attempt"], "left_semi").select(*template.columns)
+        df = self.spark.read.schema(template.withColumn("attempt", F.lit("")).schema).parquet(path)
+        finished = self.done().filter(F.col("feed") == feed).select("attempt").distinct()
+        return df.join(finished, "attempt", "left_semi").select(*template.columns)
 
     def summary(self) -> DataFrame:
         """Per loaded file: lines, loaded, rejected and skipped, from what was written."""

@@ -25,3 +25,12 @@ def test_merging_a_backlog_takes_few_steps(spark, scratch):
     merged = incremental.merge_settlement_updates(spark, landed(spark), lines, f"{scratch}/table", files_per_step=1)
     assert {r.settlement_id: r.batch_date.day for r in merged.collect()} == {"S0": 29, "S1": 30, "S2": 27, "S3": 28}
     assert spark.read.parquet(f"{scratch}/table/_published").count() == 5
+
+
+def test_loading_a_backlog_takes_few_steps(spark, scratch):
+    lines = spark.createDataFrame([(document("S", "2026-01-01"), path, 1) for path in FILES], LINES)
+    load = incremental.ResumableLoad(spark, landed(spark), {"settlements": lines}, scratch)
+    assert load.run(files_per_step=1, max_steps=2) == 2
+    assert [path for _, path in load.pending()] == FILES[3:]
+    assert load.run(files_per_step=1) == 5
+    assert sorted(r.file_path for r in load.table("raw", "settlements").collect()) == FILES
