@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlewise.functions.measures import count_where
 from settlewise.operators import marts, staging
+from settlewise.session import cut_lineage
 from settlewise.sources import loaders
 from settlewise.streaming.common import latest_per_key, read_batches, start, write_batch
 
@@ -61,24 +62,34 @@ def read_unreconciled_by_day(spark: SparkSession, target: str) -> DataFrame:
         .orderBy("batch_date")
 
 
-def start_late_settlements(doc_stream: DataFrame, target: str, checkpoint: str, delay_days: int = 7) -> StreamingQuery:
-    """Divert documents dated before the stream's watermark to a late output.
+def start_late_settlements(doc_stream: DataFrame, landed_files: DataFrame, target: str, checkpoint: str,
+                           delay_days: int = 7) -> StreamingQuery:
+    """Divert documents dated before their file's watermark to a late output.
 
-    The watermark for a micro-batch is the latest batch date of all earlier
-    micro-batches minus ``delay_days``; each batch records its own latest date
-    under its batch id, so a replayed batch sees exactly the watermark it saw
-    the first time. With one file per trigger, documents of one file never
-    move the watermark for each other.
+    A file's watermark is the latest batch date of all files landed before it,
+    minus ``delay_days``. A micro-batch may hold any number of whole files:
+    those in it count in the order of ``landed_files``, those of earlier
+    micro-batches by the latest date recorded under their batch id, so a
+    replayed batch sees exactly the watermarks it saw the first time.
+    Documents of one file never move the watermark for each other.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         docs = loaders.load_settlement_docs(batch, keep_document=True)
-        staged = staging.settlement_fields(docs, keep=["file_path", "line_no"])
+        staged = cut_lineage(staging.settlement_fields(docs, keep=["file_path", "line_no"])
+                             .select("settlement_id", "batch_date", "file_path", "line_no")
+                             .filter(F.col("batch_date").isNotNull()))
         progress_tpl = spark.createDataFrame([], "max_batch_date date")
-        earlier = read_batches(spark, f"{target}/progress", progress_tpl).filter(F.col("batch_id") < batch_id)
-        mark = earlier.agg(F.date_sub(F.max("max_batch_date"), delay_days).alias("watermark"))
-        late = (staged.filter(F.col("batch_date").isNotNull()).crossJoin(F.broadcast(mark))
-                .filter(F.col("batch_date") < F.col("watermark"))
+        earlier = (read_batches(spark, f"{target}/progress", progress_tpl).filter(F.col("batch_id") < batch_id)
+                   .agg(F.max("max_batch_date").alias("earlier")))
+        before = (Window.orderBy(F.col("landed_ts").asc_nulls_last(), "file_path")
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        marks = (staged.groupBy("file_path").agg(F.max("batch_date").alias("latest"))
+                 .join(landed_files.select("file_path", "landed_ts"), "file_path", "left")
+                 .crossJoin(F.broadcast(earlier))
+                 .select("file_path", F.date_sub(F.greatest("earlier", F.max("latest").over(before)), delay_days)
+                         .alias("watermark")))
+        late = (staged.join(marks, "file_path").filter(F.col("batch_date") < F.col("watermark"))
                 .select("settlement_id", "batch_date", "file_path", "line_no", "watermark"))
         write_batch(late, f"{target}/late", batch_id)
         write_batch(staged.agg(F.max("batch_date").alias("max_batch_date")), f"{target}/progress", batch_id)

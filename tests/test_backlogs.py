@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from settlewise.plans import incremental
+from settlewise.streaming import common, settlements
 
 FILES = [f"made_up/{i:02d}.jsonl" for i in range(30)]
 LINES = "payload string, file_path string, line_no int"
@@ -34,3 +35,18 @@ def test_loading_a_backlog_takes_few_steps(spark, scratch):
     assert [path for _, path in load.pending()] == FILES[3:]
     assert load.run(files_per_step=1) == 5
     assert sorted(r.file_path for r in load.table("raw", "settlements").collect()) == FILES
+
+
+def test_late_documents_of_files_that_stream_together(spark, scratch):
+    days = {0: ["2026-03-20", "2026-03-01"], 1: ["2026-03-12", "2026-04-20"], 2: ["2026-03-21", "2026-04-13"]}
+    for i, found in days.items():
+        (spark.createDataFrame([(document(f"S{i}{n}", day), FILES[i], n) for n, day in enumerate(found)], LINES)
+         .coalesce(1).write.parquet(f"{scratch}/landing/{i}"))
+    schema = spark.read.parquet(f"{scratch}/landing/0").schema
+    query = settlements.start_late_settlements(common.line_stream(spark, f"{scratch}/landing", schema), landed(spark),
+                                               f"{scratch}/out", f"{scratch}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    late = settlements.read_late_settlements(spark, f"{scratch}/out").collect()
+    assert [(r.settlement_id, r.watermark) for r in late] == [("S10", dt.date(2026, 3, 13)), ("S20", dt.date(2026, 4, 13))]
+    assert spark.read.parquet(f"{scratch}/out/progress/_commits").count() == 1
