@@ -53,10 +53,13 @@ def growing_step(files_in_first: int) -> Column:
     return (F.length(F.bin(F.floor(F.col("place") / files_in_first) + 1)) - 1).alias("step")
 
 
-def deal_out(rows: DataFrame, steps: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` once, apart by the ``step`` of their file, so that a step reads its own rows only."""
+def deal_out(rows: DataFrame, steps: DataFrame, folder: str, rows_per_file: int = 0) -> DataFrame:
+    """Write ``rows`` once, apart by the ``step`` of their file, so that a step reads its own rows only.
+
+    With ``rows_per_file``, no written file holds more rows.
+    """
     write_new(rows.join(steps.select("file_path", "step"), "file_path").select(*rows.columns, "step"), folder,
-              partition_by=["step"])
+              partition_by=["step"], rows_per_file=rows_per_file)
     schema = StructType([*rows.schema, StructField("step", IntegerType())])
     return rows.sparkSession.read.schema(schema).parquet(folder)
 
