@@ -10,7 +10,7 @@ from settlewise.functions.measures import count_where
 from settlewise.operators import marts, staging
 from settlewise.session import cut_lineage
 from settlewise.sources import loaders
-from settlewise.streaming.common import latest_per_key, read_batches, start, write_batch
+from settlewise.streaming.common import TOTALS_PARTITIONS, latest_per_key, read_batches, start, write_batch
 
 
 def _staged(lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def start_unreconciled_by_day(doc_stream: DataFrame, target: str, checkpoint: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{target}/per_day", batch_id)
-    return start(per_day, handle, checkpoint, output_mode="update")
+    return start(per_day, handle, checkpoint, output_mode="update", state_partitions=TOTALS_PARTITIONS)
 
 
 def read_unreconciled_by_day(spark: SparkSession, target: str) -> DataFrame:

@@ -19,6 +19,20 @@ def card(txn, day, amount="1.00"):
     return txn, day, "A1", "Shop", amount, "GBP", "online", "settled", "f", 1
 
 
+def test_daily_totals_keep_a_small_state(spark, scratch):
+    """Each partition of the state costs files in every micro-batch."""
+    lines = spark.createDataFrame([('{"batch": {"batch_date": "2026-01-01"}, "reconciled": false}', "f", n)
+                                   for n in range(3)], DOCS)
+    lines.write.parquet(f"{scratch}/landing/1")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    run(settlements.start_unreconciled_by_day(common.line_stream(spark, f"{scratch}/landing", lines.schema),
+                                              f"{scratch}/out", f"{scratch}/checkpoint"))
+    state = spark.read.format("statestore").load(f"{scratch}/checkpoint")
+    assert state.rdd.getNumPartitions() == common.TOTALS_PARTITIONS < int(usual)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert [r.unreconciled for r in settlements.read_unreconciled_by_day(spark, f"{scratch}/out").collect()] == [3]
+
+
 def test_a_large_delivery_is_split_into_files(spark, scratch):
     """One task reads a file, so the lines of one file aren't parsed in parallel."""
     lines = spark.range(100).select(F.lit("f").alias("file_path"), "id").coalesce(1)
