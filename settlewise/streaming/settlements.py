@@ -22,11 +22,14 @@ def start_settlement_facts(doc_stream: DataFrame, target: str, checkpoint: str)
 
     Only staged rows are stored; ages depend on the latest batch date of all
     input, so they are computed when the fact is read, which brings rows
-    aged earlier up to date.
+    aged earlier up to date. Both outputs come from one parse of the lines.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_staged(batch), f"{target}/staged", batch_id)
-        write_batch(loaders.load_rejects(doc_lines=batch), f"{target}/quarantine", batch_id)
+        rejected_payload = F.when(~F.col("_valid"), F.col("payload")).alias("payload")
+        typed = cut_lineage(staging.settlement_fields(
+            loaders.type_settlement_lines(batch), keep=["_valid", "file_path", "line_no", rejected_payload]))
+        write_batch(typed.filter("_valid").select(*staging.SETTLEMENT_COLUMNS), f"{target}/staged", batch_id)
+        write_batch(loaders.explain_settlement_rejects(typed.filter("not _valid")), f"{target}/quarantine", batch_id)
     return start(doc_stream, handle, checkpoint)
 
 

@@ -33,6 +33,19 @@ def test_daily_totals_keep_a_small_state(spark, scratch):
     assert [r.unreconciled for r in settlements.read_unreconciled_by_day(spark, f"{scratch}/out").collect()] == [3]
 
 
+def test_settlement_lines_are_staged_or_quarantined(spark, scratch):
+    # The broken lines are made up for this test.
+    payloads = ['{"settlement_id": "S1", "reconciled": true}', "{broken", '{"settlement_id": "S2"} more', "  ", "5"]
+    lines = spark.createDataFrame([(p, "f", n) for n, p in enumerate(payloads)], DOCS)
+    lines.write.parquet(f"{scratch}/landing/1")
+    run(settlements.start_settlement_facts(common.line_stream(spark, f"{scratch}/landing", lines.schema),
+                                           f"{scratch}/out", f"{scratch}/checkpoint"))
+    facts = settlements.read_settlement_facts(spark, f"{scratch}/out", lines)
+    assert sorted(str(r.settlement_id) for r in facts.collect()) == ["None", "S1"]
+    kept = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/quarantine/batch_id=0")
+    assert sorted((r.line_no, r.value) for r in kept.collect()) == [(1, payloads[1]), (2, payloads[2])]
+
+
 def test_a_large_delivery_is_split_into_files(spark, scratch):
     """One task reads a file, so the lines of one file aren't parsed in parallel."""
     lines = spark.range(100).select(F.lit("f").alias("file_path"), "id").coalesce(1)
