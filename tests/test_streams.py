@@ -33,6 +33,19 @@ def test_daily_totals_keep_a_small_state(spark, scratch):
     assert [r.unreconciled for r in settlements.read_unreconciled_by_day(spark, f"{scratch}/out").collect()] == [3]
 
 
+def test_a_later_batch_replaces_a_card_payment_with_an_earlier_one_only(spark, scratch):
+    schema = spark.createDataFrame([], CARD).schema
+    for delivery, rows in enumerate(([card("T1", "05/01/2026"), card("T2", "05/01/2026"), card(None, "07/01/2026")],
+                                     [card("T1", "04/01/2026"), card("T2", "06/01/2026"), card(None, "06/01/2026")])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/landing/{delivery}")
+        run(payments.start_card_dedup(common.line_stream(spark, f"{scratch}/landing", schema),
+                                      f"{scratch}/out", f"{scratch}/checkpoint"))
+    accounts = spark.createDataFrame([("A1",)], "account_id string")
+    found = payments.read_card_dedup(spark, f"{scratch}/out", spark.createDataFrame([], schema), accounts)
+    assert {(r.txn_id, r.posted_date.day) for r in found.collect()} == {("T1", 4), ("T2", 5), (None, 6)}
+    assert found.count() == 3
+
+
 def test_settlement_lines_are_staged_or_quarantined(spark, scratch):
     # The broken lines are made up for this test.
     payloads = ['{"settlement_id": "S1", "reconciled": true}', "{broken", '{"settlement_id": "S2"} more', "  ", "5"]
