@@ -124,8 +124,8 @@ def windows(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return low, before
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about CHUNK_BYTES of text each, or one longer text."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``size`` bytes of text each, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -134,6 +134,6 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(at, to - at)
             at = to

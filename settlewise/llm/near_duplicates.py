@@ -29,6 +29,7 @@ from settlewise.session import cut_lineage
 VALUES = 10      # values in each of the two collections: 100 tables
 MINHASHES = 2    # MinHashes in one value
 BLOCK = 2048     # texts of a group compared in one task; larger groups are dealt out as pairs of blocks
+TEXT_BYTES = 1 << 20  # text hashed at once, which takes some twenty times its size; the process keeps part of that
 MULTIPLIERS = mixed(np.arange(1, 2 * VALUES * MINHASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -68,7 +69,7 @@ def _signatures(size: int):
                         ("values", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             sets = _shingle_sets(batch.column("text"), size)
             filled = np.flatnonzero([len(s) > 0 for s in sets])
             values = np.full(len(sets), None, object)
@@ -87,7 +88,7 @@ def _sets(size: int):
     schema = pa.schema([("doc_id", pa.int64()), ("places", pa.list_(pa.string())), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", TEXT_BYTES):
             sets = [s.tobytes() for s in _shingle_sets(batch.column("text"), size)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("places").cast(schema.types[1]), pa.array(sets, pa.binary())],

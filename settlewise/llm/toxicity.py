@@ -37,7 +37,7 @@ SHINGLE = 5            # words; texts with the same smallest hash of so many cou
 DECAY = np.float32(0.7)
 WIDTH = 24             # letters compared at once; longer words are covered by overlapping pieces
 AT_ONCE = 4096         # words compared at once
-KEPT_VALUES = 10_000_000  # kernel values a worker keeps, one for each word and landmark
+KEPT_VALUES = 4_000_000  # kernel values a worker keeps, one for each word and landmark
 NOT_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 

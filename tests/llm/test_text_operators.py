@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +228,10 @@ def test_insults_of_a_small_language_count(spark, documents):
     assert set(model.landmarks) == {b"blorgface", b"zunkwit"}
     unseen = documents([(1, "such a zunkwit"), (2, "a plain sentence")])
     assert [r.doc_id for r in toxicity.score_toxicity(unseen, model).filter("toxic").collect()] == [1]
+
+
+def test_near_duplicates_hash_few_texts_at_once():
+    """Hashing takes many times the texts' size, of which a Python worker keeps a part."""
+    long = [" ".join(f"{i}w{n}" for n in range(100_000)) for i in range(4)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": long})
+    assert [b.num_rows for b in near_duplicates._signatures(5)(iter([batch]))] == [1, 1, 1, 1]
