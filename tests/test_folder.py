@@ -2,6 +2,7 @@
 
 from settlewise.plans import jobs
 from settlewise.plans.build import load_landing_folder, typed_records
+from settlewise.sources.folder import read_json_lines
 
 CARD_HEADER = "txn_id,posted_date,account_id,merchant_name,gross_amount,currency,channel,status\n"
 
@@ -36,3 +37,15 @@ def test_files_are_routed_split_typed_and_explained(spark, tmp_path):
     manifest = {r.file_path: r.feed for r in jobs.landed_file_manifest(spark, f"{target}/landed").collect()}
     assert manifest["readme.txt"] is None and len(manifest) == len(files)
     assert jobs.stg_card_payments(spark, f"{target}/landed").count() == 2
+
+
+def test_numbering_leaves_the_lines_of_a_file_apart(spark, tmp_path):
+    """Brought together by file and block, all lines of a block would go through one task."""
+    (tmp_path / "lines.json").write_text("1\n2\n3\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_json_lines(spark, str(tmp_path), ["lines.json"])
+        assert [(r.payload, r.line_no) for r in lines.collect()] == [("1", 1), ("2", 2), ("3", 3)]
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
