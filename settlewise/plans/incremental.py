@@ -21,7 +21,7 @@ from settlewise.functions.documents import is_blank
 from settlewise.operators import staging
 from settlewise.session import cut_lineage
 from settlewise.sources import loaders
-from settlewise.sources.tables import exists, new_name, publish, read_published, read_table, write_new
+from settlewise.sources.tables import exists, new_name, publish, read_all_published, write_new
 
 FEED_TABLES = {"card": "card_feed", "bank": "bank_feed", "accounts": "account_list",
                "settlements": "settlement_docs"}
@@ -47,8 +47,7 @@ def files_in_landing_order(landed_files: DataFrame, feed_lines: dict[str, DataFr
 def growing_step(files_in_first: int) -> Column:
     """The step (from 0) that takes the file at ``place``; each step takes twice as many files as the one before.
 
-    Any backlog thus needs few steps, and a table that each step writes anew
-    costs about as much as writing its last version twice.
+    Any backlog thus needs few steps.
     """
     return (F.length(F.bin(F.floor(F.col("place") / files_in_first) + 1)) - 1).alias("step")
 
@@ -189,7 +188,12 @@ def upsert_by_key(state: DataFrame | None, batch: DataFrame, key: str, order: li
 
 
 class KeyedTable:
-    """A keyed table maintained by upserts; each applied step is published as a new version."""
+    """A keyed table maintained by upserts, which are merged on reading.
+
+    Each applied step adds its own rows as one version and leaves the stored ones
+    alone. ``current`` picks the row of each key among all versions, so an
+    upsert costs as much as its batch, however large the table is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, order: list[str], keep_lowest: bool):
         self.spark = spark
@@ -199,11 +203,11 @@ class KeyedTable:
     def current(self) -> DataFrame | None:
         if not exists(self.spark, f"{self.path}/_published"):
             return None
-        return read_published(self.spark, self.path)
+        return upsert_by_key(None, read_all_published(self.spark, self.path), self.key, self.order, self.keep_lowest)
 
     def apply(self, batch: DataFrame) -> DataFrame:
-        merged = upsert_by_key(self.current(), batch, self.key, self.order, self.keep_lowest)
-        return publish(merged, self.path)
+        publish(batch, self.path)
+        return self.current()
 
 
 def apply_in_landing_order(table: KeyedTable, landed_files: DataFrame, lines: DataFrame, feed: str,
@@ -230,7 +234,7 @@ def merge_card_payments(spark: SparkSession, landed_files: DataFrame, card_lines
     table = KeyedTable(spark, path, "txn_id", staging.CARD_KEEP_ORDER, keep_lowest=True)
     prepare = lambda lines: loaders.load_card_feed(lines).select("txn_id", *staging.CARD_KEEP_ORDER, "file_path")
     winners = apply_in_landing_order(table, landed_files, card_lines, "card", prepare, files_per_step)
-    return staging.stg_card_payments(winners, stg_accounts_df)
+    return staging.stage_kept_copies(winners, stg_accounts_df)
 
 
 SETTLEMENT_ARRIVAL_ORDER = ["_landed_ts", "_file_path", "_line_no"]

@@ -50,3 +50,10 @@ def test_late_documents_of_files_that_stream_together(spark, scratch):
     late = settlements.read_late_settlements(spark, f"{scratch}/out").collect()
     assert [(r.settlement_id, r.watermark) for r in late] == [("S10", dt.date(2026, 3, 13)), ("S20", dt.date(2026, 4, 13))]
     assert spark.read.parquet(f"{scratch}/out/progress/_commits").count() == 1
+
+
+def test_merging_writes_each_document_once(spark, scratch):
+    lines = spark.createDataFrame([(document(f"S{i}", "2026-01-01"), path, 1) for i, path in enumerate(FILES)], LINES)
+    merged = incremental.merge_settlement_updates(spark, landed(spark), lines, f"{scratch}/table", files_per_step=1)
+    assert merged.count() == len(FILES)
+    assert spark.read.parquet(f"{scratch}/table/version=*").count() == len(FILES)
