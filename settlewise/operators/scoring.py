@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.operators.checks import REASON_CODES
+from settlewise.session import cut_lineage
 
 CATEGORICAL = ["processor", "risk_band"]
+FIELDS = ["settlement_id", "is_reconciled", *CATEGORICAL, "reason_codes", "gross_gbp", "fees_gbp", "batch_date"]
 
 
 def held_out(settlement_id) -> F.Column:
@@ -59,7 +61,8 @@ def failure_model(features: DataFrame) -> Pipeline:
 
 def settlement_failure_scores(current_settlements: DataFrame) -> DataFrame:
     """p_fail for every current settlement, from a model trained on labelled, not held-out rows."""
-    features = failure_features(current_settlements)
+    # Learning and scoring read the settlements many times, so they are worked out once and saved.
+    features = failure_features(cut_lineage(current_settlements.select(*FIELDS)))
     labelled = features.filter(F.col("is_reconciled").isNotNull())
     train = (labelled.filter(~held_out(F.col("settlement_id")))
              .withColumn("label", (~F.col("is_reconciled")).cast("double")))
