@@ -90,9 +90,12 @@ def build_marts(spark: SparkSession, root: str, target: str) -> BuildResult:
         "settlements": publish(loaders.load_settlement_docs(src.settlement_lines), "raw/settlements"),
     })
     stg_accounts = staging.stg_accounts(raw["accounts"])
-    stg_card = staging.stg_card_payments(raw["card"], stg_accounts)
     stg_bank = staging.stg_bank_payments(raw["bank"])
-    stg_settlements = staging.stg_settlements(raw["settlements"])
+    staged = in_parallel({  # marts and data tests read these again
+        "card": publish(staging.stg_card_payments(raw["card"], stg_accounts), "staging/stg_card_payments"),
+        "settlements": publish(staging.stg_settlements(raw["settlements"]), "staging/stg_settlements"),
+    })
+    stg_card, stg_settlements = staged["card"], staged["settlements"]
 
     built = in_parallel({
         "int_payments_unioned": publish(staging.int_payments_unioned(stg_card, stg_bank),

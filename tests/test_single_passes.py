@@ -6,6 +6,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from settlewise.operators import scoring
+from settlewise.plans import build
+from settlewise.plans.graph import Landing
+from settlewise.sources.tables import read_published
 
 
 def test_scoring_reads_the_settlements_once(spark):
@@ -24,3 +27,11 @@ def test_scoring_reads_the_settlements_once(spark):
     scored = scoring.settlement_failure_scores(settlements.withColumn("settlement_id", counted("settlement_id")))
     assert scored.count() == 40 and all(0 < row.p_fail < 1 for row in scored.collect())
     assert reads.value == 40
+
+
+def test_build_saves_what_it_stages(spark, small_root, scratch):
+    build.build_marts(spark, small_root, scratch)
+    src = Landing(spark, small_root)
+    for name in ("stg_card_payments", "stg_settlements"):
+        saved = read_published(spark, f"{scratch}/staging/{name}")
+        assert saved.exceptAll(getattr(src, name)).isEmpty() and saved.count() == getattr(src, name).count()
