@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from settlewise.operators import scoring
 from settlewise.plans import build
 from settlewise.plans.graph import Landing
-from settlewise.sources.tables import read_published
+from settlewise.session import run_dir
+from settlewise.sources.tables import exists, read_published
 
 
 def test_scoring_reads_the_settlements_once(spark):
@@ -35,3 +36,10 @@ def test_build_saves_what_it_stages(spark, small_root, scratch):
     for name in ("stg_card_payments", "stg_settlements"):
         saved = read_published(spark, f"{scratch}/staging/{name}")
         assert saved.exceptAll(getattr(src, name)).isEmpty() and saved.count() == getattr(src, name).count()
+
+
+def test_staged_models_save_payments_once(spark, small_root):
+    folder = run_dir(spark, "models")
+    unioned = Landing(spark, small_root, stage_dir=folder).models()["int_payments_unioned"]
+    assert exists(spark, f"{folder}/stg_card_payments") and not exists(spark, f"{folder}/int_payments_unioned")
+    assert unioned.exceptAll(Landing(spark, small_root).int_payments_unioned).isEmpty()
