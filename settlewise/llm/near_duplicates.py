@@ -155,7 +155,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75, shingle: int = 5)
     known = signed.filter("class_key is not null and doc_id is not null")
     classes = cut_lineage(known.groupBy("class_key").agg(F.min("doc_id").alias("class_id")))
     keys = _table_keys(known.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
-    shared = cut_lineage(keys.groupBy("key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n"))
+    # Few keys repeat within a task, so they are only counted behind the shuffle.
+    shared = cut_lineage(keys.repartition("key").groupBy("key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n"))
                          .filter("n > 1").drop("n"))
     members = cut_lineage(keys.join(shared, "key").select("group_id", "doc_id").distinct())
 
