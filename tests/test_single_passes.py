@@ -43,3 +43,9 @@ def test_staged_models_save_payments_once(spark, small_root):
     unioned = Landing(spark, small_root, stage_dir=folder).models()["int_payments_unioned"]
     assert exists(spark, f"{folder}/stg_card_payments") and not exists(spark, f"{folder}/int_payments_unioned")
     assert unioned.exceptAll(Landing(spark, small_root).int_payments_unioned).isEmpty()
+
+
+def test_a_model_read_once_is_not_saved(spark, small_root):
+    folder = run_dir(spark, "models")
+    models = Landing(spark, small_root, stage_dir=folder, read_once=("fct_payments",)).models()
+    assert "txn_id" in models["fct_payments"].columns and not exists(spark, f"{folder}/fct_payments")
