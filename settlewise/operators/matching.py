@@ -132,16 +132,15 @@ def cross_feed_payment_match(raw_card: DataFrame, raw_bank: DataFrame) -> DataFr
     banks = _ranked(candidates, key, "_r", ["bank_txn_id", "file_path", "line_no"]).join(plan, [*key, "posted_date"])
     old = F.col("_r") <= F.col("m_old")
     same = (~old) & (F.col("_r") <= F.col("m_old") + F.col("m_same"))
-    wanted = (banks.filter(old | same)
-              .select(*key, "file_path", "line_no", F.col("posted_date").alias("bank_date"),
-                      F.when(old, F.date_sub("posted_date", 1)).otherwise(F.col("posted_date")).alias("card_date"),
-                      F.when(old, F.col("prev_same") + F.col("_r")).otherwise(F.col("_r") - F.col("m_old"))
-                      .alias("card_rank")))
+    # Lines without a card get a negative rank, which no card has, so one join pairs and keeps all lines.
+    wanted = banks.select(
+        *bank.columns, F.when(old, F.date_sub("posted_date", 1)).otherwise(F.col("posted_date")).alias("card_date"),
+        F.when(old, F.col("prev_same") + F.col("_r")).when(same, F.col("_r") - F.col("m_old")).otherwise(-F.col("_r"))
+        .alias("card_rank"))
     cards = _ranked(card, key, "card_rank", ["card_txn_id"]).select(
         *key, F.col("posted_date").alias("card_date"), "card_rank", "card_txn_id")
-    pairs = wanted.join(cards, [*key, "card_date", "card_rank"]).select(
-        *key, "file_path", "line_no", "card_txn_id", "card_date")
-    paired = candidates.join(pairs, [*key, "file_path", "line_no"], "left")
+    paired = wanted.join(cards, [*key, "card_date", "card_rank"], "left").withColumn(
+        "card_date", F.when(F.col("card_txn_id").isNotNull(), F.col("card_date")))
     others = bank.filter(incomplete | F.col("resent")) \
         .select(*bank.columns, F.lit(None).cast("string").alias("card_txn_id"), F.lit(None).cast("date").alias("card_date"))
     out = paired.select(*bank.columns, "card_txn_id", "card_date").unionByName(others)

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from settlewise.operators import scoring
-from settlewise.plans import build
+from settlewise.plans import build, jobs
 from settlewise.plans.graph import Landing
 from settlewise.session import run_dir
 from settlewise.sources.tables import exists, read_published
@@ -49,3 +49,8 @@ def test_a_model_read_once_is_not_saved(spark, small_root):
     folder = run_dir(spark, "models")
     models = Landing(spark, small_root, stage_dir=folder, read_once=("fct_payments",)).models()
     assert "txn_id" in models["fct_payments"].columns and not exists(spark, f"{folder}/fct_payments")
+
+
+def test_matching_pairs_and_keeps_bank_lines_in_one_join(spark, small_root):
+    matched = jobs.cross_feed_payment_match(spark, small_root)
+    assert matched._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
