@@ -65,20 +65,27 @@ def duplicate_txn_report(raw_card: DataFrame) -> DataFrame:
 def defects_by_file(card_lines: DataFrame, period_end: dt.date = PERIOD_END) -> DataFrame:
     """Per card file: lines, rejects and each raw defect among its loaded lines."""
     typed = loaders.type_csv_lines(card_lines, loaders.CARD)
-    typed = typed.withColumn("_loaded", ~loaders.is_rejected(typed))
-    loaded = F.col("_loaded")
+    loaded = ~loaders.is_rejected(typed)
+    defects = {
+        "rejected": ~loaded,
+        "mixed_case_currency": loaded & differs_from_upper(F.col("currency")),
+        "padded_account": loaded & differs_from_trim(F.col("account_id")),
+        "negative_not_reversed": loaded & (F.col("gross_amount") < 0) & (F.col("status") != "reversed"),
+        "after_period": loaded & (F.col("posted_date") > F.lit(period_end))}
+    # A bit for each defect, in place of the fields behind it, keeps the rows of the join small.
+    bit = {name: 1 << at for at, name in enumerate(defects)}
+    bits = sum((F.when(found, bit[name]).otherwise(0) for name, found in defects.items()), F.lit(0))
     repeated = (typed.filter(loaded & F.col("txn_id").isNotNull()).groupBy("txn_id").count()
                 .filter(F.col("count") > 1).select("txn_id", F.lit(True).alias("_repeated")))
-    marked = typed.join(repeated, "txn_id", "left")
+    marked = typed.select("txn_id", "file_path", bits.alias("_bits")).join(repeated, "txn_id", "left")
+
+    def count(name: str) -> Column:
+        return F.count_if(F.col("_bits").bitwiseAND(bit[name]) != 0).alias(name)
     return (marked.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        count_where(~loaded).alias("rejected"),
-        count_where(loaded & differs_from_upper(F.col("currency"))).alias("mixed_case_currency"),
-        count_where(loaded & differs_from_trim(F.col("account_id"))).alias("padded_account"),
-        count_where(loaded & F.col("_repeated")).alias("repeated_id"),
-        count_where(loaded & (F.col("gross_amount") < 0) & (F.col("status") != "reversed"))
-        .alias("negative_not_reversed"),
-        count_where(loaded & (F.col("posted_date") > F.lit(period_end))).alias("after_period"))
+        count("rejected"), count("mixed_case_currency"), count("padded_account"),
+        count_where((F.col("_bits").bitwiseAND(bit["rejected"]) == 0) & F.col("_repeated")).alias("repeated_id"),
+        count("negative_not_reversed"), count("after_period"))
         .orderBy("file_path"))
 
 

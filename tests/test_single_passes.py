@@ -54,3 +54,8 @@ def test_a_model_read_once_is_not_saved(spark, small_root):
 def test_matching_pairs_and_keeps_bank_lines_in_one_join(spark, small_root):
     matched = jobs.cross_feed_payment_match(spark, small_root)
     assert matched._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+
+
+def test_defects_are_found_before_lines_are_joined(spark, small_root):
+    plan = jobs.defects_by_file(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join " in plan and "gross_amount" not in plan.partition("Join ")[0]
